@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import reports
+from starmart.operators import checks
+from starmart.plans import insights, quality, reports
 from starmart.plans.history import CUSTOMER_SNAPSHOT_COLUMNS, PRODUCT_SNAPSHOT_COLUMNS
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.tables import materialize
@@ -126,3 +127,122 @@ def flagged_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
     return reports.top_products(wh.fct_sales(), wh.dim_product())
+
+
+# data quality --------------------------------------------------------------
+def _marts(wh: Warehouse) -> dict[str, DataFrame]:
+    return {name: getattr(wh, name)() for name in Warehouse.DIMENSIONS + Warehouse.FACTS}
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.sales_not_null(_wh(spark, data_dir).fct_sales())
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.sales_unique(_wh(spark, data_dir).fct_sales())
+
+
+def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return quality.sales_relationships(wh.fct_sales(), _marts(wh))
+
+
+def check_no_negative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_no_negative_revenue(_wh(spark, data_dir).fct_sales())
+
+
+def check_no_flagged_in_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return checks.check_no_flagged_in_fact(wh.fct_payments(), wh.flagged_payments())
+
+
+def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.run_checks(_marts(_wh(spark, data_dir)))
+
+
+def validate_raw_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    parts = [
+        quality.invalid_raw_values(wh.current(entity), f"erp_{entity}", conversions)
+        for entity, conversions in quality.CONVERSIONS.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_history_integrity(_wh(spark, data_dir).customer_history())
+
+
+def check_partition_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return quality.check_partition_payments(wh.staged("payments"), wh.fct_payments(), wh.flagged_payments())
+
+
+# analyses ------------------------------------------------------------------
+def _lines(wh: Warehouse) -> DataFrame:
+    return insights.sale_lines(wh.staged("order_items"), wh.staged("orders"))
+
+
+def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    linked = insights.sales_as_of(_lines(wh), wh.dim_customer(), wh.dim_product())
+    return linked.select("order_item_id", "sale_ts", "customer_sk", "product_sk")
+
+
+def inventory_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    daily = insights.daily_net_movement(_wh(spark, data_dir).staged("inventory_movements"))
+    return insights.inventory_running_balance(daily)
+
+
+def inventory_balance_dense(spark: SparkSession, data_dir: str) -> DataFrame:
+    daily = insights.daily_net_movement(_wh(spark, data_dir).staged("inventory_movements"))
+    return insights.inventory_balance_dense(insights.inventory_running_balance(daily))
+
+
+def order_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.order_milestones(_wh(spark, data_dir).staged("orders"))
+
+
+def fulfilment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.fulfilment_metrics(insights.order_milestones(_wh(spark, data_dir).staged("orders")))
+
+
+def weekly_store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return insights.weekly_store_growth(wh.fct_sales(), wh.dim_store())
+
+
+def customer_value_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    current = wh.dim_customer().where("is_current")
+    return insights.customer_value_tiers(_lines(wh), current)
+
+
+def category_margin_vs_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    current = wh.dim_product().where("is_current")
+    return insights.category_margin_vs_discount(current, wh.staged("order_items"))
+
+
+def orphan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return insights.orphan_order_items(wh.current("order_items"), wh.raw("orders"))
+
+
+def weekly_flagged_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return insights.weekly_flagged_trend(wh.flagged_payments(), wh.staged("payments"))
+
+
+def deleted_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return insights.deleted_customer_sales(_lines(wh), wh.dim_customer())
+
+
+def category_revenue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    linked = insights.sales_as_of(_lines(wh), wh.dim_customer(), wh.dim_product())
+    return insights.category_revenue_as_of(linked)
