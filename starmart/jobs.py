@@ -9,9 +9,16 @@ and return it as read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from starmart.operators import checks
-from starmart.plans import insights, quality, reports
+from pyspark.sql import functions as F
+
+from starmart.functions import REDACTED, email_domain, email_hash, keys, masked_name, to_instant, try_instant, utc_date
+from starmart.operators import checks, merge, scd2
+from starmart.operators.latest import current_row_changes, current_rows
+from starmart.plans import ingestion, insights, quality, reports, runs, sync
+from starmart.session import new_run_dir, use_utc
+from starmart.streaming import feeds as streams
+from starmart.sources import feeds, pages
+from starmart.sources.feeds import ENTITIES, ENTITY_COLUMNS, INCREMENTAL_ENTITIES, read_feed, read_table
 from starmart.plans.history import CUSTOMER_SNAPSHOT_COLUMNS, PRODUCT_SNAPSHOT_COLUMNS
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.tables import materialize
@@ -246,3 +253,246 @@ def category_revenue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
     linked = insights.sales_as_of(_lines(wh), wh.dim_customer(), wh.dim_product())
     return insights.category_revenue_as_of(linked)
+
+
+# ingestion and sources -----------------------------------------------------
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "api_pages")
+
+
+def _cursor_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "cursor_state")
+
+
+def _feeds(spark: SparkSession, data_dir: str, entities=ENTITIES) -> dict[str, DataFrame]:
+    return {e: read_feed(spark, data_dir, e) for e in entities}
+
+
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = pages.read_pages(_pages(spark, data_dir))
+    return records.select("fetch_id", "entity", "load_run", "page_no", "record_pos", "record_id")
+
+
+def land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.land_raw(pages.read_pages(_pages(spark, data_dir)))
+
+
+def read_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.read_source(spark, data_dir, "erp_stores")
+
+
+def incremental_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    parts = [
+        f.select(F.lit(e).alias("entity"), "id", "load_seq", to_instant("updated_at").alias("updated_at"))
+        for e, f in _feeds(spark, data_dir, INCREMENTAL_ENTITIES).items()
+    ]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return merge.filter_by_cursor_state(rows, _cursor_state(spark, data_dir), "entity", F.col("updated_at"))
+
+
+def max_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
+    parts = [
+        merge.max_cursor(f).select(F.lit(e).alias("entity"), "max_updated_at")
+        for e, f in _feeds(spark, data_dir).items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def advance_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = ingestion.LakeStore(spark, new_run_dir(spark, "cursors"))
+    store.seed_state(_cursor_state(spark, data_dir))
+    return ingestion.save_cursors(store, _feeds(spark, data_dir, INCREMENTAL_ENTITIES), None)
+
+
+def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = ingestion.LakeStore(spark, new_run_dir(spark, "lake"))
+    items = read_feed(spark, data_dir, "order_items")
+    return ingestion.apply_batch(store, "order_items", items)
+
+
+def _page_rows(records: DataFrame, entity: str) -> DataFrame:
+    rows = pages.records_as_rows(records.where(F.col("entity") == entity), ENTITY_COLUMNS[entity] + ["created_at", "updated_at"])
+    return rows.withColumn("_arrival", F.struct(*pages.ORDER)).withColumn("source", F.lit("page"))
+
+
+def _ingest_pages(spark: SparkSession, data_dir: str):
+    """Lake seeded with the feeds' current rows, then kept page records applied."""
+    state = _cursor_state(spark, data_dir)
+    records = pages.read_pages(_pages(spark, data_dir))
+    kept = merge.filter_by_cursor_state(
+        records, state, "entity", try_instant(F.try_element_at(F.col("record"), F.lit("updated_at")))
+    )
+    store = ingestion.LakeStore(spark, new_run_dir(spark, "lake"))
+    store.seed_state(state)
+    entities = [r["entity"] for r in kept.select("entity").distinct().collect()]
+    page_batches = {}
+    for e in entities:
+        if e not in ENTITY_COLUMNS:
+            continue
+        store.write(e, current_rows(read_feed(spark, data_dir, e)).withColumn("source", F.lit("feed")))
+        batch = _page_rows(kept, e)
+        page_batches[e] = batch
+        ingestion.apply_batch(store, e, batch, latest_wins=False, order="_arrival")
+    cursors = ingestion.save_cursors(store, page_batches, None)
+    return store, list(page_batches), cursors
+
+
+def ingest_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, entities, _ = _ingest_pages(spark, data_dir)
+    parts = [store.read(e).select(F.lit(e).alias("entity"), "id", "source", "updated_at") for e in entities]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def ingest_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cursor state after landing the API pages into the lake."""
+    _, _, cursors = _ingest_pages(spark, data_dir)
+    return cursors
+
+
+def _last_run(feeds_: dict[str, DataFrame]) -> int:
+    maxima = [f.agg(F.max("load_run")).first()[0] for f in feeds_.values()]
+    return max(m for m in maxima if m is not None)
+
+
+def ingest_feed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    feeds_ = _feeds(spark, data_dir)
+    store = ingestion.LakeStore(spark, new_run_dir(spark, "lake"))
+    store.seed_state(_cursor_state(spark, data_dir).limit(0))
+    ingestion.ingest_runs(store, feeds_, [(1, _last_run(feeds_))])
+    return ingestion.lake_keys(store)
+
+
+def ingest_resume_after_stop(spark: SparkSession, data_dir: str, stop_run: int = 700) -> DataFrame:
+    feeds_ = _feeds(spark, data_dir)
+    last = _last_run(feeds_)
+    store = ingestion.LakeStore(spark, new_run_dir(spark, "lake"))
+    ingestion.ingest_runs(store, feeds_, [(1, stop_run - 1), (stop_run, stop_run)],
+                          stop_before_cursor_of=stop_run)
+    ingestion.ingest_runs(store, feeds_, [(stop_run, last)])
+    return ingestion.lake_keys(store).select("entity", "id", "load_seq")
+
+
+def ingest_replay_from_run(spark: SparkSession, data_dir: str, from_run: int = 900) -> DataFrame:
+    feeds_ = _feeds(spark, data_dir)
+    last = _last_run(feeds_)
+    store = ingestion.LakeStore(spark, new_run_dir(spark, "lake"))
+    ingestion.ingest_runs(store, feeds_, [(1, last)])
+    ingestion.ingest_runs(store, feeds_, [(from_run, last)])
+    return ingestion.lake_keys(store).select("entity", "id", "load_seq")
+
+
+def sync_incremental(spark: SparkSession, data_dir: str, as_of_run: int = 1000) -> DataFrame:
+    lake = current_rows(read_feed(spark, data_dir, "payments"))
+    target = ingestion.LakeStore(spark, new_run_dir(spark, "warehouse"))
+    synced = sync.sync_incremental(target, "payments", lake, current_rows(read_feed(spark, data_dir, "payments"), as_of_run))
+    return synced.select("id", "load_seq")
+
+
+def sync_lake_to_warehouse(spark: SparkSession, data_dir: str, as_of_run: int = 1000) -> DataFrame:
+    feeds_ = _feeds(spark, data_dir)
+    lake = ingestion.LakeStore(spark, new_run_dir(spark, "lake"))
+    ingestion.ingest_runs(lake, feeds_, [(1, _last_run(feeds_))])
+    warehouse = ingestion.LakeStore(spark, new_run_dir(spark, "warehouse"))
+    for e, f in feeds_.items():
+        warehouse.write(e, current_rows(f, as_of_run))
+    sync.sync_all(lake, warehouse)
+    return ingestion.lake_keys(warehouse).select("entity", "id", "load_seq")
+
+
+def materialize_dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    dim = Warehouse(spark, data_dir, cut_lineage=False).dim_store()
+    return materialize(dim, "dim_store", root=new_run_dir(spark, "marts"))
+
+
+def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history of the raw customer rows over all daily runs."""
+    changes = current_row_changes(read_feed(spark, data_dir, "customers"))
+    batch = changes.select(
+        F.col("id").alias("customer_id"),
+        to_instant("updated_at").alias("updated_at"),
+        "load_run",
+        "city",
+        "segment",
+        F.col("is_deleted").alias("is_deleted_text"),
+    )
+    hist = scd2.scd2_merge(None, batch, "customer_id", "updated_at", run="load_run")
+    return hist.select(
+        "customer_id",
+        F.col(scd2.SCD_ID).alias("scd_id"),
+        F.col(scd2.VALID_FROM).alias("valid_from"),
+        F.col(scd2.VALID_TO).alias("valid_to"),
+        "city",
+        "segment",
+        "is_deleted_text",
+    )
+
+
+# streaming -----------------------------------------------------------------
+def _stream_store(spark: SparkSession, purpose: str) -> tuple[ingestion.LakeStore, str]:
+    root = new_run_dir(spark, purpose)
+    return ingestion.LakeStore(spark, f"{root}/tables"), f"{root}/checkpoint"
+
+
+def streaming_order_items_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, checkpoint = _stream_store(spark, "stream-order-items")
+    stream = streams.feed_stream(spark, data_dir, "order_items")
+    table = streams.upsert_stream(stream, store, "order_items", checkpoint)
+    return table.select("id", "order_id", "line_total", "updated_at", "load_seq")
+
+
+def streaming_customer_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    store, checkpoint = _stream_store(spark, "stream-customer-history")
+    stream = streams.feed_stream(spark, data_dir, "customers")
+    history = streams.customer_snapshot_stream(stream, store, checkpoint)
+    return history.select(
+        "customer_id", scd2.VALID_FROM, scd2.VALID_TO, scd2.SCD_ID, "city", "segment"
+    )
+
+
+def streaming_flagged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    store, checkpoint = _stream_store(spark, "stream-quarantine")
+    stream = streams.feed_stream(spark, data_dir, "payments")
+    flagged = streams.quarantine_stream(stream, store, checkpoint)
+    return flagged.select("payment_id", "order_id", "amount_paid", "flag_reason", "flagged_at")
+
+
+# whole runs ----------------------------------------------------------------
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish dimensions, then facts and quarantine; one row per published table."""
+    return runs.build_marts(_wh(spark, data_dir), new_run_dir(spark, "marts"))
+
+
+def daily_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land pages, quarantine bad values, build and check the marts; the check report."""
+    use_utc(spark)
+    return runs.daily_run(spark, data_dir, new_run_dir(spark, "daily"))
+
+
+# masking and keys over every raw row ----------------------------------------
+def mask_pii(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_feed(spark, data_dir, "customers")
+    return raw.select(
+        "load_seq",
+        "id",
+        masked_name("first_name", "last_name").alias("customer_name"),
+        email_hash("email").alias("email_hash"),
+        email_domain("email").alias("email_domain"),
+        F.lit(REDACTED).alias("phone"),
+        F.lit(REDACTED).alias("address"),
+    )
+
+
+def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_feed(spark, data_dir, "inventory_movements")
+    day = utc_date(to_instant("moved_at")).cast("string")
+    return raw.select("load_seq", "id", keys.surrogate_key(day, "product_id", "store_id").alias("inventory_key"))

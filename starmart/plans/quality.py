@@ -259,8 +259,13 @@ _READERS = {
 }
 
 
-def invalid_raw_values(current: DataFrame, table_name: str, conversions: list[tuple[str, str]]) -> DataFrame:
-    """Raw values that staging could not convert: one row per (column, id), one scan."""
+def invalid_raw_values(
+    current: DataFrame,
+    table_name: str,
+    conversions: list[tuple[str, str]],
+    row_keys: tuple[str, ...] = ("id",),
+) -> DataFrame:
+    """Raw values that staging could not convert: one row per (column, row), one scan."""
     failures = F.array(*[
         F.when(
             F.col(c).isNotNull() & _READERS[kind](F.col(c)).isNull(),
@@ -269,12 +274,12 @@ def invalid_raw_values(current: DataFrame, table_name: str, conversions: list[tu
         for c, kind in conversions
     ])
     return (
-        current.select("id", F.explode(failures).alias("f"))
+        current.select(*row_keys, F.explode(failures).alias("f"))
         .where(F.col("f").isNotNull())
         .select(
             F.lit(table_name).alias("table_name"),
             F.col("f.column_name").alias("column_name"),
-            "id",
+            *row_keys,
             F.col("f.raw_value").alias("raw_value"),
         )
     )

@@ -24,7 +24,11 @@ from starmart.sources.feeds import read_feed
 
 
 class Warehouse:
-    """Lazy star schema over the raw ``erp_*`` feeds in ``data_dir``."""
+    """Lazy star schema over the raw ``erp_*`` feeds in ``data_dir``.
+
+    ``raw_tables`` replaces the raw rows of some entities (for instance a
+    lake that already holds newer rows landed from the API).
+    """
 
     def __init__(
         self,
@@ -32,9 +36,11 @@ class Warehouse:
         data_dir: str,
         run_at: dt.datetime | None = None,
         cut_lineage: bool = True,
+        raw_tables: dict[str, DataFrame] | None = None,
     ):
         self.spark = use_utc(spark)
         self.data_dir = data_dir
+        self.raw_tables = raw_tables or {}
         self.run_at = run_at
         self.cut_lineage = cut_lineage
         self._memo: dict[str, DataFrame] = {}
@@ -46,6 +52,8 @@ class Warehouse:
 
     # raw and staging -----------------------------------------------------
     def raw(self, entity: str) -> DataFrame:
+        if entity in self.raw_tables:
+            return self.raw_tables[entity]
         return self._get(f"raw:{entity}", lambda: read_feed(self.spark, self.data_dir, entity))
 
     def current(self, entity: str) -> DataFrame:
