@@ -13,8 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions import date_key, surrogate_key
+from starmart.functions import NULL_KEY_TEXT, date_key, surrogate_key
 from starmart.operators.scd2 import SCD_ID, VALID_FROM, VALID_TO
+from starmart.plans.history import SNAP_CUSTOMERS_HISTORY_SQL, SNAP_PRODUCTS_HISTORY_SQL
+from starmart.plans.staging import STG_EMPLOYEES_SQL, STG_PAYMENTS_SQL, STG_STORES_SQL
 
 # Nigerian public holidays of the default calendar, 2023 to 2025.
 NIGERIAN_HOLIDAYS = [
@@ -123,3 +125,39 @@ def dim_date(
         is_holiday.alias("is_public_holiday"),
         F.when(is_holiday, F.concat(day_name, F.lit(" Holiday"))).alias("holiday_name"),
     )
+
+
+# DuckDB statements of the same dimensions, used to test the code above.
+def sql_key(*cols: str) -> str:
+    parts = [f"coalesce(CAST({c} AS VARCHAR), '{NULL_KEY_TEXT}')" for c in cols]
+    return "md5(" + " || '-' || ".join(parts) + ")"
+
+
+DIM_CUSTOMER_SQL = f"""
+SELECT {sql_key('customer_id', 'dbt_scd_id')} AS customer_sk, customer_id, customer_name,
+       email_hash, email_domain, phone, segment, city, state, is_deleted,
+       dbt_valid_from AS valid_from, dbt_valid_to AS valid_to, dbt_valid_to IS NULL AS is_current
+FROM ({SNAP_CUSTOMERS_HISTORY_SQL})
+"""
+
+DIM_PRODUCT_SQL = f"""
+SELECT {sql_key('product_id', 'dbt_scd_id')} AS product_sk, product_id, product_name, category,
+       sub_category, brand, supplier, price, cost, is_deleted,
+       dbt_valid_from AS valid_from, dbt_valid_to AS valid_to, dbt_valid_to IS NULL AS is_current
+FROM ({SNAP_PRODUCTS_HISTORY_SQL})
+"""
+
+DIM_STORE_SQL = f"""
+SELECT {sql_key('store_id')} AS store_sk, store_id, store_name, city, state, address, phone, manager_name
+FROM ({STG_STORES_SQL})
+"""
+
+DIM_EMPLOYEE_SQL = f"""
+SELECT {sql_key('employee_id')} AS employee_sk, employee_id, employee_name, role, store_id, hire_date
+FROM ({STG_EMPLOYEES_SQL})
+"""
+
+DIM_PAYMENT_METHOD_SQL = f"""
+SELECT {sql_key('payment_method')} AS payment_method_sk, payment_method AS method_name
+FROM ({STG_PAYMENTS_SQL}) GROUP BY payment_method
+"""

@@ -18,6 +18,20 @@ from pyspark.sql import functions as F
 
 from starmart.functions import date_key, surrogate_key, utc_date, utc_date_key, whole_days
 from starmart.operators.joins import lookup
+from starmart.plans.dimensions import (
+    DIM_CUSTOMER_SQL,
+    DIM_EMPLOYEE_SQL,
+    DIM_PAYMENT_METHOD_SQL,
+    DIM_PRODUCT_SQL,
+    DIM_STORE_SQL,
+    sql_key,
+)
+from starmart.plans.staging import (
+    STG_INVENTORY_MOVEMENTS_SQL,
+    STG_ORDER_ITEMS_SQL,
+    STG_ORDERS_SQL,
+    STG_PAYMENTS_SQL,
+)
 
 
 def current_versions(dim: DataFrame, key: str, sk: str) -> DataFrame:
@@ -212,3 +226,84 @@ def fct_order_lifecycle(
         whole_days("shipped_at", "paid_at").alias("days_to_ship"),
         whole_days("delivered_at", "shipped_at").alias("days_to_deliver"),
     )
+
+
+# DuckDB statements of the same facts, used to test the code above.
+def _sql_date_key(ts: str) -> str:
+    return f"CAST(strftime({ts}, '%Y%m%d') AS INTEGER)"
+
+
+FCT_SALES_SQL = f"""
+WITH i AS ({STG_ORDER_ITEMS_SQL}), o AS ({STG_ORDERS_SQL}),
+dc AS (SELECT * FROM ({DIM_CUSTOMER_SQL}) WHERE is_current),
+dp AS (SELECT * FROM ({DIM_PRODUCT_SQL}) WHERE is_current),
+ds AS ({DIM_STORE_SQL}), de AS ({DIM_EMPLOYEE_SQL})
+SELECT {sql_key('i.order_item_id')} AS sales_sk, i.order_item_id, i.order_id,
+       {_sql_date_key('coalesce(o.ordered_at, i.created_at)')} AS date_sk,
+       dc.customer_sk, dp.product_sk, ds.store_sk, de.employee_sk, i.quantity, i.unit_price,
+       o.discount_amount, i.gross_revenue, i.net_revenue
+FROM i LEFT JOIN o ON i.order_id = o.order_id
+LEFT JOIN dc ON dc.customer_id = o.customer_id
+LEFT JOIN dp ON dp.product_id = i.product_id
+LEFT JOIN ds ON ds.store_id = o.store_id
+LEFT JOIN de ON de.employee_id = o.employee_id
+"""
+
+FCT_PAYMENTS_SQL = f"""
+WITH p AS ({STG_PAYMENTS_SQL}), o AS ({STG_ORDERS_SQL}),
+dc AS (SELECT * FROM ({DIM_CUSTOMER_SQL}) WHERE is_current),
+ds AS ({DIM_STORE_SQL}), dm AS ({DIM_PAYMENT_METHOD_SQL})
+SELECT {sql_key('p.payment_id')} AS payment_sk, p.payment_id, p.order_id,
+       {_sql_date_key('p.paid_at')} AS date_sk, dc.customer_sk, ds.store_sk,
+       dm.payment_method_sk, p.amount_paid, p.is_refund
+FROM p LEFT JOIN o ON p.order_id = o.order_id
+LEFT JOIN dc ON dc.customer_id = p.customer_id
+LEFT JOIN ds ON ds.store_id = o.store_id
+LEFT JOIN dm ON dm.method_name = p.payment_method
+WHERE p.amount_paid IS NOT NULL AND p.amount_paid <> 0 AND NOT (p.amount_paid < 0 AND NOT p.is_refund)
+"""
+
+FLAGGED_PAYMENTS_SQL = f"""
+SELECT {sql_key('payment_id')} AS flagged_payment_sk, payment_id, order_id, amount_paid,
+       CASE WHEN amount_paid = 0 THEN 'zero_amount'
+            WHEN amount_paid < 0 AND NOT is_refund THEN 'unexplained_negative'
+            ELSE 'unknown_anomaly' END AS flag_reason
+FROM ({STG_PAYMENTS_SQL})
+WHERE amount_paid = 0 OR (amount_paid < 0 AND NOT is_refund)
+"""
+
+FCT_INVENTORY_DAILY_SQL = f"""
+WITH m AS ({STG_INVENTORY_MOVEMENTS_SQL}),
+dp AS (SELECT * FROM ({DIM_PRODUCT_SQL}) WHERE is_current), ds AS ({DIM_STORE_SQL}),
+d AS (
+  SELECT CAST(movement_date AS DATE) AS day, product_id, store_id,
+         CAST(sum(CASE WHEN quantity > 0 THEN quantity ELSE 0 END) AS BIGINT) AS quantity_in,
+         CAST(sum(CASE WHEN quantity < 0 THEN -quantity ELSE 0 END) AS BIGINT) AS quantity_out
+  FROM m GROUP BY ALL
+)
+SELECT {sql_key("strftime(d.day, '%Y-%m-%d')", 'd.product_id', 'd.store_id')} AS inventory_sk,
+       {_sql_date_key('d.day')} AS snapshot_date_sk, dp.product_sk, ds.store_sk,
+       quantity_in, quantity_out, quantity_in - quantity_out AS quantity_on_hand
+FROM d LEFT JOIN dp ON dp.product_id = d.product_id LEFT JOIN ds ON ds.store_id = d.store_id
+"""
+
+FCT_ORDER_LIFECYCLE_SQL = f"""
+WITH o AS ({STG_ORDERS_SQL}),
+dc AS (SELECT * FROM ({DIM_CUSTOMER_SQL}) WHERE is_current), ds AS ({DIM_STORE_SQL}), de AS ({DIM_EMPLOYEE_SQL}),
+t AS (
+  SELECT *, CASE WHEN status = 'pending' THEN created_at END AS pending_at_,
+         CASE WHEN status IN ('paid','shipped','delivered') THEN updated_at END AS paid_at_,
+         CASE WHEN status IN ('shipped','delivered') THEN updated_at END AS shipped_at_,
+         CASE WHEN status = 'delivered' THEN updated_at END AS delivered_at_,
+         CASE WHEN status = 'cancelled' THEN updated_at END AS cancelled_at_
+  FROM o
+)
+SELECT {sql_key('t.order_id')} AS lifecycle_sk, t.order_id, {_sql_date_key('t.created_at')} AS order_date_sk,
+       dc.customer_sk, ds.store_sk, de.employee_sk,
+       pending_at_ AS pending_at, paid_at_ AS paid_at, shipped_at_ AS shipped_at,
+       delivered_at_ AS delivered_at, cancelled_at_ AS cancelled_at, t.status AS current_status,
+       CAST(trunc(epoch(shipped_at_ - paid_at_) / 86400) AS INTEGER) AS days_to_ship,
+       CAST(trunc(epoch(delivered_at_ - shipped_at_) / 86400) AS INTEGER) AS days_to_deliver
+FROM t LEFT JOIN dc ON dc.customer_id = t.customer_id
+LEFT JOIN ds ON ds.store_id = t.store_id LEFT JOIN de ON de.employee_id = t.employee_id
+"""

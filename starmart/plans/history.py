@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.latest import current_row_changes
 from starmart.operators.scd2 import SCD_ID, UPDATED_AT, VALID_FROM, VALID_TO, scd2_merge
-from starmart.plans.staging import stg_customers, stg_products
+from starmart.plans.staging import STG_CUSTOMERS_SQL, STG_PRODUCTS_SQL, stg_customers, stg_products
 
 RUN = "load_run"
 
@@ -46,3 +46,54 @@ PRODUCT_SNAPSHOT_COLUMNS = [
     "product_id", "product_name", "category", "price", "cost", "is_deleted",
     SCD_ID, VALID_FROM, VALID_TO, UPDATED_AT,
 ]
+
+
+def _snapshot_sql(table: str, key: str, staged_select: str) -> str:
+    """DuckDB statement of the type-2 history, replaying every run one by one.
+
+    For each run, each id's current row is the one of greatest ``load_seq``
+    among rows landed up to that run; a run opens a version when that row's
+    ``updated_at`` is later than every earlier run's, unless the id's first
+    version started at NULL.
+    """
+    return f"""
+WITH runs AS (SELECT DISTINCT load_run AS run FROM {table}),
+seen AS (
+  SELECT r.run, t.* FROM runs r JOIN {table} t ON t.load_run <= r.run
+  QUALIFY row_number() OVER (PARTITION BY r.run, t.id ORDER BY t.load_seq DESC) = 1
+),
+staged AS (SELECT run, {staged_select} FROM seen),
+marked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY {key} ORDER BY run) AS pos,
+    first_value(updated_at) OVER (PARTITION BY {key} ORDER BY run) AS first_u,
+    max(updated_at) OVER (PARTITION BY {key} ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM staged
+),
+versions AS (
+  SELECT * FROM marked
+  WHERE pos = 1 OR (first_u IS NOT NULL AND updated_at > prev_max)
+)
+SELECT *,
+  md5({key} || '|' || coalesce(strftime(updated_at, '%Y-%m-%d %H:%M:%S')
+      || CASE WHEN microsecond(updated_at) % 1000000 = 0 THEN ''
+              ELSE '.' || rtrim(lpad(CAST(microsecond(updated_at) % 1000000 AS VARCHAR), 6, '0'), '0') END
+      || '+00', '')) AS dbt_scd_id,
+  updated_at AS dbt_valid_from,
+  lead(updated_at) OVER (PARTITION BY {key} ORDER BY run) AS dbt_valid_to,
+  updated_at AS dbt_updated_at
+FROM versions
+"""
+
+
+def _select_from(sql_stage: str) -> str:
+    """The select list of a staging statement."""
+    return sql_stage.split("\nFROM (SELECT * FROM", 1)[0].split("SELECT", 1)[1]
+
+
+# Customer history after replaying all runs (DuckDB statement, for testing).
+SNAP_CUSTOMERS_HISTORY_SQL = _snapshot_sql("erp_customers", "customer_id", _select_from(STG_CUSTOMERS_SQL))
+SNAP_CUSTOMERS_SQL = f"SELECT {', '.join(CUSTOMER_SNAPSHOT_COLUMNS)} FROM ({SNAP_CUSTOMERS_HISTORY_SQL})"
+# Product history after replaying all runs (DuckDB statement, for testing).
+SNAP_PRODUCTS_HISTORY_SQL = _snapshot_sql("erp_products", "product_id", _select_from(STG_PRODUCTS_SQL))
+SNAP_PRODUCTS_SQL = f"SELECT {', '.join(PRODUCT_SNAPSHOT_COLUMNS)} FROM ({SNAP_PRODUCTS_HISTORY_SQL})"

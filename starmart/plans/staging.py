@@ -208,3 +208,99 @@ STAGERS = {
     "payments": stg_payments,
     "inventory_movements": stg_inventory_movements,
 }
+
+
+# SQL statements of the same staging, for DuckDB over the raw tables registered
+# as views under their names.  They state independently what each staged view
+# returns and are used to test the DataFrame code above.
+def sql_ts(c: str) -> str:
+    return f"(CAST({c} AS TIMESTAMPTZ) AT TIME ZONE 'UTC')"
+
+
+def sql_money(c: str, dtype: str = "DECIMAL(12,2)") -> str:
+    return f"CAST({c} AS {dtype})"
+
+
+def sql_bool(c: str) -> str:
+    return (
+        f"CASE WHEN lower(trim({c})) IN ('t','true','y','yes','on','1') THEN true "
+        f"WHEN lower(trim({c})) IN ('f','false','n','no','off','0') THEN false END"
+    )
+
+
+def sql_current(table: str) -> str:
+    return (
+        f"(SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY id ORDER BY load_seq DESC) = 1)"
+    )
+
+
+STG_CUSTOMERS_SQL = f"""
+SELECT id AS customer_id, first_name, last_name,
+       left(first_name, 1) || '. ' || last_name AS customer_name,
+       md5(lower(trim(email, ' '))) AS email_hash,
+       split_part(email, '@', 2) AS email_domain,
+       'REDACTED' AS phone, segment, tier, 'REDACTED' AS address, city, state,
+       {sql_bool('is_deleted')} AS is_deleted,
+       {sql_ts('effective_from')} AS effective_from,
+       {sql_ts('created_at')} AS created_at, {sql_ts('updated_at')} AS updated_at
+FROM {sql_current('erp_customers')}
+"""
+
+STG_PRODUCTS_SQL = f"""
+SELECT id AS product_id, name AS product_name, sku, category, sub_category, brand, supplier,
+       {sql_money('cost_price')} AS cost, {sql_money('selling_price')} AS price,
+       {sql_bool('is_deleted')} AS is_deleted, {sql_ts('effective_from')} AS effective_from,
+       {sql_ts('created_at')} AS created_at, {sql_ts('updated_at')} AS updated_at
+FROM {sql_current('erp_products')}
+"""
+
+STG_STORES_SQL = f"""
+SELECT id AS store_id, name AS store_name, city, state, address, phone, manager_name,
+       CAST(opened_date AS DATE) AS opened_date,
+       {sql_ts('created_at')} AS created_at, {sql_ts('updated_at')} AS updated_at
+FROM {sql_current('erp_stores')}
+"""
+
+STG_EMPLOYEES_SQL = f"""
+SELECT id AS employee_id, store_id, first_name, last_name,
+       first_name || ' ' || last_name AS employee_name, email, role,
+       CAST(hired_date AS DATE) AS hire_date, {sql_bool('is_deleted')} AS is_deleted,
+       {sql_ts('created_at')} AS created_at, {sql_ts('updated_at')} AS updated_at
+FROM {sql_current('erp_employees')}
+"""
+
+STG_ORDERS_SQL = f"""
+SELECT id AS order_id, customer_id, store_id, employee_id, status, discount_code,
+       {sql_money('discount_amount')} AS discount_amount, {sql_money('total_amount')} AS total_amount,
+       currency, {sql_ts('ordered_at')} AS ordered_at, {sql_ts('paid_at')} AS paid_at,
+       {sql_ts('shipped_at')} AS shipped_at, {sql_ts('delivered_at')} AS delivered_at,
+       {sql_ts('cancelled_at')} AS cancelled_at,
+       {sql_ts('created_at')} AS created_at, {sql_ts('updated_at')} AS updated_at
+FROM {sql_current('erp_orders')}
+"""
+
+STG_ORDER_ITEMS_SQL = f"""
+SELECT id AS order_item_id, order_id, product_id, CAST(quantity AS INTEGER) AS quantity,
+       {sql_money('unit_price')} AS unit_price, {sql_money('discount_pct', 'DECIMAL(5,2)')} AS discount_pct,
+       CAST({sql_money('unit_price')} * CAST(quantity AS INTEGER) AS DECIMAL(23,2)) AS gross_revenue,
+       {sql_money('line_total')} AS net_revenue,
+       {sql_ts('created_at')} AS created_at, {sql_ts('updated_at')} AS updated_at
+FROM {sql_current('erp_order_items')}
+"""
+
+STG_PAYMENTS_SQL = f"""
+SELECT id AS payment_id, order_id, customer_id, payment_method_id AS payment_method,
+       {sql_money('amount_paid')} AS amount_paid, currency, status, payment_type,
+       CASE WHEN payment_type ILIKE '%refund%' THEN true
+            WHEN {sql_money('amount_paid')} < 0 THEN true ELSE false END AS is_refund,
+       {sql_ts('paid_at')} AS paid_at,
+       {sql_ts('created_at')} AS created_at, {sql_ts('updated_at')} AS updated_at
+FROM {sql_current('erp_payments')}
+"""
+
+STG_INVENTORY_MOVEMENTS_SQL = f"""
+SELECT id AS movement_id, product_id, store_id, movement_type, CAST(quantity AS INTEGER) AS quantity,
+       reference_id, reference_type, {sql_ts('moved_at')} AS movement_date,
+       {sql_ts('created_at')} AS created_at, {sql_ts('updated_at')} AS updated_at
+FROM {sql_current('erp_inventory_movements')}
+"""
