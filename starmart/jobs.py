@@ -138,7 +138,10 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # data quality --------------------------------------------------------------
 def _marts(wh: Warehouse) -> dict[str, DataFrame]:
-    return {name: getattr(wh, name)() for name in Warehouse.DIMENSIONS + Warehouse.FACTS}
+    """All marts, with facts written once to the checkpoint folder so every rule reads them."""
+    marts = {name: getattr(wh, name)() for name in Warehouse.DIMENSIONS}
+    marts.update({name: getattr(wh, name)().checkpoint(eager=True) for name in Warehouse.FACTS})
+    return marts
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,36 +118,51 @@ def sales_relationships(sales: DataFrame, dims: Mapping[str, DataFrame]) -> Data
     return out
 
 
-def _failures(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+def _report_row(rule_id: int, model: str, column: str, test: str, parent: str | None,
+                severity: str, failures: F.Column) -> list[F.Column]:
+    return [
+        F.lit(rule_id).alias("rule_id"),
+        F.lit(model).alias("model"),
+        F.lit(column).alias("column_name"),
+        F.lit(test).alias("test"),
+        F.lit(parent).cast("string").alias("parent"),
+        F.lit(severity).alias("severity"),
+        failures.cast("bigint").alias("failures"),
+    ]
 
 
 def run_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Evaluate every declared rule plus the two custom checks; one row per rule.
 
-    ``tables`` maps mart names (as in :data:`RULES`) to DataFrames.  Columns:
-    rule_id, model, column_name, test, parent, severity, failures, status.
+    ``tables`` maps mart names (as in :data:`RULES`) to DataFrames, ideally
+    published tables.  All not-null rules of a table are counted in one scan;
+    each unique rule is one aggregation and each relationship one anti join.
+    Columns: rule_id, model, column_name, test, parent, severity, failures,
+    status.
     """
     rows = []
-    for i, (model, column, test, parent, field) in enumerate(RULES, start=1):
-        df = tables[model]
-        if test == "not_null":
-            failing = df.where(F.col(column).isNull())
-        elif test == "unique":
-            failing = check_unique(df, column)
+    numbered = list(enumerate(RULES, start=1))
+    for model in dict.fromkeys(m for m, *_ in RULES):
+        nulls = [(i, c) for i, (m, c, t, _, _) in numbered if m == model and t == "not_null"]
+        if nulls:
+            counts = tables[model].agg(*[
+                F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"_n{i}") for i, c in nulls
+            ])
+            stacked = F.explode(F.array(*[
+                F.struct(*_report_row(i, model, c, "not_null", None, "error", F.col(f"_n{i}")))
+                for i, c in nulls
+            ]))
+            rows.append(counts.select(stacked.alias("r")).select("r.*"))
+    for i, (model, column, test, parent, field) in numbered:
+        if test == "unique":
+            failing = check_unique(tables[model], column)
+        elif test == "relationships":
+            failing = check_relationship(tables[model], column, tables[parent], field)
         else:
-            failing = check_relationship(df, column, tables[parent], field)
-        rows.append(
-            _failures(failing).select(
-                F.lit(i).alias("rule_id"),
-                F.lit(model).alias("model"),
-                F.lit(column).alias("column_name"),
-                F.lit(test).alias("test"),
-                F.lit(f"{parent}.{field}" if parent else None).cast("string").alias("parent"),
-                F.lit("error").alias("severity"),
-                "failures",
-            )
-        )
+            continue
+        rows.append(failing.agg(*_report_row(
+            i, model, column, test, f"{parent}.{field}" if parent else None, "error", F.count(F.lit(1))
+        )))
     custom = [
         ("fct_sales", "net_revenue", "no_negative_revenue", "warn",
          check_no_negative_revenue(tables["fct_sales"])),
@@ -155,17 +170,7 @@ def run_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
          check_no_flagged_in_fact(tables["fct_payments"], tables["flagged_payments"])),
     ]
     for j, (model, column, test, severity, failing) in enumerate(custom, start=len(RULES) + 1):
-        rows.append(
-            _failures(failing).select(
-                F.lit(j).alias("rule_id"),
-                F.lit(model).alias("model"),
-                F.lit(column).alias("column_name"),
-                F.lit(test).alias("test"),
-                F.lit(None).cast("string").alias("parent"),
-                F.lit(severity).alias("severity"),
-                "failures",
-            )
-        )
+        rows.append(failing.agg(*_report_row(j, model, column, test, None, severity, F.count(F.lit(1)))))
     report = rows[0]
     for r in rows[1:]:
         report = report.unionByName(r)
