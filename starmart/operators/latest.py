@@ -4,9 +4,12 @@ The ERP feed delivers a key many times (new versions, re-sends, replays).  The
 row that counts is the one with the greatest arrival position.  Rows equal in
 arrival position are exact copies, so any of them may be taken.
 
-Selection runs as a hash aggregation with ``max_by``: it combines map-side
-before the shuffle, so a key that holds a third of all rows still reaches the
-reducer as one partial row per map task instead of one huge sorted group.
+Selection is ``row_number() = 1`` over the key ordered by arrival.  Spark
+plans it with a partial group limit before the shuffle, so each map task
+sends at most one row per key: a key that holds a third of all rows reaches
+the reducer as one row per map task, not as one huge group.  Unlike an
+aggregate over a struct of all columns, the window lets Catalyst prune the
+columns a query does not use down to the Parquet scan.
 """
 
 from __future__ import annotations
@@ -23,10 +26,8 @@ def _keys(key: str | Sequence[str]) -> list[str]:
 
 def latest_by_key(df: DataFrame, key: str | Sequence[str] = "id", order: str = "load_seq") -> DataFrame:
     """One row per key: the row with the greatest ``order`` value, all columns kept."""
-    keys = _keys(key)
-    rest = [c for c in df.columns if c not in keys]
-    winner = F.max_by(F.struct(*rest), F.col(order)).alias("_row")
-    return df.groupBy(*keys).agg(winner).select(*keys, "_row.*").select(*df.columns)
+    by_arrival = Window.partitionBy(*_keys(key)).orderBy(F.col(order).desc())
+    return df.withColumn("_rank", F.row_number().over(by_arrival)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def current_rows(raw: DataFrame, up_to_run: int | None = None, key: str = "id") -> DataFrame:
