@@ -332,7 +332,9 @@ def _ingest_pages(spark: SparkSession, data_dir: str):
     )
     store = ingestion.LakeStore(spark, new_run_dir(spark, "lake"))
     store.seed_state(state)
-    entities = [r["entity"] for r in kept.select("entity").distinct().collect()]
+    # The few entity names present in the pages; the lake of each is listed even
+    # when none of its records pass the cursor.
+    entities = [r["entity"] for r in _pages(spark, data_dir).select("entity").distinct().collect()]
     page_batches = {}
     for e in entities:
         if e not in ENTITY_COLUMNS:
