@@ -17,6 +17,15 @@ from pyspark.sql import functions as F
 from starmart.functions import elapsed_hours, utc_date, week_start, whole_days
 from starmart.operators.joins import lookup, point_in_time_join, sized_broadcast
 from starmart.operators.ranking import rank_desc
+from starmart.plans.dimensions import DIM_CUSTOMER_SQL, DIM_PRODUCT_SQL, DIM_STORE_SQL
+from starmart.plans.facts import FCT_SALES_SQL, FLAGGED_PAYMENTS_SQL
+from starmart.plans.staging import (
+    STG_INVENTORY_MOVEMENTS_SQL,
+    STG_ORDER_ITEMS_SQL,
+    STG_ORDERS_SQL,
+    STG_PAYMENTS_SQL,
+    sql_current,
+)
 
 SUM = "decimal(22,2)"
 AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -65,9 +74,12 @@ def inventory_running_balance(daily: DataFrame) -> DataFrame:
     """Stock on hand per pair and movement day: the running sum of daily net movement.
 
     Movements are summed per day first, so a pair's window holds at most one
-    row per calendar day however many movements it has.
+    row per calendar day however many movements it has.  Movements without a
+    day are no earlier than any day: they form their own row and do not enter
+    the dated balances.
     """
-    running = Window.partitionBy("product_id", "store_id").orderBy("day").rowsBetween(
+    undated = F.col("day").isNull()
+    running = Window.partitionBy("product_id", "store_id", undated).orderBy("day").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     return daily.select(
@@ -189,15 +201,15 @@ def category_margin_vs_discount(current_products: DataFrame, items: DataFrame) -
     price, cost = F.col("price"), F.col("cost")
     margins = current_products.groupBy("category").agg(
         F.count(F.lit(1)).cast("bigint").alias("products"),
-        F.avg(price - cost).cast("double").alias("avg_margin"),
-        F.avg(F.when(price > 0, (price - cost) / price)).cast("double").alias("avg_margin_pct"),
+        F.avg((price - cost).cast("double")).alias("avg_margin"),
+        F.avg(F.when(price > 0, (price - cost).cast("double") / price.cast("double"))).alias("avg_margin_pct"),
     )
     product_category = current_products.select(F.col("product_id").alias("_pid"), F.col("category").alias("_cat"))
     lines = items.select("product_id", "discount_pct").join(
         sized_broadcast(product_category), F.col("product_id") == F.col("_pid"), "inner"
     )
     discounts = lines.groupBy("_cat").agg(
-        F.avg("discount_pct").cast("double").alias("avg_discount_pct"),
+        F.avg(F.col("discount_pct").cast("double")).alias("avg_discount_pct"),
         F.count(F.lit(1)).cast("bigint").alias("lines"),
     )
     joined = margins.join(discounts, F.col("category").eqNullSafe(F.col("_cat")), "left")
@@ -247,3 +259,145 @@ def category_revenue_as_of(linked: DataFrame) -> DataFrame:
         F.sum("net_revenue").cast(SUM).alias("revenue"),
         F.count(F.lit(1)).cast("bigint").alias("lines"),
     )
+
+
+# DuckDB statements of the same analyses, used to test the code above.
+SALE_LINES_SQL = f"""
+SELECT i.order_item_id, i.order_id, i.product_id, i.quantity, i.discount_pct, i.net_revenue,
+       i.created_at, o.customer_id, o.store_id, o.ordered_at,
+       coalesce(o.ordered_at, i.created_at) AS sale_ts
+FROM ({STG_ORDER_ITEMS_SQL}) i LEFT JOIN ({STG_ORDERS_SQL}) o ON i.order_id = o.order_id
+"""
+
+_AS_OF_SQL = f"""
+SELECT l.*, dc.customer_sk, dp.product_sk, dp.category AS category_as_of
+FROM ({SALE_LINES_SQL}) l
+LEFT JOIN ({DIM_CUSTOMER_SQL}) dc ON dc.customer_id = l.customer_id
+     AND l.sale_ts >= dc.valid_from AND (dc.valid_to IS NULL OR l.sale_ts < dc.valid_to)
+LEFT JOIN ({DIM_PRODUCT_SQL}) dp ON dp.product_id = l.product_id
+     AND l.sale_ts >= dp.valid_from AND (dp.valid_to IS NULL OR l.sale_ts < dp.valid_to)
+"""
+
+POINT_IN_TIME_JOIN_SQL = f"SELECT order_item_id, sale_ts, customer_sk, product_sk FROM ({_AS_OF_SQL})"
+
+CATEGORY_REVENUE_AS_OF_SQL = f"""
+SELECT CAST(year(sale_ts) AS INTEGER) AS year, CAST(quarter(sale_ts) AS INTEGER) AS quarter,
+       category_as_of AS category, CAST(sum(net_revenue) AS DECIMAL(22,2)) AS revenue,
+       count(*) AS lines
+FROM ({_AS_OF_SQL}) GROUP BY ALL
+"""
+
+DELETED_CUSTOMER_SALES_SQL = f"""
+SELECT customer_id, count(DISTINCT order_id) AS orders, count(*) AS lines,
+       CAST(sum(net_revenue) AS DECIMAL(22,2)) AS revenue, max(ordered_at) AS last_order
+FROM ({SALE_LINES_SQL})
+WHERE customer_id IN (SELECT customer_id FROM ({DIM_CUSTOMER_SQL}) WHERE is_current AND is_deleted)
+GROUP BY customer_id
+"""
+
+CUSTOMER_VALUE_TIERS_SQL = f"""
+WITH per AS (
+  SELECT customer_id, CAST(sum(net_revenue) AS DECIMAL(22,2)) AS revenue,
+         count(DISTINCT order_id) AS orders, max(ordered_at) AS last_order
+  FROM ({SALE_LINES_SQL})
+  WHERE customer_id IN (SELECT customer_id FROM ({DIM_CUSTOMER_SQL}) WHERE is_current)
+  GROUP BY customer_id
+), ranked AS (
+  SELECT *, rank() OVER (ORDER BY revenue DESC NULLS LAST) AS rk, count(*) OVER () AS n FROM per
+)
+SELECT customer_id, revenue, orders, last_order,
+       CASE WHEN last_order < TIMESTAMP '2026-01-01 00:00:00' - INTERVAL 180 DAY THEN 'at_risk'
+            WHEN rk <= ceil(0.1 * n) THEN 'high_value' ELSE 'regular' END AS tier
+FROM ranked
+"""
+
+WEEKLY_STORE_GROWTH_SQL = f"""
+WITH w AS (
+  SELECT ds.store_id,
+         CAST(date_trunc('week', strptime(CAST(f.date_sk AS VARCHAR), '%Y%m%d')) AS DATE) AS week_start,
+         CAST(sum(f.net_revenue) AS DECIMAL(22,2)) AS revenue
+  FROM ({FCT_SALES_SQL}) f JOIN ({DIM_STORE_SQL}) ds ON f.store_sk = ds.store_sk
+  GROUP BY ALL
+)
+SELECT a.store_id, a.week_start, a.revenue, b.revenue AS prev_revenue,
+       CAST(a.revenue - b.revenue AS DECIMAL(23,2)) AS change,
+       CASE WHEN b.revenue IS NOT NULL AND b.revenue <> 0
+            THEN CAST(a.revenue - b.revenue AS DOUBLE) / CAST(b.revenue AS DOUBLE) END AS pct_change
+FROM w a LEFT JOIN w b
+  ON a.store_id IS NOT DISTINCT FROM b.store_id AND b.week_start = CAST(a.week_start - INTERVAL 7 DAY AS DATE)
+"""
+
+ORDER_MILESTONES_SQL = f"""
+SELECT order_id, store_id, status, ordered_at, paid_at, shipped_at, delivered_at, cancelled_at,
+       CAST(trunc(epoch(paid_at - ordered_at) / 86400) AS INTEGER) AS days_to_pay,
+       CAST(trunc(epoch(shipped_at - paid_at) / 86400) AS INTEGER) AS days_to_ship,
+       CAST(trunc(epoch(delivered_at - shipped_at) / 86400) AS INTEGER) AS days_to_deliver
+FROM ({STG_ORDERS_SQL})
+"""
+
+FULFILMENT_METRICS_SQL = f"""
+WITH per AS (
+  SELECT store_id, count(delivered_at) AS delivered_orders,
+         avg(CASE WHEN delivered_at IS NOT NULL THEN epoch(delivered_at - ordered_at) / 3600.0 END) AS avg_hours_to_deliver,
+         count(*) FILTER (WHERE status = 'paid' AND paid_at < TIMESTAMP '2025-12-25 00:00:00') AS stuck_paid
+  FROM ({STG_ORDERS_SQL}) GROUP BY store_id
+)
+SELECT store_id, delivered_orders, avg_hours_to_deliver, stuck_paid,
+       coalesce(avg_hours_to_deliver = min(avg_hours_to_deliver) OVER (), false) AS fastest
+FROM per
+"""
+
+CATEGORY_MARGIN_VS_DISCOUNT_SQL = f"""
+WITH dp AS (SELECT * FROM ({DIM_PRODUCT_SQL}) WHERE is_current),
+m AS (
+  SELECT category, count(*) AS products, CAST(avg(price - cost) AS DOUBLE) AS avg_margin,
+         CAST(avg(CASE WHEN price > 0 THEN (price - cost) / price END) AS DOUBLE) AS avg_margin_pct
+  FROM dp GROUP BY category
+),
+d AS (
+  SELECT dp.category, CAST(avg(i.discount_pct) AS DOUBLE) AS avg_discount_pct, count(*) AS lines
+  FROM ({STG_ORDER_ITEMS_SQL}) i JOIN dp ON i.product_id = dp.product_id GROUP BY dp.category
+)
+SELECT m.category, m.products, m.avg_margin, m.avg_margin_pct, d.avg_discount_pct,
+       coalesce(d.lines, 0) AS lines
+FROM m LEFT JOIN d ON m.category IS NOT DISTINCT FROM d.category
+"""
+
+ORPHAN_ORDER_ITEMS_SQL = f"""
+SELECT id AS order_item_id, order_id, product_id, line_total
+FROM {sql_current('erp_order_items')} i
+WHERE NOT EXISTS (SELECT 1 FROM erp_orders o WHERE o.id = i.order_id)
+"""
+
+WEEKLY_FLAGGED_TREND_SQL = f"""
+SELECT CAST(date_trunc('week', p.paid_at) AS DATE) AS week_start, count(*) AS flagged_count,
+       CAST(sum(f.amount_paid) AS DECIMAL(22,2)) AS total_amount
+FROM ({FLAGGED_PAYMENTS_SQL}) f JOIN ({STG_PAYMENTS_SQL}) p ON f.payment_id = p.payment_id
+GROUP BY 1
+"""
+
+_DAILY_NET_SQL = f"""
+SELECT product_id, store_id, CAST(movement_date AS DATE) AS day, sum(quantity) AS net
+FROM ({STG_INVENTORY_MOVEMENTS_SQL}) GROUP BY ALL
+"""
+
+INVENTORY_RUNNING_BALANCE_SQL = f"""
+SELECT product_id, store_id, day,
+       CAST(sum(net) OVER (PARTITION BY product_id, store_id, day IS NULL ORDER BY day
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS balance
+FROM ({_DAILY_NET_SQL})
+"""
+
+INVENTORY_BALANCE_DENSE_SQL = f"""
+WITH b AS ({INVENTORY_RUNNING_BALANCE_SQL}),
+span AS (SELECT product_id, store_id, min(day) AS lo, max(day) AS hi FROM b GROUP BY ALL),
+days AS (
+  SELECT product_id, store_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM span
+)
+SELECT d.product_id, d.store_id, d.day,
+       last_value(b.balance IGNORE NULLS) OVER (
+         PARTITION BY d.product_id, d.store_id ORDER BY d.day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW
+       ) AS balance
+FROM days d LEFT JOIN b
+  ON b.product_id IS NOT DISTINCT FROM d.product_id AND b.store_id IS NOT DISTINCT FROM d.store_id AND b.day = d.day
+"""

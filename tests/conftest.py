@@ -56,7 +56,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 9)
+        return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v else v
     if isinstance(v, dt.datetime) and v.tzinfo is not None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart import jobs
-from starmart.plans import dimensions, facts, history, reports, staging
+from starmart.plans import dimensions, facts, history, insights, reports, staging
 from tests.conftest import normalized, sql_rows
 
 CASES = {
@@ -33,6 +33,18 @@ CASES = {
     "payment_method_split": reports.PAYMENT_METHOD_SPLIT_SQL,
     "flagged_summary": reports.FLAGGED_SUMMARY_SQL,
     "top_products": reports.TOP_PRODUCTS_SQL,
+    "point_in_time_join": insights.POINT_IN_TIME_JOIN_SQL,
+    "category_revenue_as_of": insights.CATEGORY_REVENUE_AS_OF_SQL,
+    "deleted_customer_sales": insights.DELETED_CUSTOMER_SALES_SQL,
+    "customer_value_tiers": insights.CUSTOMER_VALUE_TIERS_SQL,
+    "weekly_store_growth": insights.WEEKLY_STORE_GROWTH_SQL,
+    "order_milestones": insights.ORDER_MILESTONES_SQL,
+    "fulfilment_metrics": insights.FULFILMENT_METRICS_SQL,
+    "category_margin_vs_discount": insights.CATEGORY_MARGIN_VS_DISCOUNT_SQL,
+    "orphan_order_items": insights.ORPHAN_ORDER_ITEMS_SQL,
+    "weekly_flagged_trend": insights.WEEKLY_FLAGGED_TREND_SQL,
+    "inventory_running_balance": insights.INVENTORY_RUNNING_BALANCE_SQL,
+    "inventory_balance_dense": insights.INVENTORY_BALANCE_DENSE_SQL,
 }
 
 
