@@ -28,7 +28,11 @@ from starmart.operators.checks import (
     check_relationship,
     check_unique,
 )
-from starmart.functions.conversions import PERCENT
+from starmart.functions.conversions import ISO_INSTANT_PATTERN, PERCENT
+from starmart.plans.dimensions import DIM_CUSTOMER_SQL, DIM_EMPLOYEE_SQL, DIM_PRODUCT_SQL, DIM_STORE_SQL
+from starmart.plans.facts import FCT_PAYMENTS_SQL, FCT_SALES_SQL, FLAGGED_PAYMENTS_SQL
+from starmart.plans.history import SNAP_CUSTOMERS_HISTORY_SQL
+from starmart.plans.staging import STG_PAYMENTS_SQL, sql_current
 
 # Declared rules: (model, column, test, parent model, parent column).
 RULES = [
@@ -288,3 +292,89 @@ def invalid_raw_values(
             F.col("f.raw_value").alias("raw_value"),
         )
     )
+
+
+# DuckDB statements of the same checks, used to test the code above.
+_CALENDAR_KEYS_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_sk
+FROM generate_series(DATE '2023-01-01', DATE '2025-12-31', INTERVAL 1 DAY) AS t(d)
+"""
+
+CHECK_NOT_NULL_SQL = f"""
+WITH f AS ({FCT_SALES_SQL})
+SELECT 'sales_sk' AS column_name, sales_sk FROM f WHERE sales_sk IS NULL
+UNION ALL SELECT 'date_sk', sales_sk FROM f WHERE date_sk IS NULL
+UNION ALL SELECT 'net_revenue', sales_sk FROM f WHERE net_revenue IS NULL
+"""
+
+CHECK_UNIQUE_SQL = f"""
+SELECT sales_sk, count(*) AS n FROM ({FCT_SALES_SQL})
+WHERE sales_sk IS NOT NULL GROUP BY sales_sk HAVING count(*) > 1
+"""
+
+CHECK_RELATIONSHIP_SQL = f"""
+WITH f AS ({FCT_SALES_SQL})
+SELECT 'date_sk' AS key_name, CAST(date_sk AS VARCHAR) AS key_value, sales_sk FROM f
+ WHERE date_sk IS NOT NULL AND date_sk NOT IN (SELECT date_sk FROM ({_CALENDAR_KEYS_SQL}))
+UNION ALL SELECT 'customer_sk', customer_sk, sales_sk FROM f
+ WHERE customer_sk IS NOT NULL AND customer_sk NOT IN (SELECT customer_sk FROM ({DIM_CUSTOMER_SQL}))
+UNION ALL SELECT 'product_sk', product_sk, sales_sk FROM f
+ WHERE product_sk IS NOT NULL AND product_sk NOT IN (SELECT product_sk FROM ({DIM_PRODUCT_SQL}))
+UNION ALL SELECT 'store_sk', store_sk, sales_sk FROM f
+ WHERE store_sk IS NOT NULL AND store_sk NOT IN (SELECT store_sk FROM ({DIM_STORE_SQL}))
+UNION ALL SELECT 'employee_sk', employee_sk, sales_sk FROM f
+ WHERE employee_sk IS NOT NULL AND employee_sk NOT IN (SELECT employee_sk FROM ({DIM_EMPLOYEE_SQL}))
+"""
+
+CHECK_NO_NEGATIVE_REVENUE_SQL = f"""
+SELECT sales_sk, order_item_id, net_revenue FROM ({FCT_SALES_SQL}) WHERE net_revenue < 0
+"""
+
+CHECK_NO_FLAGGED_IN_FACT_SQL = f"""
+SELECT DISTINCT payment_id FROM ({FCT_PAYMENTS_SQL})
+WHERE payment_id IN (SELECT payment_id FROM ({FLAGGED_PAYMENTS_SQL}))
+"""
+
+CHECK_PARTITION_PAYMENTS_SQL = f"""
+WITH p AS ({STG_PAYMENTS_SQL})
+SELECT count(*) AS total,
+       count(*) FILTER (WHERE payment_id IN (SELECT payment_id FROM ({FCT_PAYMENTS_SQL}))) AS in_fact,
+       count(*) FILTER (WHERE payment_id IN (SELECT payment_id FROM ({FLAGGED_PAYMENTS_SQL}))) AS in_flagged,
+       count(*) FILTER (WHERE amount_paid IS NULL) AS null_amount
+FROM p
+"""
+
+CHECK_HISTORY_INTEGRITY_SQL = f"""
+WITH h AS ({SNAP_CUSTOMERS_HISTORY_SQL})
+SELECT customer_id, 'open_count' AS problem FROM h GROUP BY customer_id
+ HAVING count(*) FILTER (WHERE dbt_valid_to IS NULL) <> 1
+UNION ALL
+SELECT DISTINCT a.customer_id, 'overlap' FROM h a JOIN h b
+  ON a.customer_id = b.customer_id AND a.dbt_scd_id <> b.dbt_scd_id
+ AND a.dbt_valid_from >= b.dbt_valid_from
+ AND a.dbt_valid_from < coalesce(b.dbt_valid_to, TIMESTAMP '9999-12-31')
+ AND (a.dbt_valid_from > b.dbt_valid_from OR a.dbt_scd_id > b.dbt_scd_id)
+"""
+
+
+def _sql_invalid(kind: str, c: str) -> str:
+    if kind == "boolean":
+        return (f"lower(trim({c})) NOT IN ('t','true','y','yes','on','1','f','false','n','no','off','0')")
+    if kind == "timestamp":
+        return (f"NOT (regexp_full_match({c}, '{ISO_INSTANT_PATTERN[1:-1]}') "
+                f"AND TRY_CAST({c} AS TIMESTAMPTZ) IS NOT NULL)")
+    if kind == "date":
+        return f"NOT (regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') AND TRY_CAST({c} AS DATE) IS NOT NULL)"
+    if kind == "integer":
+        return f"TRY_CAST(trim({c}) AS INTEGER) IS NULL OR NOT regexp_full_match({c}, '\\s*[+-]?\\d+\\s*')"
+    dtype = "DECIMAL(5,2)" if kind == "percent" else "DECIMAL(12,2)"
+    return (f"NOT (regexp_full_match({c}, '\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)\\s*') "
+            f"AND TRY_CAST(trim({c}) AS {dtype}) IS NOT NULL)")
+
+
+VALIDATE_RAW_TYPES_SQL = "\nUNION ALL\n".join(
+    f"SELECT 'erp_{entity}' AS table_name, '{c}' AS column_name, id, {c} AS raw_value "
+    f"FROM {sql_current('erp_' + entity)} WHERE {c} IS NOT NULL AND ({_sql_invalid(kind, c)})"
+    for entity, conversions in CONVERSIONS.items()
+    for c, kind in conversions
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart import jobs
-from starmart.plans import dimensions, facts, history, insights, reports, staging
+from starmart.plans import dimensions, facts, history, insights, quality, reports, staging
 from tests.conftest import normalized, sql_rows
 
 CASES = {
@@ -45,6 +45,14 @@ CASES = {
     "weekly_flagged_trend": insights.WEEKLY_FLAGGED_TREND_SQL,
     "inventory_running_balance": insights.INVENTORY_RUNNING_BALANCE_SQL,
     "inventory_balance_dense": insights.INVENTORY_BALANCE_DENSE_SQL,
+    "check_not_null": quality.CHECK_NOT_NULL_SQL,
+    "check_unique": quality.CHECK_UNIQUE_SQL,
+    "check_relationship": quality.CHECK_RELATIONSHIP_SQL,
+    "check_no_negative_revenue": quality.CHECK_NO_NEGATIVE_REVENUE_SQL,
+    "check_no_flagged_in_fact": quality.CHECK_NO_FLAGGED_IN_FACT_SQL,
+    "check_partition_payments": quality.CHECK_PARTITION_PAYMENTS_SQL,
+    "check_history_integrity": quality.CHECK_HISTORY_INTEGRITY_SQL,
+    "validate_raw_types": quality.VALIDATE_RAW_TYPES_SQL,
 }
 
 
