@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.conversions import ISO_INSTANT_PATTERN
 from starmart.functions import REDACTED, email_domain, email_hash, keys, masked_name, to_instant, try_instant, utc_date
 from starmart.operators import checks, merge, scd2
 from starmart.operators.latest import current_row_changes, current_rows
@@ -21,6 +22,7 @@ from starmart.sources import feeds, pages
 from starmart.sources.feeds import ENTITIES, ENTITY_COLUMNS, INCREMENTAL_ENTITIES, read_feed, read_table
 from starmart.plans.history import CUSTOMER_SNAPSHOT_COLUMNS, PRODUCT_SNAPSHOT_COLUMNS
 from starmart.plans.warehouse import Warehouse
+from starmart.plans.staging import sql_current
 from starmart.sources.tables import materialize
 
 
@@ -501,3 +503,63 @@ def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_feed(spark, data_dir, "inventory_movements")
     day = utc_date(to_instant("moved_at")).cast("string")
     return raw.select("load_seq", "id", keys.surrogate_key(day, "product_id", "store_id").alias("inventory_key"))
+
+
+# DuckDB statements of what some jobs above return, used in tests.
+READ_SOURCE_SQL = "SELECT * FROM erp_stores"
+
+MASK_PII_SQL = """
+SELECT load_seq, id, left(first_name, 1) || '. ' || last_name AS customer_name,
+       md5(lower(trim(email, ' '))) AS email_hash, split_part(email, '@', 2) AS email_domain,
+       'REDACTED' AS phone, 'REDACTED' AS address
+FROM erp_customers
+"""
+
+SURROGATE_KEY_SQL = """
+SELECT load_seq, id,
+       md5(coalesce(strftime(CAST(CAST(moved_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE), '%Y-%m-%d'),
+                    '_dbt_utils_surrogate_key_null_')
+           || '-' || coalesce(product_id, '_dbt_utils_surrogate_key_null_')
+           || '-' || coalesce(store_id, '_dbt_utils_surrogate_key_null_')) AS inventory_key
+FROM erp_inventory_movements
+"""
+
+INCREMENTAL_FILTER_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{e}' AS entity, t.id, t.load_seq, (CAST(t.updated_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC') AS updated_at
+FROM erp_{e} t LEFT JOIN cursor_state c ON c.entity_name = '{e}'
+WHERE c.entity_name IS NULL OR CAST(t.updated_at AS TIMESTAMPTZ) > c.last_updated_at"""
+    for e in INCREMENTAL_ENTITIES
+)
+
+MAX_CURSOR_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{e}' AS entity,
+       max(CASE WHEN regexp_full_match(updated_at, '{ISO_INSTANT_PATTERN[1:-1]}')
+                THEN TRY_CAST(updated_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END) AS max_updated_at
+FROM erp_{e}"""
+    for e in ENTITIES
+)
+
+INGEST_ENTITIES_SQL = f"""
+WITH r AS ({pages.PAGE_RECORDS_SQL}),
+kept AS (
+  SELECT r.* FROM r LEFT JOIN cursor_state c ON c.entity_name = r.entity
+  WHERE c.entity_name IS NULL
+     OR (CASE WHEN regexp_full_match(json_extract_string(r.record, '$.updated_at'), '{ISO_INSTANT_PATTERN[1:-1]}')
+              THEN TRY_CAST(json_extract_string(r.record, '$.updated_at') AS TIMESTAMPTZ) END) > c.last_updated_at
+),
+won AS (
+  SELECT entity, json_extract_string(record, '$.id') AS id, json_extract_string(record, '$.updated_at') AS updated_at
+  FROM kept
+  QUALIFY row_number() OVER (PARTITION BY entity, json_extract_string(record, '$.id')
+                             ORDER BY fetch_id DESC, page_no DESC, record_pos DESC) = 1
+),
+feed AS ({" UNION ALL ".join(
+    f"SELECT '{e}' AS entity, id, updated_at FROM {sql_current('erp_' + e)}"
+    for e in ("customers", "products", "orders", "payments")
+)})
+SELECT entity, id, 'page' AS source, updated_at FROM won
+UNION ALL
+SELECT f.entity, f.id, 'feed', f.updated_at FROM feed f
+WHERE f.entity IN (SELECT DISTINCT entity FROM api_pages)
+  AND NOT EXISTS (SELECT 1 FROM won w WHERE w.entity = f.entity AND w.id IS NOT DISTINCT FROM f.id)
+"""

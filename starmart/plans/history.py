@@ -97,3 +97,15 @@ SNAP_CUSTOMERS_SQL = f"SELECT {', '.join(CUSTOMER_SNAPSHOT_COLUMNS)} FROM ({SNAP
 # Product history after replaying all runs (DuckDB statement, for testing).
 SNAP_PRODUCTS_HISTORY_SQL = _snapshot_sql("erp_products", "product_id", _select_from(STG_PRODUCTS_SQL))
 SNAP_PRODUCTS_SQL = f"SELECT {', '.join(PRODUCT_SNAPSHOT_COLUMNS)} FROM ({SNAP_PRODUCTS_HISTORY_SQL})"
+
+# History of the raw customer text columns (DuckDB statement, for testing).
+SCD2_MERGE_RAW_CUSTOMERS_SQL = f"""
+SELECT customer_id, dbt_scd_id AS scd_id, dbt_valid_from AS valid_from, dbt_valid_to AS valid_to,
+       city, segment, is_deleted_text
+FROM ({_snapshot_sql(
+    "erp_customers",
+    "customer_id",
+    "id AS customer_id, (CAST(updated_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC') AS updated_at, "
+    "city, segment, is_deleted AS is_deleted_text",
+)})
+"""

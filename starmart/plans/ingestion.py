@@ -25,6 +25,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from starmart.operators.merge import advance_watermarks, max_cursor, upsert
 from starmart.sources.feeds import ENTITIES, INCREMENTAL_ENTITIES
+from starmart.plans.staging import sql_current
 from starmart.sources.tables import latest_version, publish
 
 STATE_SCHEMA = StructType([
@@ -131,3 +132,16 @@ def lake_keys(store: LakeStore, entities: Iterable[str] = ENTITIES) -> DataFrame
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB statements of what feed ingestion leaves in the lake, used in tests:
+# per entity and id, the row of greatest arrival position.
+def _lake_sql(columns: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{e}' AS entity, {columns} FROM {sql_current('erp_' + e)}" for e in ENTITIES
+    )
+
+
+INGEST_FEED_RUNS_SQL = _lake_sql("id, load_run, load_seq")
+LAKE_KEYS_SQL = _lake_sql("id, load_seq")
+UPSERT_ORDER_ITEMS_SQL = f"SELECT * FROM {sql_current('erp_order_items')}"

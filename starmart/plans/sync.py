@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import try_instant
+from starmart.functions.conversions import ISO_INSTANT_PATTERN
 from starmart.operators.merge import upsert
 from starmart.plans.ingestion import LakeStore
+from starmart.plans.staging import sql_current
 from starmart.sources.feeds import ENTITIES, INCREMENTAL_ENTITIES
 
 
@@ -60,3 +62,39 @@ def sync_all(lake: LakeStore, warehouse: LakeStore) -> None:
             sync_incremental(warehouse, entity, source)
         else:
             sync_full(warehouse, entity, source)
+
+
+# DuckDB statements of the warehouse copies, used in tests.
+_SQL_INSTANT = (
+    "CASE WHEN regexp_full_match({c}, '" + ISO_INSTANT_PATTERN[1:-1] + "') "
+    "THEN TRY_CAST({c} AS TIMESTAMPTZ) END"
+)
+
+
+def _sql_incremental(entity: str, as_of_run: int) -> str:
+    lake = sql_current(f"erp_{entity}")
+    before = f"(SELECT * FROM erp_{entity} WHERE load_run <= {as_of_run} QUALIFY row_number() OVER (PARTITION BY id ORDER BY load_seq DESC) = 1)"
+    ts = _SQL_INSTANT.replace("{c}", "updated_at")
+    return f"""
+SELECT '{entity}' AS entity, id, load_seq FROM (
+  WITH wh AS {before},
+  changed AS (SELECT * FROM {lake} l WHERE {ts} >= (SELECT max({ts}) FROM wh))
+  SELECT id, load_seq FROM changed
+  UNION ALL SELECT id, load_seq FROM wh WHERE id NOT IN (SELECT id FROM changed)
+)"""
+
+
+def _sql_full(entity: str, as_of_run: int) -> str:
+    lake = sql_current(f"erp_{entity}")
+    before = f"(SELECT * FROM erp_{entity} WHERE load_run <= {as_of_run} QUALIFY row_number() OVER (PARTITION BY id ORDER BY load_seq DESC) = 1)"
+    return f"""
+SELECT '{entity}' AS entity, id, load_seq FROM (
+  SELECT id, load_seq FROM {lake}
+  UNION ALL SELECT id, load_seq FROM {before} wh WHERE id NOT IN (SELECT id FROM {lake})
+)"""
+
+
+SYNC_INCREMENTAL_PAYMENTS_SQL = f"SELECT id, load_seq FROM ({_sql_incremental('payments', 1000)})"
+SYNC_LAKE_TO_WAREHOUSE_SQL = "\nUNION ALL\n".join(
+    _sql_incremental(e, 1000) if e in INCREMENTAL_ENTITIES else _sql_full(e, 1000) for e in ENTITIES
+)

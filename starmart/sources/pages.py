@@ -125,3 +125,48 @@ def records_as_rows(records: DataFrame, column_names: list[str]) -> DataFrame:
         *[c for c in records.columns if c != "record"],
         *[F.try_element_at(F.col("record"), F.lit(c)).alias(c) for c in column_names],
     )
+
+
+# DuckDB statements of the same page reading, used to test the code above.
+PAGE_RECORDS_SQL = """
+WITH parsed AS (
+  SELECT entity, load_run, fetch_id, page_no, body,
+         coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS valid
+  FROM api_pages
+), marked AS (
+  SELECT *,
+         valid AND (coalesce(TRY_CAST(json_extract(body, '$.has_more') AS BOOLEAN), false) = false
+                    OR coalesce(json_extract_string(body, '$.next_cursor'), '') = '') AS terminal
+  FROM parsed
+), ends AS (
+  SELECT fetch_id, min(page_no) FILTER (WHERE terminal) AS last_kept,
+         min(page_no) FILTER (WHERE NOT valid) AS first_bad
+  FROM marked GROUP BY fetch_id
+), kept AS (
+  SELECT m.* FROM marked m JOIN ends e USING (fetch_id)
+  WHERE m.valid AND (e.last_kept IS NULL OR m.page_no <= e.last_kept)
+    AND (e.first_bad IS NULL OR m.page_no < e.first_bad)
+), recs AS (
+  SELECT fetch_id, entity, load_run, page_no,
+         unnest(coalesce(json_extract(body, '$.data[*]'), [])) AS record,
+         unnest(generate_series(1, len(coalesce(json_extract(body, '$.data[*]'), [])))) AS record_pos
+  FROM kept
+)
+SELECT fetch_id, entity, load_run, page_no, CAST(record_pos AS INTEGER) AS record_pos,
+       json_extract_string(record, '$.id') AS record_id, record
+FROM recs
+"""
+
+READ_PAGES_SQL = f"""
+SELECT fetch_id, entity, load_run, page_no, record_pos, record_id FROM ({PAGE_RECORDS_SQL})
+"""
+
+LAND_RAW_SQL = f"""
+WITH r AS ({PAGE_RECORDS_SQL}),
+cols AS (
+  SELECT entity, arg_min(json_keys(record), (fetch_id, page_no, record_pos)) AS columns FROM r GROUP BY entity
+)
+SELECT r.entity, r.fetch_id, r.page_no, r.record_pos, c.column_name,
+       json_extract_string(r.record, '$."' || c.column_name || '"') AS value
+FROM r JOIN (SELECT entity, unnest(columns) AS column_name FROM cols) c ON r.entity = c.entity
+"""

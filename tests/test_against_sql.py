@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from starmart import jobs
-from starmart.plans import dimensions, facts, history, insights, quality, reports, staging
+from starmart.sources import pages
+from starmart.streaming import feeds as streams
+from starmart.plans import dimensions, facts, history, ingestion, insights, quality, reports, staging, sync
 from tests.conftest import normalized, sql_rows
 
 CASES = {
@@ -53,6 +55,24 @@ CASES = {
     "check_partition_payments": quality.CHECK_PARTITION_PAYMENTS_SQL,
     "check_history_integrity": quality.CHECK_HISTORY_INTEGRITY_SQL,
     "validate_raw_types": quality.VALIDATE_RAW_TYPES_SQL,
+    "read_pages": pages.READ_PAGES_SQL,
+    "land_raw": pages.LAND_RAW_SQL,
+    "ingest_feed_runs": ingestion.INGEST_FEED_RUNS_SQL,
+    "ingest_resume_after_stop": ingestion.LAKE_KEYS_SQL,
+    "ingest_replay_from_run": ingestion.LAKE_KEYS_SQL,
+    "upsert": ingestion.UPSERT_ORDER_ITEMS_SQL,
+    "sync_incremental": sync.SYNC_INCREMENTAL_PAYMENTS_SQL,
+    "sync_lake_to_warehouse": sync.SYNC_LAKE_TO_WAREHOUSE_SQL,
+    "read_source": jobs.READ_SOURCE_SQL,
+    "mask_pii": jobs.MASK_PII_SQL,
+    "surrogate_key": jobs.SURROGATE_KEY_SQL,
+    "incremental_filter": jobs.INCREMENTAL_FILTER_SQL,
+    "max_cursor": jobs.MAX_CURSOR_SQL,
+    "ingest_entities": jobs.INGEST_ENTITIES_SQL,
+    "scd2_merge": history.SCD2_MERGE_RAW_CUSTOMERS_SQL,
+    "streaming_order_items_upsert": streams.STREAMED_ORDER_ITEMS_SQL,
+    "streaming_customer_snapshots": streams.STREAMED_CUSTOMER_HISTORY_SQL,
+    "materialize_dim_store": dimensions.DIM_STORE_SQL,
 }
 
 
