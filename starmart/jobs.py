@@ -116,17 +116,17 @@ def flagged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 # reports -------------------------------------------------------------------
 def revenue_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return reports.revenue_by_store(wh.fct_sales(), wh.dim_store())
+    return reports.revenue_by_store(wh.fct_sales(keys=("store",)), wh.dim_store())
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return reports.customer_segments(wh.fct_sales(), wh.dim_customer())
+    return reports.customer_segments(wh.fct_sales(keys=("customer",)), wh.dim_customer())
 
 
 def payment_method_split(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return reports.payment_method_split(wh.fct_payments(), wh.dim_payment_method())
+    return reports.payment_method_split(wh.fct_payments(keys=("payment_method",)), wh.dim_payment_method())
 
 
 def flagged_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +135,7 @@ def flagged_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return reports.top_products(wh.fct_sales(), wh.dim_product())
+    return reports.top_products(wh.fct_sales(keys=("product",)), wh.dim_product())
 
 
 # data quality --------------------------------------------------------------
@@ -147,11 +147,11 @@ def _marts(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.sales_not_null(_wh(spark, data_dir).fct_sales())
+    return quality.sales_not_null(_wh(spark, data_dir).fct_sales(keys=()))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.sales_unique(_wh(spark, data_dir).fct_sales())
+    return quality.sales_unique(_wh(spark, data_dir).fct_sales(keys=()))
 
 
 def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,12 +160,12 @@ def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_no_negative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.check_no_negative_revenue(_wh(spark, data_dir).fct_sales())
+    return checks.check_no_negative_revenue(_wh(spark, data_dir).fct_sales(keys=()))
 
 
 def check_no_flagged_in_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return checks.check_no_flagged_in_fact(wh.fct_payments(), wh.flagged_payments())
+    return checks.check_no_flagged_in_fact(wh.fct_payments(keys=()), wh.flagged_payments())
 
 
 def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +190,7 @@ def check_history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_partition_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return quality.check_partition_payments(wh.staged("payments"), wh.fct_payments(), wh.flagged_payments())
+    return quality.check_partition_payments(wh.staged("payments"), wh.fct_payments(keys=()), wh.flagged_payments())
 
 
 # analyses ------------------------------------------------------------------
@@ -224,7 +224,7 @@ def fulfilment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return insights.weekly_store_growth(wh.fct_sales(), wh.dim_store())
+    return insights.weekly_store_growth(wh.fct_sales(keys=("store",)), wh.dim_store())
 
 
 def customer_value_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,15 +41,20 @@ def current_versions(dim: DataFrame, key: str, sk: str) -> DataFrame:
 def fct_sales(
     items: DataFrame,
     orders: DataFrame,
-    dim_customer: DataFrame,
-    dim_product: DataFrame,
-    dim_store: DataFrame,
-    dim_employee: DataFrame,
+    dim_customer: DataFrame | None,
+    dim_product: DataFrame | None,
+    dim_store: DataFrame | None,
+    dim_employee: DataFrame | None,
 ) -> DataFrame:
     """One row per order line, with its order's keys and the order discount.
 
     The order's ``discount_amount`` repeats on each of its lines (summing it
     over lines overcounts).  No filter on status, deletion or currency.
+
+    Every dimension join is a left join on a key that is unique in the
+    dimension, so it never changes the rows.  A report that needs only some
+    keys passes ``None`` for the other dimensions; their keys are then NULL
+    and the dimension is not built at all.
     """
     order_cols = orders.select(
         F.col("order_id").alias("_order_id"),
@@ -68,13 +73,18 @@ def fct_sales(
         [c for c in order_cols.columns if c != "_order_id"], spread_by="order_item_id",
         broadcast=False,
     )
-    lines = lookup(lines, current_versions(dim_customer, "customer_id", "customer_sk"),
-                   "_customer_id", "customer_id", ["customer_sk"], spread_by="order_item_id")
-    lines = lookup(lines, current_versions(dim_product, "product_id", "product_sk"),
-                   "product_id", "product_id", ["product_sk"], spread_by="order_item_id")
-    lines = lookup(lines, dim_store, "_store_id", "store_id", ["store_sk"])
-    lines = lookup(lines, dim_employee, "_employee_id", "employee_id", ["employee_sk"],
-                   spread_by="order_item_id")
+    joins = [
+        (dim_customer, "_customer_id", "customer_id", "customer_sk", True),
+        (dim_product, "product_id", "product_id", "product_sk", True),
+        (dim_store, "_store_id", "store_id", "store_sk", False),
+        (dim_employee, "_employee_id", "employee_id", "employee_sk", False),
+    ]
+    for dim, fact_key, dim_key, sk, versioned in joins:
+        if dim is None:
+            lines = lines.withColumn(sk, F.lit(None).cast("string"))
+            continue
+        right = current_versions(dim, dim_key, sk) if versioned else dim
+        lines = lookup(lines, right, fact_key, dim_key, [sk], spread_by="order_item_id")
     return lines.select(
         surrogate_key("order_item_id").alias("sales_sk"),
         "order_item_id",
@@ -107,23 +117,36 @@ def is_anomalous_payment(amount: str = "amount_paid", refund: str = "is_refund")
 def fct_payments(
     payments: DataFrame,
     orders: DataFrame,
-    dim_customer: DataFrame,
-    dim_store: DataFrame,
-    dim_payment_method: DataFrame,
+    dim_customer: DataFrame | None,
+    dim_store: DataFrame | None,
+    dim_payment_method: DataFrame | None,
 ) -> DataFrame:
-    """Valid payments with customer (the payment's own), store (the order's), method and date keys."""
+    """Valid payments with customer (the payment's own), store (the order's), method and date keys.
+
+    As in :func:`fct_sales`, a dimension passed as ``None`` leaves its key
+    NULL and is not built.
+    """
     kept = payments.where(is_valid_payment()).select(
         "payment_id", "order_id", "customer_id", "payment_method", "amount_paid", "is_refund",
         "paid_at",
     )
-    order_store = orders.select(F.col("order_id").alias("_oid"), F.col("store_id").alias("_store_id"))
-    kept = lookup(kept, order_store, "order_id", "_oid", ["_store_id"], spread_by="payment_id",
-                  broadcast=False)
-    kept = lookup(kept, current_versions(dim_customer, "customer_id", "customer_sk"),
-                  "customer_id", "customer_id", ["customer_sk"], spread_by="payment_id")
-    kept = lookup(kept, dim_store, "_store_id", "store_id", ["store_sk"])
-    kept = lookup(kept, dim_payment_method, "payment_method", "method_name", ["payment_method_sk"],
-                  spread_by="payment_id")
+    if dim_store is not None:
+        order_store = orders.select(F.col("order_id").alias("_oid"), F.col("store_id").alias("_store_id"))
+        kept = lookup(kept, order_store, "order_id", "_oid", ["_store_id"], spread_by="payment_id",
+                      broadcast=False)
+        kept = lookup(kept, dim_store, "_store_id", "store_id", ["store_sk"])
+    else:
+        kept = kept.withColumn("store_sk", F.lit(None).cast("string"))
+    if dim_customer is not None:
+        kept = lookup(kept, current_versions(dim_customer, "customer_id", "customer_sk"),
+                      "customer_id", "customer_id", ["customer_sk"], spread_by="payment_id")
+    else:
+        kept = kept.withColumn("customer_sk", F.lit(None).cast("string"))
+    if dim_payment_method is not None:
+        kept = lookup(kept, dim_payment_method, "payment_method", "method_name", ["payment_method_sk"],
+                      spread_by="payment_id")
+    else:
+        kept = kept.withColumn("payment_method_sk", F.lit(None).cast("string"))
     return kept.select(
         surrogate_key("payment_id").alias("payment_sk"),
         "payment_id",

@@ -100,28 +100,37 @@ class Warehouse:
         return self._get("dim:date", lambda: dimensions.dim_date(self.spark))
 
     # facts ---------------------------------------------------------------
-    def fct_sales(self) -> DataFrame:
+    SALES_KEYS = ("customer", "product", "store", "employee")
+
+    def fct_sales(self, keys: tuple[str, ...] = SALES_KEYS) -> DataFrame:
+        """The sales fact; ``keys`` limits which dimension keys are filled."""
+        dims = {
+            "customer": self.dim_customer, "product": self.dim_product,
+            "store": self.dim_store, "employee": self.dim_employee,
+        }
         return self._get(
-            "fct:sales",
+            f"fct:sales:{','.join(keys)}",
             lambda: facts.fct_sales(
                 self.staged("order_items"),
                 self.staged("orders"),
-                self.dim_customer(),
-                self.dim_product(),
-                self.dim_store(),
-                self.dim_employee(),
+                *[dims[k]() if k in keys else None for k in self.SALES_KEYS],
             ),
         )
 
-    def fct_payments(self) -> DataFrame:
+    PAYMENT_KEYS = ("customer", "store", "payment_method")
+
+    def fct_payments(self, keys: tuple[str, ...] = PAYMENT_KEYS) -> DataFrame:
+        """The payments fact; ``keys`` limits which dimension keys are filled."""
+        dims = {
+            "customer": self.dim_customer, "store": self.dim_store,
+            "payment_method": self.dim_payment_method,
+        }
         return self._get(
-            "fct:payments",
+            f"fct:payments:{','.join(keys)}",
             lambda: facts.fct_payments(
                 self.staged("payments"),
                 self.staged("orders"),
-                self.dim_customer(),
-                self.dim_store(),
-                self.dim_payment_method(),
+                *[dims[k]() if k in keys else None for k in self.PAYMENT_KEYS],
             ),
         )
 
