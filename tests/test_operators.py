@@ -95,6 +95,7 @@ def test_current_row_changes_ignores_older_late_rows(spark):
 
 # --- keys and masking -----------------------------------------------------------
 def test_surrogate_keys_and_masking(spark):
+    # Names and email are made up for the test.
     row = spark.range(1).select(
         surrogate_key(F.lit("C001")).alias("one"),
         surrogate_key(F.lit(None).cast("string")).alias("null"),
@@ -266,6 +267,7 @@ def _page(fetch_id, page_no, body, entity="customers"):
 
 
 def test_page_chains_and_landing(spark):
+    # Page bodies are made up for the test; one is deliberately truncated.
     def rec(i):
         return {"id": i, "a": "x"}
 
