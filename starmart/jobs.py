@@ -254,6 +254,21 @@ def deleted_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.deleted_customer_sales(_lines(wh), wh.dim_customer())
 
 
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order totals beside net payments: settled, underpaid, overpaid or unpaid."""
+    wh = _wh(spark, data_dir)
+    return insights.payment_reconciliation(wh.staged("orders"), wh.fct_payments(keys=()))
+
+
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and daily run: rows landed, replayed copies, late and unparsable rows."""
+    parts = [insights.feed_freshness(f, e) for e, f in _feeds(spark, data_dir).items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def category_revenue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
     linked = insights.sales_as_of(_lines(wh), wh.dim_customer(), wh.dim_product())

@@ -14,11 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions import elapsed_hours, utc_date, week_start, whole_days
+from starmart.functions import elapsed_hours, try_instant, utc_date, week_start, whole_days
+from starmart.functions.conversions import ISO_INSTANT_PATTERN
 from starmart.operators.joins import lookup, point_in_time_join, sized_broadcast
 from starmart.operators.ranking import rank_desc
 from starmart.plans.dimensions import DIM_CUSTOMER_SQL, DIM_PRODUCT_SQL, DIM_STORE_SQL
-from starmart.plans.facts import FCT_SALES_SQL, FLAGGED_PAYMENTS_SQL
+from starmart.plans.facts import FCT_PAYMENTS_SQL, FCT_SALES_SQL, FLAGGED_PAYMENTS_SQL
 from starmart.plans.staging import (
     STG_INVENTORY_MOVEMENTS_SQL,
     STG_ORDER_ITEMS_SQL,
@@ -26,6 +27,7 @@ from starmart.plans.staging import (
     STG_PAYMENTS_SQL,
     sql_current,
 )
+from starmart.sources.feeds import ENTITIES
 
 SUM = "decimal(22,2)"
 AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -261,6 +263,65 @@ def category_revenue_as_of(linked: DataFrame) -> DataFrame:
     )
 
 
+
+def payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per order: its total beside what was paid and refunded, and the balance left.
+
+    ``payments`` are the valid payments (the payments fact).  Refunds count by
+    their absolute amount.  ``state`` is 'unpaid' (no payment), 'settled'
+    (balance 0), 'underpaid' or 'overpaid'.  Payments of unknown orders are
+    not reported here (see the payments fact).
+    """
+    a = F.col("amount_paid")
+    per_order = payments.groupBy(F.col("order_id").alias("_oid")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("payments"),
+        F.sum(F.when(~F.col("is_refund"), a).otherwise(F.lit(0))).cast(SUM).alias("paid"),
+        F.sum(F.when(F.col("is_refund"), F.abs(a)).otherwise(F.lit(0))).cast(SUM).alias("refunded"),
+    )
+    joined = orders.select("order_id", "status", "total_amount").join(
+        per_order, F.col("order_id") == F.col("_oid"), "left"
+    )
+    net = (F.coalesce(F.col("paid"), F.lit(0)) - F.coalesce(F.col("refunded"), F.lit(0))).cast("decimal(23,2)")
+    balance = (F.col("total_amount") - net).cast("decimal(24,2)")
+    state = (
+        F.when(F.col("_oid").isNull(), F.lit("unpaid"))
+        .when(balance == 0, F.lit("settled"))
+        .when(balance > 0, F.lit("underpaid"))
+        .otherwise(F.lit("overpaid"))
+    )
+    return joined.select(
+        "order_id", "status", "total_amount",
+        F.coalesce(F.col("payments"), F.lit(0)).cast("bigint").alias("payments"),
+        F.coalesce(F.col("paid"), F.lit(0)).cast(SUM).alias("paid"),
+        F.coalesce(F.col("refunded"), F.lit(0)).cast(SUM).alias("refunded"),
+        net.alias("net_paid"), balance.alias("balance"), state.alias("state"),
+    )
+
+
+RUN_ONE = dt.date(2023, 1, 1)
+
+
+def feed_freshness(raw: DataFrame, entity: str, late_after_days: int = 1) -> DataFrame:
+    """Per daily run of a raw feed: rows landed, replayed copies and late arrivals.
+
+    Run ``n`` extracts day ``n`` (run 1 is 2023-01-01).  A row is late when it
+    lands more than ``late_after_days`` runs after the run of its
+    ``updated_at`` day; rows whose ``updated_at`` does not parse are counted
+    apart.  Copies share an arrival position, so replayed copies are the rows
+    beyond the distinct positions of the run.
+    """
+    updated = utc_date(try_instant("updated_at"))
+    due_run = F.datediff(updated, F.lit(RUN_ONE)) + 1
+    lateness = F.col("load_run") - due_run
+    return raw.groupBy("load_run").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        (F.count(F.lit(1)) - F.countDistinct("load_seq")).cast("bigint").alias("replayed"),
+        F.count(F.when(lateness > late_after_days, F.lit(1))).cast("bigint").alias("late_rows"),
+        F.max(lateness).cast("int").alias("max_runs_late"),
+        F.count(F.when(updated.isNull(), F.lit(1))).cast("bigint").alias("unparsable"),
+    ).select(F.lit(entity).alias("entity"), "*")
+
+
 # DuckDB statements of the same analyses, used to test the code above.
 SALE_LINES_SQL = f"""
 SELECT i.order_item_id, i.order_id, i.product_id, i.quantity, i.discount_pct, i.net_revenue,
@@ -401,3 +462,36 @@ SELECT d.product_id, d.store_id, d.day,
 FROM days d LEFT JOIN b
   ON b.product_id IS NOT DISTINCT FROM d.product_id AND b.store_id IS NOT DISTINCT FROM d.store_id AND b.day = d.day
 """
+
+
+PAYMENT_RECONCILIATION_SQL = f"""
+WITH p AS (
+  SELECT order_id, count(*) AS payments,
+         CAST(sum(CASE WHEN NOT is_refund THEN amount_paid ELSE 0 END) AS DECIMAL(22,2)) AS paid,
+         CAST(sum(CASE WHEN is_refund THEN abs(amount_paid) ELSE 0 END) AS DECIMAL(22,2)) AS refunded
+  FROM ({FCT_PAYMENTS_SQL}) GROUP BY order_id
+)
+SELECT o.order_id, o.status, o.total_amount, coalesce(p.payments, 0) AS payments,
+       CAST(coalesce(p.paid, 0) AS DECIMAL(22,2)) AS paid,
+       CAST(coalesce(p.refunded, 0) AS DECIMAL(22,2)) AS refunded,
+       CAST(coalesce(p.paid, 0) - coalesce(p.refunded, 0) AS DECIMAL(23,2)) AS net_paid,
+       CAST(o.total_amount - (coalesce(p.paid, 0) - coalesce(p.refunded, 0)) AS DECIMAL(24,2)) AS balance,
+       CASE WHEN p.order_id IS NULL THEN 'unpaid'
+            WHEN o.total_amount - (coalesce(p.paid, 0) - coalesce(p.refunded, 0)) = 0 THEN 'settled'
+            WHEN o.total_amount - (coalesce(p.paid, 0) - coalesce(p.refunded, 0)) > 0 THEN 'underpaid'
+            ELSE 'overpaid' END AS state
+FROM ({STG_ORDERS_SQL}) o LEFT JOIN p ON o.order_id = p.order_id
+"""
+
+FEED_FRESHNESS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{e}' AS entity, load_run, count(*) AS rows, count(*) - count(DISTINCT load_seq) AS replayed,
+       count(*) FILTER (WHERE load_run - due > 1) AS late_rows, CAST(max(load_run - due) AS INTEGER) AS max_runs_late,
+       count(*) FILTER (WHERE due IS NULL) AS unparsable
+FROM (SELECT load_run, load_seq,
+             date_diff('day', DATE '2023-01-01',
+                       CAST((CASE WHEN regexp_full_match(updated_at, '{ISO_INSTANT_PATTERN[1:-1]}')
+                                  THEN TRY_CAST(updated_at AS TIMESTAMPTZ) END) AT TIME ZONE 'UTC' AS DATE)) + 1 AS due
+      FROM erp_{e})
+GROUP BY load_run"""
+    for e in ENTITIES
+)

@@ -73,6 +73,8 @@ CASES = {
     "streaming_order_items_upsert": streams.STREAMED_ORDER_ITEMS_SQL,
     "streaming_customer_snapshots": streams.STREAMED_CUSTOMER_HISTORY_SQL,
     "materialize_dim_store": dimensions.DIM_STORE_SQL,
+    "payment_reconciliation": insights.PAYMENT_RECONCILIATION_SQL,
+    "feed_freshness": insights.FEED_FRESHNESS_SQL,
 }
 
 
