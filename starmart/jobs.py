@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from starmart.functions.conversions import ISO_INSTANT_PATTERN
 from starmart.functions import REDACTED, email_domain, email_hash, keys, masked_name, to_instant, try_instant, utc_date
 from starmart.operators import checks, merge, scd2
-from starmart.operators.latest import current_row_changes, current_rows
-from starmart.plans import ingestion, insights, quality, reports, runs, sync
+from starmart.operators.latest import current_rows
+from starmart.plans import history, ingestion, insights, quality, reports, runs, staging, sync
 from starmart.session import new_run_dir, use_utc
 from starmart.streaming import feeds as streams
 from starmart.sources import feeds, pages
@@ -64,12 +64,24 @@ def stg_inventory_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # history and dimensions ----------------------------------------------------
+def _loaded_history(spark: SparkSession, data_dir: str, entity: str, stager, key: str) -> DataFrame:
+    """History kept as a published table, loaded a year of daily runs at a time."""
+    raw = read_feed(spark, data_dir, entity)
+    store = ingestion.LakeStore(spark, new_run_dir(spark, f"{entity}-history"))
+    loads = history.yearly_loads(_last_run({entity: raw}))
+    return history.load_history(store, "history", raw, stager, key, loads)
+
+
 def snap_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wh(spark, data_dir).customer_history().select(*CUSTOMER_SNAPSHOT_COLUMNS)
+    use_utc(spark)
+    hist = _loaded_history(spark, data_dir, "customers", staging.stg_customers, "customer_id")
+    return hist.select(*CUSTOMER_SNAPSHOT_COLUMNS)
 
 
 def snap_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wh(spark, data_dir).product_history().select(*PRODUCT_SNAPSHOT_COLUMNS)
+    use_utc(spark)
+    hist = _loaded_history(spark, data_dir, "products", staging.stg_products, "product_id")
+    return hist.select(*PRODUCT_SNAPSHOT_COLUMNS)
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,6 +185,7 @@ def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_raw_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw values staging cannot convert, published as a quarantine table."""
     wh = _wh(spark, data_dir)
     parts = [
         quality.invalid_raw_values(wh.current(entity), f"erp_{entity}", conversions)
@@ -181,7 +194,7 @@ def validate_raw_types(spark: SparkSession, data_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return materialize(out, "raw_quarantine", root=new_run_dir(spark, "quarantine"))
 
 
 def check_history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,7 +302,10 @@ def _feeds(spark: SparkSession, data_dir: str, entities=ENTITIES) -> dict[str, D
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = pages.read_pages(_pages(spark, data_dir))
+    """Records of the landed pages; pages that are not valid JSON are published as a report."""
+    landed = _pages(spark, data_dir)
+    materialize(pages.unparsable_pages(landed), "unparsable_pages", root=new_run_dir(spark, "pages"))
+    records = pages.read_pages(landed)
     return records.select("fetch_id", "entity", "load_run", "page_no", "record_pos", "record_id")
 
 
@@ -434,18 +450,20 @@ def materialize_dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(dim, "dim_store", root=new_run_dir(spark, "marts"))
 
 
-def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 history of the raw customer rows over all daily runs."""
-    changes = current_row_changes(read_feed(spark, data_dir, "customers"))
-    batch = changes.select(
+def _raw_customer_attrs(changes: DataFrame, keep=()) -> DataFrame:
+    return changes.select(
         F.col("id").alias("customer_id"),
         to_instant("updated_at").alias("updated_at"),
-        "load_run",
         "city",
         "segment",
         F.col("is_deleted").alias("is_deleted_text"),
+        *keep,
     )
-    hist = scd2.scd2_merge(None, batch, "customer_id", "updated_at", run="load_run")
+
+
+def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history of the raw customer rows over all daily runs, kept as a table."""
+    hist = _loaded_history(spark, data_dir, "customers", _raw_customer_attrs, "customer_id")
     return hist.select(
         "customer_id",
         F.col(scd2.SCD_ID).alias("scd_id"),

@@ -101,3 +101,16 @@ def test_validation_finds_corrupted_values(spark, small_dir, tmp_path):
 def test_materialize_reads_back_the_dimension(spark, small_dir):
     cols = ["store_sk", "store_id", "store_name", "city"]
     assert _rows(jobs.materialize_dim_store(spark, small_dir), cols) == _rows(jobs.dim_store(spark, small_dir), cols)
+
+
+def test_stream_restart_resumes_without_loss_or_doubles(spark, small_dir, tmp_path):
+    from starmart.plans.ingestion import LakeStore
+    from starmart.streaming import feeds as streams
+
+    store = LakeStore(spark, str(tmp_path / "tables"))
+    checkpoint = str(tmp_path / "checkpoint")
+    first = streams.upsert_stream(streams.feed_stream(spark, small_dir, "order_items"), store, "order_items", checkpoint)
+    rows = sorted(first.collect())
+    again = streams.upsert_stream(streams.feed_stream(spark, small_dir, "order_items"), store, "order_items", checkpoint)
+    assert sorted(again.collect()) == rows
+    assert len(rows) == read_feed(spark, small_dir, "order_items").select("id").distinct().count()
