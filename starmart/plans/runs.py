@@ -44,54 +44,53 @@ def marts_from(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {n: read_published(spark, f"{root}/{n}") for n in Warehouse.DIMENSIONS + Warehouse.FACTS}
 
 
-def _page_lake_rows(spark: SparkSession, data_dir: str, state: DataFrame, feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Kept API page records as raw rows, one per id: the latest arrival wins.
+def page_rows(records: DataFrame, state: DataFrame, entities: list[str]) -> dict[str, DataFrame]:
+    """Page records newer than the saved cursors, as raw rows: one per id, latest arrival.
 
-    Page runs come after every feed run, so their rows get an arrival
-    position after every feed row of the entity.
+    Entities without a saved cursor keep every record.  Rows carry the
+    ``load_run`` of their page.
     """
-    records = page_source.read_pages(spark.read.parquet(f"{data_dir.rstrip('/')}/api_pages.parquet"))
     kept = filter_by_cursor_state(
         records, state, "entity", try_instant(F.try_element_at(F.col("record"), F.lit("updated_at")))
     )
     out = {}
-    for entity, feed in feeds.items():
+    for entity in entities:
         cols = ENTITY_COLUMNS[entity] + ["created_at", "updated_at"]
         rows = page_source.records_as_rows(kept.where(F.col("entity") == entity), cols)
         rows = rows.withColumn("_arrival", F.struct(*page_source.ORDER))
-        winners = upsert(None, rows, "id", "_arrival")
-        out[entity] = winners.select(*cols, "load_run", "_arrival")
+        out[entity] = upsert(None, rows, "id", "_arrival").select(*cols, "load_run")
     return out
 
 
 def daily_run(spark: SparkSession, data_dir: str, root: str, run_at: dt.datetime | None = None) -> DataFrame:
     """End-to-end daily run; returns the data-quality report of the published marts.
 
-    1. Land the API pages: records newer than the saved cursors become the
-       latest rows of their ids; cursors advance after the lake write.
-    2. Quarantine raw values that staging cannot convert (published as
+    1. Land the API pages: records newer than the saved cursors join the raw
+       feeds as the latest arrivals of their run; the landing tables are
+       published, then the cursors advance.
+    2. Quarantine raw rows with values staging cannot convert (published as
        ``raw_quarantine``), so one bad value does not stop the run.
     3. Stage, replay the history runs, build and publish the marts in order.
     4. Evaluate every data-quality rule and publish the report.
     """
-    lake = LakeStore(spark, f"{root}/lake")
+    landing = LakeStore(spark, f"{root}/landing")
     state = spark.read.parquet(f"{data_dir.rstrip('/')}/cursor_state.parquet")
-    lake.seed_state(state)
-    feeds = {e: read_feed(spark, data_dir, e) for e in ENTITIES}
-    page_rows = _page_lake_rows(spark, data_dir, state, {e: feeds[e] for e in ("customers", "products", "orders", "payments")})
+    landing.seed_state(state)
+    pages = spark.read.parquet(f"{data_dir.rstrip('/')}/api_pages.parquet")
+    # The distinct entity names of the pages: a handful of values.
+    paged = [r["entity"] for r in pages.select("entity").distinct().collect() if r["entity"] in ENTITY_COLUMNS]
+    landed = page_rows(page_source.read_pages(pages), state, paged)
 
     raw_tables = {}
-    for entity, feed in feeds.items():
-        rows = feed
-        if entity in page_rows:
-            last_seq = feed.agg(F.max("load_seq")).first()[0] or 0
-            pg = page_rows[entity]
-            # One row per id among page rows, so a single arrival position per run is enough.
-            rows = feed.unionByName(
-                pg.drop("_arrival").withColumn("load_seq", F.lit(last_seq + 1).cast("bigint")),
-            )
-        raw_tables[entity] = lake.write(entity, rows)
-    save_cursors(lake, {e: page_rows[e] for e in page_rows}, run_at)
+    for entity in ENTITIES:
+        rows = read_feed(spark, data_dir, entity)
+        if entity in landed:
+            # Page rows arrive after every feed row; there is one per id, so a
+            # single arrival position for all of them orders them correctly.
+            after = rows.agg(F.max("load_seq")).first()[0] or 0
+            rows = rows.unionByName(landed[entity].withColumn("load_seq", F.lit(after + 1).cast("bigint")))
+        raw_tables[entity] = landing.write(entity, rows)
+    save_cursors(landing, landed, run_at)
 
     bad = None
     cleaned = {}

@@ -114,3 +114,18 @@ def test_stream_restart_resumes_without_loss_or_doubles(spark, small_dir, tmp_pa
     again = streams.upsert_stream(streams.feed_stream(spark, small_dir, "order_items"), store, "order_items", checkpoint)
     assert sorted(again.collect()) == rows
     assert len(rows) == read_feed(spark, small_dir, "order_items").select("id").distinct().count()
+
+
+def test_daily_run_lands_pages_and_checks_marts(spark, small_dir, tmp_path):
+    from starmart.plans import runs
+    from starmart.sources.pages import read_pages
+
+    root = str(tmp_path / "daily")
+    report = runs.daily_run(spark, small_dir, root)
+    assert report.count() == 50
+    assert report.where("test = 'no_flagged_in_fact'").first().failures == 0
+    marts = runs.marts_from(spark, f"{root}/marts")
+    page_ids = {r.record_id for r in read_pages(spark.read.parquet(f"{small_dir}/api_pages.parquet"))
+                .where("entity = 'customers'").collect()}
+    known = {r.customer_id for r in marts["dim_customer"].select("customer_id").collect()}
+    assert page_ids & known
