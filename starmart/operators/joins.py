@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Dimensions above this many rows are joined by sort-merge, not broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+# Lookups broadcast only a key and a 32-character surrogate key, about 100
+# bytes a row, so the bound keeps a broadcast near 100 MB.
+BROADCAST_MAX_ROWS = 1_000_000
 
 # Prefix of the spread key given to NULL join keys; no real id starts with it.
 _NULL_SPREAD_PREFIX = "\u0000null:"
