@@ -38,16 +38,6 @@ def snap_products(history: DataFrame | None, raw_products: DataFrame) -> DataFra
     return scd2_merge(history, batch, "product_id", "updated_at", run=RUN)
 
 
-def changes_in_runs(raw: DataFrame, first_run: int, last_run: int) -> DataFrame:
-    """Current-row changes of the runs ``first_run..last_run``.
-
-    Whether a row is a change depends only on rows landed up to its run, so
-    the feed is cut at ``last_run`` and the earlier runs' changes dropped.
-    """
-    upto = raw.where(F.col(RUN) <= F.lit(last_run))
-    return current_row_changes(upto).where(F.col(RUN) >= F.lit(first_run))
-
-
 def load_history(
     store,
     name: str,
@@ -58,13 +48,15 @@ def load_history(
 ) -> DataFrame:
     """Apply successive loads of daily runs to a published history table.
 
-    Each load reads the history as last published, merges the staged changes
-    of its runs (only open versions take part) and publishes a new version;
-    the history is carried from load to load and never rebuilt from raw rows.
-    ``store`` is a :class:`starmart.plans.ingestion.LakeStore`.
+    The staged current-row changes of the whole feed are derived once and
+    published; each load then reads the history as last published, merges
+    the changes of its runs (only open versions take part) and publishes a
+    new version.  The history is carried from load to load and never rebuilt
+    from raw rows.  ``store`` is a :class:`starmart.plans.ingestion.LakeStore`.
     """
+    changes = store.write(f"{name}_changes", stager(current_row_changes(raw), keep=[RUN]))
     for first, last in loads:
-        batch = stager(changes_in_runs(raw, first, last), keep=[RUN])
+        batch = changes.where((F.col(RUN) >= F.lit(first)) & (F.col(RUN) <= F.lit(last)))
         store.write(name, scd2_merge(store.read(name), batch, key, "updated_at", run=RUN))
     return store.read(name)
 
