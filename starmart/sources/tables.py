@@ -11,9 +11,6 @@ operator's retention policy; this module never deletes data.
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.session import warehouse_dir
@@ -27,18 +24,25 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
+def _versions(spark: SparkSession, table_dir: str, committed_only: bool) -> list[str]:
+    """Version folder names in publication order."""
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
     jvm = spark.sparkContext._jvm
     names = []
     for status in fs.listStatus(root):
-        if status.isDirectory():
-            path = status.getPath()
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(path, _MARKER)):
-                names.append(path.getName())
-    return sorted(names)
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("v") and name[1:].isdigit()):
+            continue
+        if committed_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _MARKER)):
+            continue
+        names.append(name)
+    return sorted(names, key=lambda n: int(n[1:]))
+
+
+def _committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
+    return _versions(spark, table_dir, committed_only=True)
 
 
 def table_location(spark: SparkSession, name: str, root: str | None = None) -> str:
@@ -53,10 +57,13 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
 def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the new version of the table at ``table_dir``; return its folder.
 
-    Version names start with the write time in milliseconds, so they sort in
-    publication order.
+    Versions are numbered one above every existing version folder, finished
+    or not, so numbers follow publication order and a failed attempt's
+    folder is never reused.  Tables have a single writer at a time.
     """
-    version = f"{table_dir}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    existing = _versions(df.sparkSession, table_dir, committed_only=False)
+    number = int(existing[-1][1:]) + 1 if existing else 1
+    version = f"{table_dir}/v{number:09d}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
