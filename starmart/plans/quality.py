@@ -21,6 +21,7 @@ from starmart.functions import (
     try_integer,
     try_money,
 )
+from starmart.operators.joins import sized_broadcast
 from starmart.operators.checks import (
     check_no_flagged_in_fact,
     check_no_negative_revenue,
@@ -141,6 +142,7 @@ def run_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
     ``tables`` maps mart names (as in :data:`RULES`) to DataFrames, ideally
     published tables.  All not-null rules of a table are counted in one scan;
     each unique rule is one aggregation and each relationship one anti join.
+    All unique rules share one aggregation over (rule, value) pairs.
     Columns: rule_id, model, column_name, test, parent, severity, failures,
     status.
     """
@@ -157,15 +159,43 @@ def run_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
                 for i, c in nulls
             ]))
             rows.append(counts.select(stacked.alias("r")).select("r.*"))
+    # All unique rules in one aggregation: (rule, value) pairs of every table.
+    uniques = [(i, m, c) for i, (m, c, t, _, _) in numbered if t == "unique"]
+    values = None
+    for i, model, column in uniques:
+        part = tables[model].select(F.lit(i).alias("_rule"), F.col(column).cast("string").alias("_value"))
+        values = part if values is None else values.unionByName(part)
+    repeated = (
+        values.where(F.col("_value").isNotNull()).groupBy("_rule", "_value").count()
+        .where(F.col("count") > 1).groupBy("_rule").agg(F.count(F.lit(1)).alias("_failures"))
+    )
+    listed = values.sparkSession.createDataFrame(
+        [(i, m, c) for i, m, c in uniques], "_rule int, model string, column_name string"
+    )
+    # At most one row per unique rule, so the failures join back as a broadcast.
+    rows.append(listed.join(F.broadcast(repeated), "_rule", "left").select(
+        F.col("_rule").alias("rule_id"),
+        "model",
+        "column_name",
+        F.lit("unique").alias("test"),
+        F.lit(None).cast("string").alias("parent"),
+        F.lit("error").alias("severity"),
+        F.coalesce(F.col("_failures"), F.lit(0)).cast("bigint").alias("failures"),
+    ))
+    # Each parent's key set is size-checked once and shared by its rules.
+    parent_keys = {}
     for i, (model, column, test, parent, field) in numbered:
-        if test == "unique":
-            failing = check_unique(tables[model], column)
-        elif test == "relationships":
-            failing = check_relationship(tables[model], column, tables[parent], field)
-        else:
+        if test != "relationships":
             continue
+        if (parent, field) not in parent_keys:
+            keys = tables[parent].select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
+            parent_keys[(parent, field)] = sized_broadcast(keys)
+        child = tables[model]
+        failing = child.where(F.col(column).isNotNull()).select(column).join(
+            parent_keys[(parent, field)], F.col(column) == F.col("_parent_key"), "left_anti"
+        )
         rows.append(failing.agg(*_report_row(
-            i, model, column, test, f"{parent}.{field}" if parent else None, "error", F.count(F.lit(1))
+            i, model, column, test, f"{parent}.{field}", "error", F.count(F.lit(1))
         )))
     custom = [
         ("fct_sales", "net_revenue", "no_negative_revenue", "warn",

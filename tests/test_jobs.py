@@ -129,3 +129,24 @@ def test_daily_run_lands_pages_and_checks_marts(spark, small_dir, tmp_path):
                 .where("entity = 'customers'").collect()}
     known = {r.customer_id for r in marts["dim_customer"].select("customer_id").collect()}
     assert page_ids & known
+
+
+def test_run_checks_fail_on_corrupted_marts(spark, small_dir):
+    from starmart.plans import quality
+    from starmart.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark, small_dir)
+    marts = {name: getattr(wh, name)() for name in Warehouse.DIMENSIONS + Warehouse.FACTS}
+    clean = {(r.model, r.column_name, r.test): r.failures for r in quality.run_checks(marts).collect()}
+    # Corruptions made up for the test: a repeated sales line, a line pointing
+    # at a store that does not exist, and a store without its natural key.
+    sales = marts["fct_sales"]
+    one = sales.limit(1)
+    marts["fct_sales"] = sales.unionByName(one).unionByName(one.withColumn("store_sk", F.lit("no-such-store")))
+    marts["dim_store"] = marts["dim_store"].unionByName(
+        marts["dim_store"].limit(1).withColumn("store_id", F.lit(None).cast("string")).withColumn("store_sk", F.lit("extra"))
+    )
+    bad = {(r.model, r.column_name, r.test): r.failures for r in quality.run_checks(marts).collect()}
+    assert bad[("fct_sales", "sales_sk", "unique")] == clean[("fct_sales", "sales_sk", "unique")] + 1
+    assert bad[("fct_sales", "store_sk", "relationships")] == clean[("fct_sales", "store_sk", "relationships")] + 1
+    assert bad[("dim_store", "store_id", "not_null")] == 1
