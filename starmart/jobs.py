@@ -11,20 +11,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions import (
+    REDACTED,
+    email_domain,
+    email_hash,
+    keys,
+    masked_name,
+    to_instant,
+    try_instant,
+    utc_date,
+)
 from starmart.functions.conversions import ISO_INSTANT_PATTERN
-from starmart.functions import REDACTED, email_domain, email_hash, keys, masked_name, to_instant, try_instant, utc_date
 from starmart.operators import checks, merge, scd2
 from starmart.operators.latest import current_rows
 from starmart.plans import history, ingestion, insights, quality, reports, runs, staging, sync
+from starmart.plans.history import CUSTOMER_SNAPSHOT_COLUMNS, PRODUCT_SNAPSHOT_COLUMNS
+from starmart.plans.staging import sql_current
+from starmart.plans.warehouse import Warehouse
 from starmart.session import new_run_dir, use_utc
-from starmart.streaming import feeds as streams
 from starmart.sources import feeds, pages
 from starmart.sources.feeds import ENTITIES, ENTITY_COLUMNS, INCREMENTAL_ENTITIES, read_feed, read_table
-from starmart.plans.history import CUSTOMER_SNAPSHOT_COLUMNS, PRODUCT_SNAPSHOT_COLUMNS
-from starmart.plans.warehouse import Warehouse
-from starmart.plans.staging import sql_current
 from starmart.sources.tables import materialize
-
+from starmart.streaming import feeds as streams
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse(spark, data_dir)
@@ -32,34 +40,42 @@ def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
 
 # staging -------------------------------------------------------------------
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current customer rows, typed, with personal data masked."""
     return _wh(spark, data_dir).staged("customers")
 
 
 def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current product rows, typed; name, cost and price renamed."""
     return _wh(spark, data_dir).staged("products")
 
 
 def stg_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current store rows, typed."""
     return _wh(spark, data_dir).staged("stores")
 
 
 def stg_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current staff rows, typed, with a display name."""
     return _wh(spark, data_dir).staged("employees")
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current order rows with typed amounts and milestone times."""
     return _wh(spark, data_dir).staged("orders")
 
 
 def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current order lines, typed, with gross revenue."""
     return _wh(spark, data_dir).staged("order_items")
 
 
 def stg_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current payments, typed, with a refund flag."""
     return _wh(spark, data_dir).staged("payments")
 
 
 def stg_inventory_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current stock movements with signed quantities."""
     return _wh(spark, data_dir).staged("inventory_movements")
 
 
@@ -73,79 +89,96 @@ def _loaded_history(spark: SparkSession, data_dir: str, entity: str, stager, key
 
 
 def snap_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer history after all daily runs, kept as a published table."""
     use_utc(spark)
     hist = _loaded_history(spark, data_dir, "customers", staging.stg_customers, "customer_id")
     return hist.select(*CUSTOMER_SNAPSHOT_COLUMNS)
 
 
 def snap_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product price and category history after all daily runs, kept as a table."""
     use_utc(spark)
     hist = _loaded_history(spark, data_dir, "products", staging.stg_products, "product_id")
     return hist.select(*PRODUCT_SNAPSHOT_COLUMNS)
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer dimension: one row per history version with key and current flag."""
     return Warehouse(spark, data_dir, cut_lineage=False).dim_customer()
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product dimension: one row per price/category version."""
     return Warehouse(spark, data_dir, cut_lineage=False).dim_product()
 
 
 def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store dimension (type 1)."""
     return Warehouse(spark, data_dir, cut_lineage=False).dim_store()
 
 
 def dim_employee(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff dimension (type 1); deleted staff kept."""
     return Warehouse(spark, data_dir, cut_lineage=False).dim_employee()
 
 
 def dim_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct payment methods over all payments, NULL included."""
     return Warehouse(spark, data_dir, cut_lineage=False).dim_payment_method()
 
 
 # facts (published as replaced tables) ----------------------------------------
 def fct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales fact, one row per order line, published as a replaced table."""
     return materialize(_wh(spark, data_dir).fct_sales(), "fct_sales")
 
 
 def fct_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments fact of valid payments, published as a replaced table."""
     return materialize(_wh(spark, data_dir).fct_payments(), "fct_payments")
 
 
 def fct_inventory_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily units in, out and net per product and store, published."""
     return materialize(_wh(spark, data_dir).fct_inventory_daily(), "fct_inventory_daily")
 
 
 def fct_order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lifecycle snapshot with status-implied milestones, published."""
     return materialize(_wh(spark, data_dir).fct_order_lifecycle(), "fct_order_lifecycle")
 
 
 def flagged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of zero and unexplained negative payments, published."""
     return materialize(_wh(spark, data_dir).flagged_payments(), "flagged_payments")
 
 
 # reports -------------------------------------------------------------------
 def revenue_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue per store name and city, largest first."""
     wh = _wh(spark, data_dir)
     return reports.revenue_by_store(wh.fct_sales(keys=("store",)), wh.dim_store())
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue and revenue per order by segment of current customers."""
     wh = _wh(spark, data_dir)
     return reports.customer_segments(wh.fct_sales(keys=("customer",)), wh.dim_customer())
 
 
 def payment_method_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and amount of non-refund payments per method."""
     wh = _wh(spark, data_dir)
     return reports.payment_method_split(wh.fct_payments(keys=("payment_method",)), wh.dim_payment_method())
 
 
 def flagged_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and amount of quarantined payments per reason."""
     return reports.flagged_summary(_wh(spark, data_dir).flagged_payments())
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten product names with the highest net revenue, with units sold."""
     wh = _wh(spark, data_dir)
     return reports.top_products(wh.fct_sales(keys=("product",)), wh.dim_product())
 
@@ -159,28 +192,34 @@ def _marts(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales lines with a NULL in a required column."""
     return quality.sales_not_null(_wh(spark, data_dir).fct_sales(keys=()))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales keys seen more than once."""
     return quality.sales_unique(_wh(spark, data_dir).fct_sales(keys=()))
 
 
 def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales keys missing from their parent dimension."""
     wh = _wh(spark, data_dir)
     return quality.sales_relationships(wh.fct_sales(), _marts(wh))
 
 
 def check_no_negative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warning: sales lines with negative net revenue."""
     return checks.check_no_negative_revenue(_wh(spark, data_dir).fct_sales(keys=()))
 
 
 def check_no_flagged_in_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments both in the payments fact and in the quarantine."""
     wh = _wh(spark, data_dir)
     return checks.check_no_flagged_in_fact(wh.fct_payments(keys=()), wh.flagged_payments())
 
 
 def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared data-quality rule with its failure count."""
     return quality.run_checks(_marts(_wh(spark, data_dir)))
 
 
@@ -198,10 +237,12 @@ def validate_raw_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose history has other than one open version, or overlaps."""
     return quality.check_history_integrity(_wh(spark, data_dir).customer_history())
 
 
 def check_partition_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts showing payments split into fact, quarantine and NULL amount."""
     wh = _wh(spark, data_dir)
     return quality.check_partition_payments(wh.staged("payments"), wh.fct_payments(keys=()), wh.flagged_payments())
 
@@ -212,57 +253,68 @@ def _lines(wh: Warehouse) -> DataFrame:
 
 
 def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale linked to the customer and product versions valid when it happened."""
     wh = _wh(spark, data_dir)
     linked = insights.sales_as_of(_lines(wh), wh.dim_customer(), wh.dim_product())
     return linked.select("order_item_id", "sale_ts", "customer_sk", "product_sk")
 
 
 def inventory_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock on hand per product and store after each movement day."""
     daily = insights.daily_net_movement(_wh(spark, data_dir).staged("inventory_movements"))
     return insights.inventory_running_balance(daily)
 
 
 def inventory_balance_dense(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock on hand per product and store for every day of its span."""
     daily = insights.daily_net_movement(_wh(spark, data_dir).staged("inventory_movements"))
     return insights.inventory_balance_dense(insights.inventory_running_balance(daily))
 
 
 def order_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with their real milestone times and whole-day lags."""
     return insights.order_milestones(_wh(spark, data_dir).staged("orders"))
 
 
 def fulfilment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: delivered orders, mean hours to delivery, orders stuck in paid."""
     return insights.fulfilment_metrics(insights.order_milestones(_wh(spark, data_dir).staged("orders")))
 
 
 def weekly_store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-over-week net revenue change per store."""
     wh = _wh(spark, data_dir)
     return insights.weekly_store_growth(wh.fct_sales(keys=("store",)), wh.dim_store())
 
 
 def customer_value_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers classed as high value, regular or at risk."""
     wh = _wh(spark, data_dir)
     current = wh.dim_customer().where("is_current")
     return insights.customer_value_tiers(_lines(wh), current)
 
 
 def category_margin_vs_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: mean margin of current products beside line discounts."""
     wh = _wh(spark, data_dir)
     current = wh.dim_product().where("is_current")
     return insights.category_margin_vs_discount(current, wh.staged("order_items"))
 
 
 def orphan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current order lines whose order never arrived."""
     wh = _wh(spark, data_dir)
     return insights.orphan_order_items(wh.current("order_items"), wh.raw("orders"))
 
 
 def weekly_flagged_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined payments per week of payment time."""
     wh = _wh(spark, data_dir)
     return insights.weekly_flagged_trend(wh.flagged_payments(), wh.staged("payments"))
 
 
 def deleted_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past purchases of customers whose current version is deleted."""
     wh = _wh(spark, data_dir)
     return insights.deleted_customer_sales(_lines(wh), wh.dim_customer())
 
@@ -283,6 +335,7 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_revenue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly net revenue by the category valid at each sale."""
     wh = _wh(spark, data_dir)
     linked = insights.sales_as_of(_lines(wh), wh.dim_customer(), wh.dim_product())
     return insights.category_revenue_as_of(linked)
@@ -310,14 +363,17 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page records in long all-text form, columns fixed by each entity's first record."""
     return pages.land_raw(pages.read_pages(_pages(spark, data_dir)))
 
 
 def read_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw store table with its declared all-text schema."""
     return feeds.read_source(spark, data_dir, "erp_stores")
 
 
 def incremental_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows changed strictly after their entity's saved cursor."""
     parts = [
         f.select(F.lit(e).alias("entity"), "id", "load_seq", to_instant("updated_at").alias("updated_at"))
         for e, f in _feeds(spark, data_dir, INCREMENTAL_ENTITIES).items()
@@ -329,6 +385,7 @@ def incremental_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def max_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greatest parsable update time per feed."""
     parts = [
         merge.max_cursor(f).select(F.lit(e).alias("entity"), "max_updated_at")
         for e, f in _feeds(spark, data_dir).items()
@@ -340,12 +397,14 @@ def max_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advance_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New extraction cursors after ingesting all feeds, published."""
     store = ingestion.LakeStore(spark, new_run_dir(spark, "cursors"))
     store.seed_state(_cursor_state(spark, data_dir))
     return ingestion.save_cursors(store, _feeds(spark, data_dir, INCREMENTAL_ENTITIES), None)
 
 
 def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order-line feed merged into a keyed table: latest arrival wins."""
     store = ingestion.LakeStore(spark, new_run_dir(spark, "lake"))
     items = read_feed(spark, data_dir, "order_items")
     return ingestion.apply_batch(store, "order_items", items)
@@ -381,6 +440,7 @@ def _ingest_pages(spark: SparkSession, data_dir: str):
 
 
 def ingest_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lake rows per entity after landing API page records over the feeds."""
     store, entities, _ = _ingest_pages(spark, data_dir)
     parts = [store.read(e).select(F.lit(e).alias("entity"), "id", "source", "updated_at") for e in entities]
     out = parts[0]
@@ -401,6 +461,7 @@ def _last_run(feeds_: dict[str, DataFrame]) -> int:
 
 
 def ingest_feed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lake keys after replaying every feed batch, with cursors saved after each load."""
     feeds_ = _feeds(spark, data_dir)
     store = ingestion.LakeStore(spark, new_run_dir(spark, "lake"))
     store.seed_state(_cursor_state(spark, data_dir).limit(0))
@@ -409,6 +470,7 @@ def ingest_feed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str, stop_run: int = 700) -> DataFrame:
+    """Lake keys after a stop between a lake write and its cursor write, then a restart."""
     feeds_ = _feeds(spark, data_dir)
     last = _last_run(feeds_)
     store = ingestion.LakeStore(spark, new_run_dir(spark, "lake"))
@@ -419,6 +481,7 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str, stop_run: int =
 
 
 def ingest_replay_from_run(spark: SparkSession, data_dir: str, from_run: int = 900) -> DataFrame:
+    """Lake keys after a backfill re-applies the later runs; unchanged."""
     feeds_ = _feeds(spark, data_dir)
     last = _last_run(feeds_)
     store = ingestion.LakeStore(spark, new_run_dir(spark, "lake"))
@@ -428,6 +491,7 @@ def ingest_replay_from_run(spark: SparkSession, data_dir: str, from_run: int = 9
 
 
 def sync_incremental(spark: SparkSession, data_dir: str, as_of_run: int = 1000) -> DataFrame:
+    """Warehouse payments after an inclusive incremental copy from the lake."""
     lake = current_rows(read_feed(spark, data_dir, "payments"))
     target = ingestion.LakeStore(spark, new_run_dir(spark, "warehouse"))
     synced = sync.sync_incremental(target, "payments", lake, current_rows(read_feed(spark, data_dir, "payments"), as_of_run))
@@ -435,6 +499,7 @@ def sync_incremental(spark: SparkSession, data_dir: str, as_of_run: int = 1000)
 
 
 def sync_lake_to_warehouse(spark: SparkSession, data_dir: str, as_of_run: int = 1000) -> DataFrame:
+    """Warehouse keys after copying all eight lake entities."""
     feeds_ = _feeds(spark, data_dir)
     lake = ingestion.LakeStore(spark, new_run_dir(spark, "lake"))
     ingestion.ingest_runs(lake, feeds_, [(1, _last_run(feeds_))])
@@ -446,6 +511,7 @@ def sync_lake_to_warehouse(spark: SparkSession, data_dir: str, as_of_run: int =
 
 
 def materialize_dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store dimension published as a replaced table and read back."""
     dim = Warehouse(spark, data_dir, cut_lineage=False).dim_store()
     return materialize(dim, "dim_store", root=new_run_dir(spark, "marts"))
 
@@ -482,6 +548,7 @@ def _stream_store(spark: SparkSession, purpose: str) -> tuple[ingestion.LakeStor
 
 
 def streaming_order_items_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed order-line table maintained by a stream over the feed."""
     store, checkpoint = _stream_store(spark, "stream-order-items")
     stream = streams.feed_stream(spark, data_dir, "order_items")
     table = streams.upsert_stream(stream, store, "order_items", checkpoint)
@@ -489,6 +556,7 @@ def streaming_order_items_upsert(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def streaming_customer_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer history maintained by a stream, one micro-batch at a time."""
     use_utc(spark)
     store, checkpoint = _stream_store(spark, "stream-customer-history")
     stream = streams.feed_stream(spark, data_dir, "customers")
@@ -499,6 +567,7 @@ def streaming_customer_snapshots(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def streaming_flagged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment quarantine maintained by a stream over the payment feed."""
     use_utc(spark)
     store, checkpoint = _stream_store(spark, "stream-quarantine")
     stream = streams.feed_stream(spark, data_dir, "payments")
@@ -520,6 +589,7 @@ def daily_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # masking and keys over every raw row ----------------------------------------
 def mask_pii(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw customer row with its personal data masked."""
     raw = read_feed(spark, data_dir, "customers")
     return raw.select(
         "load_seq",
@@ -533,6 +603,7 @@ def mask_pii(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day-product-store key of every raw stock movement."""
     raw = read_feed(spark, data_dir, "inventory_movements")
     day = utc_date(to_instant("moved_at")).cast("string")
     return raw.select("load_seq", "id", keys.surrogate_key(day, "product_id", "store_id").alias("inventory_key"))
