@@ -16,8 +16,9 @@ Rules, applied run by run:
 run, ordered by a run column) and gives exactly the history that applying the
 runs one at a time would give.  A daily load passes one run; a backfill passes
 all of them in a single distributed job.  Only open versions take part in the
-merge: closed rows are passed through untouched, so the history is never
-rebuilt from raw data.
+merge, and only those whose key is in the batch: every other row passes
+through untouched, so the history is never rebuilt from raw data and a daily
+merge does work in proportion to the day's changes.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import scd_id
+from starmart.operators.joins import sized_broadcast
 
 VALID_FROM = "dbt_valid_from"
 VALID_TO = "dbt_valid_to"
@@ -79,11 +81,19 @@ def scd2_merge(
         F.lit(None).cast("string").alias(SCD_ID),
     )
     if history is None:
-        closed = None
+        unchanged = None
         sequence = events
     else:
-        closed = history.where(F.col(VALID_TO).isNotNull()).select(key, *attrs, *HISTORY_COLUMNS)
-        prior = history.where(F.col(VALID_TO).isNull()).select(
+        # Only open versions of keys in the batch can change.  Closed versions
+        # and the open versions of other keys pass through without a shuffle,
+        # so a daily merge costs in proportion to the batch, not the history.
+        batch_keys = sized_broadcast(batch.select(F.col(key).alias("_batch_key")).distinct())
+        in_batch = F.col(key).eqNullSafe(F.col("_batch_key"))
+        current = history.where(F.col(VALID_TO).isNull())
+        unchanged = history.where(F.col(VALID_TO).isNotNull()).unionByName(
+            current.join(batch_keys, in_batch, "left_anti")
+        ).select(key, *attrs, *HISTORY_COLUMNS)
+        prior = current.join(batch_keys, in_batch, "left_semi").select(
             key,
             *attrs,
             F.col(VALID_FROM).alias("_u"),
@@ -117,6 +127,6 @@ def scd2_merge(
         F.col("_u").alias(VALID_FROM),
         VALID_TO,
     )
-    if closed is None:
+    if unchanged is None:
         return versions
-    return closed.unionByName(versions)
+    return unchanged.unionByName(versions)
