@@ -67,3 +67,28 @@ def test_failed_publish_leaves_previous_version(spark, tmp_path):
     publish(spark.createDataFrame([(2, "b")], "k int, v string"), table)
     assert [tuple(r) for r in read_published(spark, table).collect()] == [(2, "b")]
     assert latest_version(spark, table).startswith(table)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(values=st.lists(st.one_of(st.none(), st.integers(-5, 5)), min_size=1, max_size=40),
+       buckets=st.integers(1, 8))
+def test_distributed_rank_equals_sql_rank(spark, values, buckets):
+    from starmart.operators.ranking import rank_desc
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v int")
+    got = {r.i: r.rank for r in rank_desc(df, "v", "rank", buckets=buckets).collect()}
+    present = [v for v in values if v is not None]
+    for i, v in enumerate(values):
+        assert got[i] == 1 + (len(present) if v is None else sum(1 for w in present if w > v))
+
+
+def test_reapplying_page_records_changes_nothing(spark):
+    target = spark.createDataFrame([("A", "feed", None)], "id string, source string, _arrival struct<f:int>")
+    pages = spark.createDataFrame(
+        [("A", "page", (2,)), ("A", "page-older", (1,)), ("B", "page", (3,))],
+        "id string, source string, _arrival struct<f:int>",
+    )
+    once = upsert(target, pages, "id", "_arrival", latest_wins=False)
+    twice = upsert(once, pages, "id", "_arrival", latest_wins=False)
+    assert sorted(once.collect()) == sorted(twice.collect())
+    assert {r.id: r.source for r in once.collect()} == {"A": "page", "B": "page"}
