@@ -39,18 +39,21 @@ def rank_desc(
     """
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(
-        counts.where(F.col(value).isNotNull())
-        .select(F.col(value).cast("double").alias("_v"))
-        .approxQuantile("_v", probs, 0.01)
-    ))
-    # Bucketizer finds each value's bucket by binary search over the cut points.
-    splits = [float("-inf"), *[c for c in cuts if c not in (float("-inf"), float("inf"))], float("inf")]
-    bucketizer = Bucketizer(splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep")
-    counts = bucketizer.transform(counts.withColumn("_v", F.col(value).cast("double")))
+    non_null = counts.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("_v"))
+    cuts = sorted(set(non_null.approxQuantile("_v", probs, 0.01))) if probs else []
+    cuts = [c for c in cuts if c not in (float("-inf"), float("inf"))]
+    if cuts:
+        # Bucketizer finds each value's bucket by binary search over the cut points.
+        splits = [float("-inf"), *cuts, float("inf")]
+        bucketizer = Bucketizer(splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep")
+        counts = bucketizer.transform(counts.withColumn("_v", F.col(value).cast("double")))
+        bucket = F.col("_b").cast("int")
+    else:
+        counts = counts.withColumn("_b", F.lit(0))
+        bucket = F.lit(0)
     # NULL sorts last: it gets a bucket below every value.
     counts = counts.withColumn(
-        "_bucket", F.when(F.col(value).isNull(), F.lit(-1)).otherwise(F.col("_b").cast("int"))
+        "_bucket", F.when(F.col(value).isNull(), F.lit(-1)).otherwise(bucket)
     ).drop("_v", "_b")
 
     within = Window.partitionBy("_bucket").orderBy(F.col(value).desc()).rowsBetween(
