@@ -45,9 +45,17 @@ def _strict(text: Column, parsed: Column, what: str) -> Column:
 
 
 def try_instant(c: Column | str) -> Column:
-    """ISO-8601 text with an offset as a UTC instant; NULL when it is not one."""
+    """ISO-8601 text with an offset as a UTC instant; NULL when it is not one.
+
+    A time without seconds ('2024-03-01T00:30Z') is read as whole minutes.
+    """
     text = _col(c)
-    return F.when(text.rlike(ISO_INSTANT_PATTERN), text.try_cast("timestamp"))
+    # Character 17 is ':' exactly when seconds are present, so the rewrite
+    # runs only for the rare minute-only values.
+    with_seconds = F.when(F.substring(text, 17, 1) == ":", text).otherwise(
+        F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})([Zz+-])", "$1:00$2")
+    )
+    return F.when(text.rlike(ISO_INSTANT_PATTERN), with_seconds.try_cast("timestamp"))
 
 
 def to_instant(c: Column | str) -> Column:
