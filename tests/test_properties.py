@@ -92,3 +92,24 @@ def test_reapplying_page_records_changes_nothing(spark):
     twice = upsert(once, pages, "id", "_arrival", latest_wins=False)
     assert sorted(once.collect()) == sorted(twice.collect())
     assert {r.id: r.source for r in once.collect()} == {"A": "page", "B": "page"}
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(stamps=st.lists(st.datetimes(min_value=dt.datetime(1950, 1, 1), max_value=dt.datetime(2090, 12, 31)),
+                       min_size=2, max_size=12))
+def test_time_helpers_match_python(spark, stamps):
+    from starmart.functions import utc_date_key, utc_text, whole_days
+
+    df = spark.createDataFrame(
+        [(i, a, b) for i, (a, b) in enumerate(zip(stamps, reversed(stamps)))], "i int, a timestamp, b timestamp"
+    )
+    rows = {r.i: r for r in df.select(
+        "i", utc_text("a").alias("text"), utc_date_key("a").alias("day"), whole_days("a", "b").alias("days")
+    ).collect()}
+    for i, (a, b) in enumerate(zip(stamps, reversed(stamps))):
+        frac = f".{a.microsecond:06d}".rstrip("0") if a.microsecond else ""
+        assert rows[i].text == a.strftime("%Y-%m-%d %H:%M:%S") + frac + "+00"
+        assert rows[i].day == int(a.strftime("%Y%m%d"))
+        delta = a - b
+        whole = int(delta.total_seconds() // 86400) if delta.total_seconds() >= 0 else -int((-delta).total_seconds() // 86400)
+        assert rows[i].days == whole
