@@ -87,23 +87,25 @@ def _padded(text: F.Column) -> F.Column:
     return F.rpad(text, 9, " ")
 
 
+def date_spine(spark: SparkSession, start: str, end: str) -> DataFrame:
+    """One row per day from ``start`` up to, not including, ``end`` (column ``date``).
+
+    Generated from a range of day numbers, so it is produced in parallel and
+    its size is fixed by its bounds.
+    """
+    first = dt.date.fromisoformat(start)
+    n_days = (dt.date.fromisoformat(end) - first).days
+    return spark.range(0, max(n_days, 0)).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date"))
+
+
 def dim_date(
     spark: SparkSession,
     start: str = CALENDAR_START,
     end: str = CALENDAR_END,
     holidays: Sequence[str] = NIGERIAN_HOLIDAYS,
 ) -> DataFrame:
-    """One row per day from ``start`` up to, not including, ``end``.
-
-    The calendar is generated from a range of day numbers, so it is produced
-    in parallel and its size is fixed by its bounds.  Holidays join as a
-    broadcast list.
-    """
-    first = dt.date.fromisoformat(start)
-    n_days = (dt.date.fromisoformat(end) - first).days
-    days = spark.range(0, max(n_days, 0)).select(
-        F.date_add(F.lit(first), F.col("id").cast("int")).alias("date")
-    )
+    """Calendar attributes of every day of :func:`date_spine`; holidays join as a broadcast list."""
+    days = date_spine(spark, start, end)
     holiday_rows = spark.createDataFrame([(h,) for h in holidays], "h string").select(
         F.col("h").cast("date").alias("holiday_date")
     ).distinct()

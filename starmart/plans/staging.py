@@ -148,17 +148,23 @@ def stg_order_items(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def refund_flag(payment_type: str = "payment_type", amount: str = "amount_paid") -> F.Column:
-    """True when the type mentions a refund in any case, or the amount is negative."""
-    return (
-        F.when(F.col(payment_type).ilike("%refund%"), F.lit(True))
-        .when(F.col(amount) < 0, F.lit(True))
-        .otherwise(F.lit(False))
-    )
+def refund_flag(
+    payment_type: str = "payment_type", amount: str = "amount_paid", negative_is_refund: bool = True
+) -> F.Column:
+    """True when the type mentions a refund in any case, or (by default) the amount is negative.
+
+    With ``negative_is_refund=False`` only the type decides, so a negative
+    amount without a refund type stays a non-refund and can be quarantined as
+    an unexplained negative.
+    """
+    flag = F.when(F.col(payment_type).ilike("%refund%"), F.lit(True))
+    if negative_is_refund:
+        flag = flag.when(F.col(amount) < 0, F.lit(True))
+    return flag.otherwise(F.lit(False))
 
 
-def stg_payments(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Typed payments with a never-NULL refund flag."""
+def stg_payments(raw: DataFrame, keep: Sequence[str] = (), negative_is_refund: bool = True) -> DataFrame:
+    """Typed payments with a never-NULL refund flag (see :func:`refund_flag`)."""
     typed = raw.select(
         F.col("id").alias("payment_id"),
         "order_id",
@@ -174,7 +180,7 @@ def stg_payments(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
     return typed.select(
         *[c for c in typed.columns if c not in ("paid_at", "created_at", "updated_at", *keep)],
-        refund_flag().alias("is_refund"),
+        refund_flag(negative_is_refund=negative_is_refund).alias("is_refund"),
         "paid_at",
         "created_at",
         "updated_at",

@@ -178,6 +178,9 @@ def test_payment_split(spark):
     assert valid == {"Y1", "Y2", "Y3", "Y4"}
     flagged = {r.payment_id: r.flag_reason for r in flagged_payments(staged, dt.datetime(2026, 1, 1)).collect()}
     assert flagged == {"Y5": "zero_amount", "Y6": "zero_amount"}
+    strict = stg_payments(raw, negative_is_refund=False)
+    strict_flags = {r.payment_id: r.flag_reason for r in flagged_payments(strict).collect()}
+    assert strict_flags == {"Y4": "unexplained_negative", "Y5": "zero_amount", "Y6": "zero_amount"}
 
 
 # --- lifecycle ------------------------------------------------------------------------
@@ -208,6 +211,10 @@ def test_lifecycle_milestones_follow_status(spark):
 
 # --- calendar -----------------------------------------------------------------------------
 def test_calendar(spark):
+    from starmart.plans.dimensions import date_spine
+
+    assert date_spine(spark, "2024-02-28", "2024-03-01").count() == 2
+    assert date_spine(spark, "2024-03-01", "2024-03-01").count() == 0
     cal = dim_date(spark)
     assert cal.count() == 1096
     assert cal.where("is_weekend").count() == 313
