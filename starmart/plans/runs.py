@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from starmart.functions import try_instant
 from starmart.operators.merge import filter_by_cursor_state, upsert
 from starmart.plans import quality
+from starmart.plans.history import load_history, yearly_loads
 from starmart.plans.ingestion import LakeStore, save_cursors
+from starmart.plans.staging import stg_customers, stg_products
 from starmart.plans.warehouse import Warehouse
 from starmart.sources import pages as page_source
 from starmart.sources.feeds import ENTITIES, ENTITY_COLUMNS, read_feed
@@ -70,7 +72,8 @@ def daily_run(spark: SparkSession, data_dir: str, root: str, run_at: dt.datetime
        published, then the cursors advance.
     2. Quarantine raw rows with values staging cannot convert (published as
        ``raw_quarantine``), so one bad value does not stop the run.
-    3. Stage, replay the history runs, build and publish the marts in order.
+    3. Stage, extend the kept histories run by run, build and publish the
+       marts in order.
     4. Evaluate every data-quality rule and publish the report.
     """
     landing = LakeStore(spark, f"{root}/landing")
@@ -102,7 +105,15 @@ def daily_run(spark: SparkSession, data_dir: str, root: str, run_at: dt.datetime
         cleaned[entity] = rows.join(invalid.select("id", "load_seq"), ["id", "load_seq"], "left_anti")
     publish(bad, f"{root}/raw_quarantine")
 
-    wh = Warehouse(spark, data_dir, run_at=run_at, raw_tables=cleaned)
+    # Histories are kept as tables and extended load by load; the page runs
+    # arrive as the newest runs of the last load.
+    kept = LakeStore(spark, f"{root}/history")
+    histories = {}
+    for entity, stager, key in (("customers", stg_customers, "customer_id"), ("products", stg_products, "product_id")):
+        last = cleaned[entity].agg(F.max("load_run")).first()[0] or 0
+        histories[entity] = load_history(kept, entity, cleaned[entity], stager, key, yearly_loads(last))
+
+    wh = Warehouse(spark, data_dir, run_at=run_at, raw_tables=cleaned, histories=histories)
     build_marts(wh, f"{root}/marts")
     report = quality.run_checks(marts_from(spark, f"{root}/marts"))
     location = publish(report, f"{root}/check_report")

@@ -27,7 +27,8 @@ class Warehouse:
     """Lazy star schema over the raw ``erp_*`` feeds in ``data_dir``.
 
     ``raw_tables`` replaces the raw rows of some entities (for instance a
-    lake that already holds newer rows landed from the API).
+    lake that already holds newer rows landed from the API); ``histories``
+    supplies kept customer or product histories instead of replaying them.
     """
 
     def __init__(
@@ -37,10 +38,12 @@ class Warehouse:
         run_at: dt.datetime | None = None,
         cut_lineage: bool = True,
         raw_tables: dict[str, DataFrame] | None = None,
+        histories: dict[str, DataFrame] | None = None,
     ):
         self.spark = use_utc(spark)
         self.data_dir = data_dir
         self.raw_tables = raw_tables or {}
+        self.histories = histories or {}
         self.run_at = run_at
         self.cut_lineage = cut_lineage
         self._memo: dict[str, DataFrame] = {}
@@ -64,9 +67,13 @@ class Warehouse:
 
     # history -------------------------------------------------------------
     def customer_history(self) -> DataFrame:
+        if "customers" in self.histories:
+            return self.histories["customers"]
         return self._get("snap:customers", lambda: history.snap_customers(None, self.raw("customers")))
 
     def product_history(self) -> DataFrame:
+        if "products" in self.histories:
+            return self.histories["products"]
         return self._get("snap:products", lambda: history.snap_products(None, self.raw("products")))
 
     # dimensions ----------------------------------------------------------
