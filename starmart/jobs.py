@@ -476,7 +476,7 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str, stop_run: int =
     store = ingestion.LakeStore(spark, new_run_dir(spark, "lake"))
     ingestion.ingest_runs(store, feeds_, [(1, stop_run - 1), (stop_run, stop_run)],
                           stop_before_cursor_of=stop_run)
-    ingestion.ingest_runs(store, feeds_, [(stop_run, last)])
+    ingestion.resume_runs(store, feeds_, last)
     return ingestion.lake_keys(store).select("entity", "id", "load_seq")
 
 

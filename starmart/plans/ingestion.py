@@ -64,6 +64,16 @@ class LakeStore:
     def seed_state(self, state: DataFrame) -> DataFrame:
         return self.write_state(state.select(*STATE_SCHEMA.fieldNames()))
 
+    def last_completed_run(self) -> int:
+        """The last run whose lake write and cursor save both finished (0 if none)."""
+        version = latest_version(self.spark, self._dir("_progress"))
+        if version is None:
+            return 0
+        return self.spark.read.parquet(version).first()["last_run"]
+
+    def mark_completed(self, last_run: int) -> None:
+        publish(self.spark.createDataFrame([(last_run,)], "last_run int"), self._dir("_progress"))
+
 
 def apply_batch(store: LakeStore, entity: str, batch: DataFrame, latest_wins: bool = True,
                 order: str = "load_seq") -> DataFrame:
@@ -119,6 +129,19 @@ def ingest_runs(
         if stop_before_cursor_of is not None and last == stop_before_cursor_of:
             return
         save_cursors(store, batches, run_at)
+        store.mark_completed(last)
+
+
+def resume_runs(store: LakeStore, feeds: dict[str, DataFrame], last_run: int,
+                run_at: dt.datetime | None = None) -> None:
+    """Continue ingestion after the last completed run, up to ``last_run``.
+
+    A stop between a lake write and its cursor save leaves that run
+    uncompleted, so it is applied again; the merge makes the repeat harmless.
+    """
+    first = store.last_completed_run() + 1
+    if first <= last_run:
+        ingest_runs(store, feeds, [(first, last_run)], run_at)
 
 
 def lake_keys(store: LakeStore, entities: Iterable[str] = ENTITIES) -> DataFrame:

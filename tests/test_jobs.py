@@ -150,3 +150,16 @@ def test_run_checks_fail_on_corrupted_marts(spark, small_dir):
     assert bad[("fct_sales", "sales_sk", "unique")] == clean[("fct_sales", "sales_sk", "unique")] + 1
     assert bad[("fct_sales", "store_sk", "relationships")] == clean[("fct_sales", "store_sk", "relationships")] + 1
     assert bad[("dim_store", "store_id", "not_null")] == 1
+
+
+def test_resume_starts_after_the_last_completed_run(spark, small_dir, tmp_path):
+    from starmart.plans import ingestion
+
+    feeds = {"payments": read_feed(spark, small_dir, "payments")}
+    store = ingestion.LakeStore(spark, str(tmp_path / "lake"))
+    ingestion.ingest_runs(store, feeds, [(1, 499), (500, 500)], stop_before_cursor_of=500)
+    assert store.last_completed_run() == 499
+    ingestion.resume_runs(store, feeds, 1096)
+    assert store.last_completed_run() == 1096
+    expected = _rows(current_rows(feeds["payments"]), ["id", "load_seq"])
+    assert _rows(store.read("payments"), ["id", "load_seq"]) == expected
