@@ -486,7 +486,8 @@ def ingest_replay_from_run(spark: SparkSession, data_dir: str, from_run: int = 9
     last = _last_run(feeds_)
     store = ingestion.LakeStore(spark, new_run_dir(spark, "lake"))
     ingestion.ingest_runs(store, feeds_, [(1, last)])
-    ingestion.ingest_runs(store, feeds_, [(from_run, last)])
+    ingestion.rewind(store, feeds_, from_run)
+    ingestion.resume_runs(store, feeds_, last)
     return ingestion.lake_keys(store).select("entity", "id", "load_seq")
 
 

@@ -132,6 +132,22 @@ def ingest_runs(
         store.mark_completed(last)
 
 
+def rewind(store: LakeStore, feeds: dict[str, DataFrame], before_run: int,
+           run_at: dt.datetime | None = None) -> None:
+    """Set cursors and the completed-run mark back to just before ``before_run``.
+
+    A backfill is a rewind followed by :func:`resume_runs`: the cursors are
+    recomputed from the rows of earlier runs, and the lake keeps its rows
+    (re-applied runs cannot lower a key's latest arrival).
+    """
+    earlier = {e: f.where(F.col("load_run") < before_run) for e, f in feeds.items()}
+    maxima = entity_maxima(earlier)
+    empty = store.spark.createDataFrame([], STATE_SCHEMA)
+    if maxima is not None:
+        store.write_state(advance_watermarks(empty, maxima, run_at))
+    store.mark_completed(before_run - 1)
+
+
 def resume_runs(store: LakeStore, feeds: dict[str, DataFrame], last_run: int,
                 run_at: dt.datetime | None = None) -> None:
     """Continue ingestion after the last completed run, up to ``last_run``.

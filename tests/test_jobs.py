@@ -163,3 +163,17 @@ def test_resume_starts_after_the_last_completed_run(spark, small_dir, tmp_path):
     assert store.last_completed_run() == 1096
     expected = _rows(current_rows(feeds["payments"]), ["id", "load_seq"])
     assert _rows(store.read("payments"), ["id", "load_seq"]) == expected
+
+
+def test_rewind_sets_cursors_back(spark, small_dir, tmp_path):
+    from starmart.functions import try_instant
+    from starmart.plans import ingestion
+
+    feeds = {"orders": read_feed(spark, small_dir, "orders")}
+    store = ingestion.LakeStore(spark, str(tmp_path / "lake"))
+    ingestion.ingest_runs(store, feeds, [(1, 1096)])
+    ingestion.rewind(store, feeds, 900)
+    assert store.last_completed_run() == 899
+    cursor = store.read_state().where("entity_name = 'orders'").first().last_updated_at
+    expected = feeds["orders"].where("load_run < 900").agg(F.max(try_instant("updated_at"))).first()[0]
+    assert cursor == expected
