@@ -10,9 +10,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+# The package archive sent to each application's workers.
+_SHARED: dict[str, str] = {}
+
 WAREHOUSE_CONF = "spark.starmart.warehouse.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -59,6 +64,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def share_package(spark: SparkSession) -> SparkSession:
+    """Send this package to the session's Python workers, once per application.
+
+    Jobs that run Python code on executors then need no installation there.
+    """
+    sc = spark.sparkContext
+    if _SHARED.get(sc.applicationId) is None:
+        package = Path(__file__).resolve().parent
+        target = Path(tempfile.mkdtemp(prefix="starmart-package-")) / f"{package.name}.zip"
+        with zipfile.ZipFile(target, "w") as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.write(module, module.relative_to(package.parent))
+        sc.addPyFile(str(target))
+        _SHARED[sc.applicationId] = str(target)
+    return spark
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """Root folder under which published tables are written."""
     root = spark.conf.get(WAREHOUSE_CONF, None)
