@@ -14,11 +14,12 @@ and remembered, up to a fixed number of them.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -26,8 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 SPACE = "▁"
-# Words and pairs of pieces that a worker remembers, some 250 bytes each.
-MAX_REMEMBERED = 1_200_000
+# Words, and pairs of pieces, that a worker remembers, some 200 bytes each.
+MAX_REMEMBERED = 400_000
+# Texts converted at a time.
+_ROWS = 500
 
 
 class _Remembered(dict):
@@ -146,11 +149,11 @@ class Codec:
         ids.reverse()
         return ids
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
-        """Ids of a word with the mark of its start."""
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of a word with the mark of its start, packed as 32-bit integers."""
         marked, ids, known = SPACE + word, [], 0
         if self.characters.issuperset(marked):
-            return tuple(self._encode_known(marked))
+            return array("i", self._encode_known(marked)).tobytes()
         for at, character in enumerate(marked):
             if character not in self.ids:
                 if at > known:
@@ -159,7 +162,7 @@ class Codec:
                 known = at + 1
         if known < len(marked):
             ids += self._encode_known(marked[known:])
-        return tuple(ids)
+        return array("i", ids).tobytes()
 
     def _encode_spaces(self, count: int) -> list[int]:
         """Ids of a run of spaces: neighbours merge from the left while a piece has their length."""
@@ -170,30 +173,29 @@ class Codec:
                 lengths[-2:] = [lengths[-2] + lengths[-1]]
         return [self.runs[length] for length in lengths]
 
-    def encode(self, text: str) -> list[int]:
-        """The ids the library's own encoder gives, without begin or end."""
+    def encode_packed(self, text: str) -> bytes:
+        """The ids of :meth:`encode` as 32-bit integers."""
         if not text:
-            return []
+            return b""
         words = text.replace(SPACE, " ").split(" ")
         encoded = map(self.words.__getitem__, words)
         if "" not in words:
-            return list(chain.from_iterable(encoded))
+            return b"".join(encoded)
         # Single spaces before a word, or at the end, merge with each other.
-        joined: list[int] = []
-        spaces = 0
+        space, joined, spaces = array("i", [self.space]).tobytes(), [], 0
         for ids in encoded:
-            if ids[0] == self.space:
+            if ids.startswith(space):
                 spaces += 1
-                ids = ids[1:]
+                ids = ids[len(space) :]
                 if not ids:
                     continue
-            joined += self._encode_spaces(spaces)
-            joined += ids
+            joined += (array("i", self._encode_spaces(spaces)).tobytes(), ids)
             spaces = 0
-        return joined + self._encode_spaces(spaces)
+        return b"".join((*joined, array("i", self._encode_spaces(spaces)).tobytes()))
 
-    def decode(self, ids: list[int]) -> str:
-        return self.library.decode(ids)
+    def encode(self, text: str) -> list[int]:
+        """The ids the library's own encoder gives, without begin or end."""
+        return array("i", self.encode_packed(text)).tolist()
 
 
 @lru_cache(maxsize=2)
@@ -201,6 +203,11 @@ def _codec(model: bytes) -> Codec:
     return Codec(model)
 
 
+@lru_cache(maxsize=2)
+def _decoder(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
 def read_model(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
@@ -213,8 +220,10 @@ def _mapped(rows: DataFrame, column: str, result: str, kind: DataType, convert)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = convert(batch.column(len(kept)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], made], names=[*kept, result])
+            for at in range(0, len(batch), _ROWS):
+                part = batch.slice(at, _ROWS)
+                made = convert(part.column(len(kept)))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], made], names=[*kept, result])
 
     schema = StructType([*chosen.schema.fields[:-1], StructField(result, kind)])
     return chosen.mapInArrow(run, schema)
@@ -227,8 +236,10 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", ids: str = "
     """
 
     def convert(texts: pa.Array) -> pa.Array:
-        codec = _codec(model)
-        return pa.array((codec.encode(x.as_py() or "") for x in texts), pa.list_(pa.int32()))
+        encode = _codec(model).encode_packed
+        packed = [encode(x.as_py() or "") for x in texts]
+        ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
     return _mapped(docs, text, ids, ArrayType(IntegerType()), convert)
 
@@ -237,7 +248,7 @@ def decode_ids(rows: DataFrame, model: bytes, ids: str = "ids", text: str = "dec
     """``rows`` with column ``text``, decoded from ``ids``; NULL ids give empty text."""
 
     def convert(lists: pa.Array) -> pa.Array:
-        codec = _codec(model)
-        return pa.array((codec.decode(x.as_py() or []) for x in lists), pa.string())
+        decode = _decoder(model).decode
+        return pa.array((decode([] if x.values is None else x.values.to_numpy().tolist()) for x in lists), pa.string())
 
     return _mapped(rows, ids, text, StringType(), convert)
