@@ -42,7 +42,7 @@ FREQUENT_WORDS = 4_000_000
 _BITS_PER_ENTRY = 10
 _PROBES = 5
 _SEGMENT_BITS = 1 << 20
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 4 << 20
 # The end of a text, which is also what comes before its first word.
 _END = np.int64(-1)
 
