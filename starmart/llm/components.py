@@ -48,11 +48,11 @@ def _signature(links: DataFrame) -> tuple:
 
 
 def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
-    """Every linked node once, as ``node``, with ``component``, the smallest node it can reach.
+    """Every node that can reach a smaller one, with ``component``, the smallest it can reach.
 
     Links have no direction; repeated links, links of a node to itself and
-    links to NULL don't matter.  Nodes without links to others are not in the
-    result.
+    links to NULL don't matter.  Nodes that are the smallest of their
+    component, or without links, are not in the result.
     """
     a, b = F.col(first), F.col(second)
     current = stored(

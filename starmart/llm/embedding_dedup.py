@@ -53,7 +53,8 @@ def buckets(vectors: np.ndarray, tables: int = TABLES, probes: int = PROBES, see
     if not 1 <= probes <= 3:
         raise ValueError("a table has a home bucket and up to two further ones")
     rows, length = vectors.shape
-    width = 1 << max(0, length - 1).bit_length()
+    # At least two axes, so that there is a second best one.
+    width = 1 << max(1, length - 1).bit_length()
     padded = np.zeros((rows, width))
     padded[:, :length] = vectors
     random, every = np.random.default_rng(seed), np.arange(rows)

@@ -71,8 +71,8 @@ def draw(
     ``doc_id, source, size, rows, source_size, target, copies``, one row per
     distinct (id, source, size); ``rows`` counts the input rows behind it,
     which are drawn together.  The same seed and documents give the same mix.
-    Texts without words have size 0 and are drawn like others; NULL is a
-    source of its own.  Empty input gives an empty result.
+    Texts without words have size 0 and are drawn like others, but a source
+    without any words gives nothing; NULL is a source of its own.  Empty input gives an empty result.
     """
     keys = ["doc_id", "source", "size"]
     sizes = stored(
