@@ -185,9 +185,10 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # data quality --------------------------------------------------------------
 def _marts(wh: Warehouse) -> dict[str, DataFrame]:
-    """All marts, with facts written once to the checkpoint folder so every rule reads them."""
+    """All marts, with facts written once as Parquet, of which every rule reads its columns."""
     marts = {name: getattr(wh, name)() for name in Warehouse.DIMENSIONS}
-    marts.update({name: getattr(wh, name)().checkpoint(eager=True) for name in Warehouse.FACTS})
+    root = new_run_dir(wh.spark, "checked-marts")
+    marts.update({name: materialize(getattr(wh, name)(), name, root=root) for name in Warehouse.FACTS})
     return marts
 
 
@@ -198,13 +199,14 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales keys seen more than once."""
-    return quality.sales_unique(_wh(spark, data_dir).fct_sales(keys=()))
+    return quality.sales_unique(_wh(spark, data_dir).fct_sales())
 
 
 def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales keys missing from their parent dimension."""
     wh = _wh(spark, data_dir)
-    return quality.sales_relationships(wh.fct_sales(), _marts(wh))
+    sales = materialize(wh.fct_sales(), "fct_sales", root=new_run_dir(spark, "checked-marts"))
+    return quality.sales_relationships(sales, {name: getattr(wh, name)() for name in Warehouse.DIMENSIONS})
 
 
 def check_no_negative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,10 +399,13 @@ def max_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advance_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New extraction cursors after ingesting all feeds, published."""
-    store = ingestion.LakeStore(spark, new_run_dir(spark, "cursors"))
+    """New extraction cursors, published after the lake tables they cover."""
+    store = ingestion.LakeStore(spark, new_run_dir(spark, "lake"))
     store.seed_state(_cursor_state(spark, data_dir))
-    return ingestion.save_cursors(store, _feeds(spark, data_dir, INCREMENTAL_ENTITIES), None)
+    batches = _feeds(spark, data_dir, INCREMENTAL_ENTITIES)
+    for entity, batch in batches.items():
+        ingestion.apply_batch(store, entity, batch)
+    return ingestion.save_cursors(store, batches, None)
 
 
 def upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import sized_broadcast
 
 
 def check_not_null(df: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
@@ -46,7 +45,7 @@ def check_relationship(
     keys = parent.select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
     keep = [column] + ([row_id] if row_id and row_id != column else [])
     orphans = child.where(F.col(column).isNotNull()).select(*keep).join(
-        sized_broadcast(keys), F.col(column) == F.col("_parent_key"), "left_anti"
+        keys, F.col(column) == F.col("_parent_key"), "left_anti"
     )
     return orphans
 

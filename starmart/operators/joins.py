@@ -1,8 +1,5 @@
 """Joins of facts to dimensions.
 
-* :func:`sized_broadcast` broadcasts a side only after counting that it holds
-  at most a given number of rows; a larger side is left to a sort-merge join,
-  where adaptive execution splits skewed partitions.
 * :func:`lookup` is a left join that keeps every fact row.  Fact rows whose
   key is NULL can never match, yet an equi-join would still send all of them
   to the single partition of the NULL hash.  They are given a distinct
@@ -19,26 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions above this many rows are joined by sort-merge, not broadcast.
-# Lookups broadcast only a key and a 32-character surrogate key, about 100
-# bytes a row, so the bound keeps a broadcast near 100 MB.
-BROADCAST_MAX_ROWS = 1_000_000
-
 # Prefix of the spread key given to NULL join keys; no real id starts with it.
 _NULL_SPREAD_PREFIX = "\u0000null:"
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` if ``df`` has at most ``max_rows`` rows, else ``df``.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the answer is no.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def spread_null_key(key: Column, spread_by: Column | None) -> Column:
     """``key``, or for a NULL key a unique text that matches nothing."""
     if spread_by is None:
@@ -53,17 +34,16 @@ def lookup(
     dim_key: str,
     columns: Sequence[str],
     spread_by: str | None = None,
-    broadcast: bool | None = None,
+    broadcast: bool = False,
 ) -> DataFrame:
     """Left join ``fact`` to ``dim`` on ``fact_key == dim_key``, adding ``columns``.
 
     ``dim`` must hold at most one row per key.  ``broadcast=True`` is for
-    dimensions of fixed size; ``None`` decides with :func:`sized_broadcast`.
+    dimensions of fixed size; for others adaptive execution chooses the join by
+    the sizes it finds, and splits skewed partitions.
     """
     right = dim.select(F.col(dim_key).alias("_dim_key"), *columns)
-    if broadcast is None:
-        right = sized_broadcast(right)
-    elif broadcast:
+    if broadcast:
         right = F.broadcast(right)
     left_key = spread_null_key(F.col(fact_key), F.col(spread_by) if spread_by else None)
     joined = fact.withColumn("_fact_key", left_key).join(

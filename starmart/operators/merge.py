@@ -3,8 +3,8 @@
 Parquet tables cannot be updated in place, so a merge produces the new table
 as a DataFrame: target rows whose key is not in the batch, plus the batch's
 winning row per key.  The batch's keys are usually few compared to the
-target, so they join as a size-checked broadcast and the target is only
-scanned and filtered, never shuffled.  Writing the result to a new location
+target; adaptive execution then broadcasts them, and the target is scanned
+and filtered where it lies.  Writing the result to a new location
 (see :mod:`starmart.sources.tables`) makes the replacement atomic.
 """
 
@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import try_instant
-from starmart.operators.joins import sized_broadcast
 from starmart.operators.latest import latest_by_key
 
 
@@ -38,19 +37,23 @@ def upsert(
     once).  With ``latest_wins`` a batch row replaces a target row only when
     its ``order`` is not smaller, so re-applying any earlier batch changes
     nothing; without it the incoming row always replaces, even if older.
-    NULL values in the winning row are taken as they are.  Columns present on
-    one side only are kept, NULL on the other.  An empty batch leaves the
-    target as it is.
+    NULL values in the winning row are taken as they are.  Columns that the
+    batch lacks keep the target's values; columns that only the batch has are
+    NULL in other rows.  An empty batch leaves the target as it is.
     """
     keys = _keys(key)
     incoming = latest_by_key(batch, keys, order)
     if target is None:
         return incoming
-    batch_keys = sized_broadcast(incoming.select(*[F.col(k).alias(f"_new_{k}") for k in keys]))
+    batch_keys = incoming.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
     cond = None
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"_new_{k}"))
         cond = c if cond is None else cond & c
+    lacking = [c for c in target.columns if c not in batch.columns]
+    if lacking:
+        stored = target.select(*[F.col(k).alias(f"_new_{k}") for k in keys], *lacking)
+        incoming = incoming.join(stored, cond, "left").drop(*[f"_new_{k}" for k in keys])
     untouched = target.join(batch_keys, cond, "left_anti")
     if not latest_wins:
         return untouched.unionByName(incoming, allowMissingColumns=True)

@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import scd_id
-from starmart.operators.joins import sized_broadcast
 
 VALID_FROM = "dbt_valid_from"
 VALID_TO = "dbt_valid_to"
@@ -87,7 +86,7 @@ def scd2_merge(
         # Only open versions of keys in the batch can change.  Closed versions
         # and the open versions of other keys pass through without a shuffle,
         # so a daily merge costs in proportion to the batch, not the history.
-        batch_keys = sized_broadcast(batch.select(F.col(key).alias("_batch_key")).distinct())
+        batch_keys = batch.select(F.col(key).alias("_batch_key")).distinct()
         in_batch = F.col(key).eqNullSafe(F.col("_batch_key"))
         current = history.where(F.col(VALID_TO).isNull())
         unchanged = history.where(F.col(VALID_TO).isNotNull()).unionByName(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import elapsed_hours, try_instant, utc_date, week_start, whole_days
 from starmart.functions.conversions import ISO_INSTANT_PATTERN
-from starmart.operators.joins import lookup, point_in_time_join, sized_broadcast
+from starmart.operators.joins import lookup, point_in_time_join
 from starmart.operators.ranking import rank_desc
 from starmart.plans.dimensions import DIM_CUSTOMER_SQL, DIM_PRODUCT_SQL, DIM_STORE_SQL
 from starmart.plans.facts import FCT_PAYMENTS_SQL, FCT_SALES_SQL, FLAGGED_PAYMENTS_SQL
@@ -129,13 +129,12 @@ def fulfilment_metrics(milestones: DataFrame, as_of: dt.datetime = AS_OF, stuck_
         F.count(F.when((F.col("status") == "paid") & (F.col("paid_at") < cutoff), F.lit(1)))
         .cast("bigint").alias("stuck_paid"),
     )
-    best = per_store.agg(F.min("avg_hours_to_deliver").alias("_best"))
-    flagged = per_store.join(
-        F.broadcast(best), F.col("avg_hours_to_deliver") == F.col("_best"), "left"
-    )
-    return flagged.select(
+    # One row per store, so all of them fit in one window; each average is
+    # computed once and compared with itself.
+    all_stores = Window.partitionBy(F.lit(1))
+    return per_store.withColumn("_best", F.min("avg_hours_to_deliver").over(all_stores)).select(
         "store_id", "delivered_orders", "avg_hours_to_deliver", "stuck_paid",
-        F.col("_best").isNotNull().alias("fastest"),
+        F.coalesce(F.col("avg_hours_to_deliver") == F.col("_best"), F.lit(False)).alias("fastest"),
     )
 
 
@@ -144,7 +143,7 @@ def weekly_store_growth(sales: DataFrame, dim_store: DataFrame) -> DataFrame:
     sale_day = F.to_date(F.col("date_sk").cast("string"), "yyyyMMdd")
     weekly = (
         sales.select("store_sk", "date_sk", "net_revenue")
-        .join(sized_broadcast(dim_store.select("store_sk", "store_id")), "store_sk", "inner")
+        .join(dim_store.select("store_sk", "store_id"), "store_sk", "inner")
         .groupBy("store_id", week_start(sale_day).alias("week_start"))
         .agg(F.sum("net_revenue").cast(SUM).alias("revenue"))
     )
@@ -208,7 +207,7 @@ def category_margin_vs_discount(current_products: DataFrame, items: DataFrame) -
     )
     product_category = current_products.select(F.col("product_id").alias("_pid"), F.col("category").alias("_cat"))
     lines = items.select("product_id", "discount_pct").join(
-        sized_broadcast(product_category), F.col("product_id") == F.col("_pid"), "inner"
+        product_category, F.col("product_id") == F.col("_pid"), "inner"
     )
     discounts = lines.groupBy("_cat").agg(
         F.avg(F.col("discount_pct").cast("double")).alias("avg_discount_pct"),
@@ -269,7 +268,7 @@ def payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
     ``payments`` are the valid payments (the payments fact).  Refunds count by
     their absolute amount.  ``state`` is 'unpaid' (no payment), 'settled'
-    (balance 0), 'underpaid' or 'overpaid'.  Payments of unknown orders are
+    (balance 0), 'underpaid', 'overpaid', or 'unknown total' if the order has none.  Payments of unknown orders are
     not reported here (see the payments fact).
     """
     a = F.col("amount_paid")
@@ -285,6 +284,7 @@ def payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
     balance = (F.col("total_amount") - net).cast("decimal(24,2)")
     state = (
         F.when(F.col("_oid").isNull(), F.lit("unpaid"))
+        .when(F.col("total_amount").isNull(), F.lit("unknown total"))
         .when(balance == 0, F.lit("settled"))
         .when(balance > 0, F.lit("underpaid"))
         .otherwise(F.lit("overpaid"))
@@ -477,6 +477,7 @@ SELECT o.order_id, o.status, o.total_amount, coalesce(p.payments, 0) AS payments
        CAST(coalesce(p.paid, 0) - coalesce(p.refunded, 0) AS DECIMAL(23,2)) AS net_paid,
        CAST(o.total_amount - (coalesce(p.paid, 0) - coalesce(p.refunded, 0)) AS DECIMAL(24,2)) AS balance,
        CASE WHEN p.order_id IS NULL THEN 'unpaid'
+            WHEN o.total_amount IS NULL THEN 'unknown total'
             WHEN o.total_amount - (coalesce(p.paid, 0) - coalesce(p.refunded, 0)) = 0 THEN 'settled'
             WHEN o.total_amount - (coalesce(p.paid, 0) - coalesce(p.refunded, 0)) > 0 THEN 'underpaid'
             ELSE 'overpaid' END AS state

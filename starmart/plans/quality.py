@@ -21,7 +21,6 @@ from starmart.functions import (
     try_integer,
     try_money,
 )
-from starmart.operators.joins import sized_broadcast
 from starmart.operators.checks import (
     check_no_flagged_in_fact,
     check_no_negative_revenue,
@@ -182,14 +181,14 @@ def run_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.lit("error").alias("severity"),
         F.coalesce(F.col("_failures"), F.lit(0)).cast("bigint").alias("failures"),
     ))
-    # Each parent's key set is size-checked once and shared by its rules.
+    # Each parent's key set is shared by its rules.
     parent_keys = {}
     for i, (model, column, test, parent, field) in numbered:
         if test != "relationships":
             continue
         if (parent, field) not in parent_keys:
             keys = tables[parent].select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
-            parent_keys[(parent, field)] = sized_broadcast(keys)
+            parent_keys[(parent, field)] = keys
         child = tables[model]
         failing = child.where(F.col(column).isNotNull()).select(column).join(
             parent_keys[(parent, field)], F.col(column) == F.col("_parent_key"), "left_anti"

@@ -38,9 +38,11 @@ ORDER = ["fetch_id", "page_no", "record_pos"]
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Pages with their decoded envelope and whether the body is valid JSON."""
     body = F.col("body")
+    # Text after the object would go unnoticed; as an array element it doesn't.
+    whole = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
     return pages.select(
         "entity", "load_run", "fetch_id", "page_no", "fetched_at",
-        F.json_object_keys(body).isNotNull().alias("valid"),
+        (F.json_object_keys(body).isNotNull() & F.coalesce(whole, F.lit(False))).alias("valid"),
         F.from_json(body, ENVELOPE).alias("env"),
     )
 
