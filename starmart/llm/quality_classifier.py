@@ -36,7 +36,7 @@ STEPS = 300
 MIN_PROBABILITY = 0.6
 _RATE = 0.05
 _SHRINKAGE = 1e-5
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 100_000
 
 _LETTERS = re.compile(r"[^\W_]+")
 

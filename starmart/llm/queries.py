@@ -117,9 +117,7 @@ def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_digests(docs: DataFrame) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of every row."""
-    model = bpe_model()
-    encoded = sentencepiece_codec.encode_texts(docs, model).select("doc_id", "ids")
-    return sentencepiece_codec.decode_ids(encoded, model).select(
+    return sentencepiece_codec.encode_texts(docs.select("doc_id", "text"), bpe_model(), decoded="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -28,7 +28,7 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, Stru
 
 SPACE = "▁"
 # Words, and pairs of pieces, that a worker remembers, some 200 bytes each.
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 300_000
 # Texts converted at a time.
 _ROWS = 500
 
@@ -213,9 +213,9 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def _mapped(rows: DataFrame, column: str, result: str, kind: DataType, convert) -> DataFrame:
-    """``rows`` with ``result`` as the last column, made from ``column`` by a function on lists."""
-    kept = [name for name in rows.columns if name != result]
+def _with_columns(rows: DataFrame, column: str, added: dict[str, DataType], convert) -> DataFrame:
+    """``rows`` with columns added at the end, made from ``column`` by a function on Arrow arrays."""
+    kept = [name for name in rows.columns if name not in added]
     chosen = rows.select(*[F.col(f"`{name}`") for name in kept], F.col(column).alias("_input"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,32 +223,41 @@ def _mapped(rows: DataFrame, column: str, result: str, kind: DataType, convert)
             for at in range(0, len(batch), _ROWS):
                 part = batch.slice(at, _ROWS)
                 made = convert(part.column(len(kept)))
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], made], names=[*kept, result])
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], names=[*kept, *added])
 
-    schema = StructType([*chosen.schema.fields[:-1], StructField(result, kind)])
+    schema = StructType([*chosen.schema.fields[:-1], *(StructField(name, kind) for name, kind in added.items())])
     return chosen.mapInArrow(run, schema)
 
 
-def encode_texts(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids", decoded: str | None = None
+) -> DataFrame:
     """``docs`` with column ``ids``, the ids of every whole text; no ids for NULL and empty texts.
 
-    An existing column of that name is replaced; rows and other columns stay.
+    ``decoded`` names a further column with the text that the ids decode to, to
+    check an encoding in the same pass.  Existing columns of these names are
+    replaced; rows and other columns stay.
     """
+    added = {ids: ArrayType(IntegerType())} | ({decoded: StringType()} if decoded else {})
 
-    def convert(texts: pa.Array) -> pa.Array:
-        encode = _codec(model).encode_packed
-        packed = [encode(x.as_py() or "") for x in texts]
-        ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+    def convert(texts: pa.Array) -> list[pa.Array]:
+        codec = _codec(model)
+        packed = [codec.encode_packed(x.as_py() or "") for x in texts]
+        ends = np.cumsum([0, *(len(x) // 4 for x in packed)], dtype=np.int32)
+        made = [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))]
+        if decoded:
+            made.append(pa.array((codec.library.decode(array("i", x).tolist()) for x in packed), pa.string()))
+        return made
 
-    return _mapped(docs, text, ids, ArrayType(IntegerType()), convert)
+    return _with_columns(docs, text, added, convert)
 
 
 def decode_ids(rows: DataFrame, model: bytes, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """``rows`` with column ``text``, decoded from ``ids``; NULL ids give empty text."""
 
-    def convert(lists: pa.Array) -> pa.Array:
+    def convert(lists: pa.Array) -> list[pa.Array]:
         decode = _decoder(model).decode
-        return pa.array((decode([] if x.values is None else x.values.to_numpy().tolist()) for x in lists), pa.string())
+        found = (decode([] if x.values is None else x.values.to_numpy().tolist()) for x in lists)
+        return [pa.array(found, pa.string())]
 
-    return _mapped(rows, ids, text, StringType(), convert)
+    return _with_columns(rows, ids, {text: StringType()}, convert)
