@@ -23,7 +23,7 @@ from starmart.functions import (
 )
 from starmart.functions.conversions import ISO_INSTANT_PATTERN
 from starmart.operators import checks, merge, scd2
-from starmart.operators.latest import current_rows
+from starmart.operators.latest import current_rows, latest_by_key
 from starmart.plans import history, ingestion, insights, quality, reports, runs, staging, sync
 from starmart.plans.history import CUSTOMER_SNAPSHOT_COLUMNS, PRODUCT_SNAPSHOT_COLUMNS
 from starmart.plans.staging import sql_current
@@ -34,6 +34,10 @@ from starmart.sources.feeds import ENTITIES, ENTITY_COLUMNS, INCREMENTAL_ENTITIE
 from starmart.sources.tables import materialize
 from starmart.streaming import feeds as streams
 
+# Entities whose records the API's pages carry.
+PAGED_ENTITIES = ("customers", "products", "orders", "payments")
+
+
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse(spark, data_dir)
 
@@ -321,6 +325,24 @@ def deleted_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.deleted_customer_sales(_lines(wh), wh.dim_customer())
 
 
+def discount_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and discount rate: units, revenue and margin, to see whether discounts pay."""
+    wh = _wh(spark, data_dir)
+    return insights.discount_payoff(_lines(wh), wh.dim_product())
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by month of first purchase: how many buy again in later months."""
+    return insights.customer_retention(_lines(_wh(spark, data_dir)))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought in the same order, and how much more often than by chance."""
+    lines = _wh(spark, data_dir).staged("order_items").select("order_id", "product_id")
+    baskets = materialize(lines.dropna().distinct(), "baskets", root=new_run_dir(spark, "baskets"))
+    return insights.products_bought_together(baskets)
+
+
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order totals beside net payments: settled, underpaid, overpaid or unpaid."""
     wh = _wh(spark, data_dir)
@@ -460,6 +482,51 @@ def ingest_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cursors
 
 
+def _lake_with_pages(spark: SparkSession, data_dir: str) -> ingestion.LakeStore:
+    """Lake of the feeds' current rows, with the columns that page records carry merged in."""
+    records = pages.read_pages(_pages(spark, data_dir))
+    kept = merge.filter_by_cursor_state(
+        records, _cursor_state(spark, data_dir), "entity",
+        try_instant(F.try_element_at(F.col("record"), F.lit("updated_at"))),
+    )
+    store = ingestion.LakeStore(spark, new_run_dir(spark, "lake"))
+    # One row per entity.
+    carried = {r["entity"]: r["columns"] for r in pages.first_record_columns(records).collect()}
+    for entity in PAGED_ENTITIES:
+        current = current_rows(read_feed(spark, data_dir, entity))
+        store.write(entity, current)
+        columns = [c for c in carried.get(entity, []) if c in current.columns and c != "id"]
+        rows = pages.records_as_rows(kept.where(F.col("entity") == entity), ["id", *columns])
+        rows = rows.where(F.col("id").isNotNull()).withColumn("_arrival", F.struct(*pages.ORDER))
+        batch = latest_by_key(rows, "id", "_arrival").select("id", *columns)
+        ingestion.apply_batch(store, entity, batch, latest_wins=False, order="id")
+    return store
+
+
+def merge_partial_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lake value, by column, after merging page records that carry only some columns."""
+    store, out = _lake_with_pages(spark, data_dir), None
+    for entity in PAGED_ENTITIES:
+        table = store.read(entity)
+        columns = [c for c in table.columns if c not in ("id", "load_run", "load_seq")]
+        values = table.unpivot("id", columns, "column_name", "value").select(F.lit(entity).alias("entity"), "*")
+        out = values if out is None else out.unionByName(values)
+    return out
+
+
+def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lake values that staging cannot convert; the other rows are staged."""
+    use_utc(spark)
+    store, root = _lake_with_pages(spark, data_dir), new_run_dir(spark, "quarantine")
+    out = None
+    for entity, conversions in quality.CONVERSIONS.items():
+        rows = store.read(entity) if entity in PAGED_ENTITIES else current_rows(read_feed(spark, data_dir, entity))
+        held_back = quality.invalid_raw_values(rows, f"erp_{entity}", conversions)
+        out = held_back if out is None else out.unionByName(held_back)
+        materialize(staging.STAGERS[entity](rows.where(quality.is_convertible(conversions))), f"stg_{entity}", root=root)
+    return materialize(out, "raw_quarantine", root=root)
+
+
 def _last_run(feeds_: dict[str, DataFrame]) -> int:
     maxima = [f.agg(F.max("load_run")).first()[0] for f in feeds_.values()]
     return max(m for m in maxima if m is not None)
@@ -504,8 +571,10 @@ def sync_incremental(spark: SparkSession, data_dir: str, as_of_run: int = 1000)
     return synced.select("id", "load_seq")
 
 
-def sync_lake_to_warehouse(spark: SparkSession, data_dir: str, as_of_run: int = 1000) -> DataFrame:
-    """Warehouse keys after copying all eight lake entities."""
+def _synced_stores(
+    spark: SparkSession, data_dir: str, as_of_run: int
+) -> tuple[ingestion.LakeStore, ingestion.LakeStore]:
+    """The lake, and a warehouse of an earlier run after copying all lake entities to it."""
     feeds_ = _feeds(spark, data_dir)
     lake = ingestion.LakeStore(spark, new_run_dir(spark, "lake"))
     ingestion.ingest_runs(lake, feeds_, [(1, _last_run(feeds_))])
@@ -513,9 +582,20 @@ def sync_lake_to_warehouse(spark: SparkSession, data_dir: str, as_of_run: int =
     for e, f in feeds_.items():
         warehouse.write(e, current_rows(f, as_of_run))
     sync.sync_all(lake, warehouse)
+    return lake, warehouse
+
+
+def sync_lake_to_warehouse(spark: SparkSession, data_dir: str, as_of_run: int = 1000) -> DataFrame:
+    """Warehouse keys after copying all eight lake entities."""
+    _, warehouse = _synced_stores(spark, data_dir, as_of_run)
     return ingestion.lake_keys(warehouse).select("entity", "id", "load_seq")
 
 
+def repair_warehouse_copy(spark: SparkSession, data_dir: str, as_of_run: int = 1000) -> DataFrame:
+    """Lake rows that the incremental copy left missing or outdated, now copied."""
+    return sync.repair(*_synced_stores(spark, data_dir, as_of_run))
+
+
 def materialize_dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store dimension published as a replaced table and read back."""
     dim = Warehouse(spark, data_dir, cut_lineage=False).dim_store()
@@ -593,6 +673,14 @@ def daily_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.daily_run(spark, data_dir, new_run_dir(spark, "daily"))
 
 
+def incremental_daily_run(spark: SparkSession, data_dir: str, run: int = 1096) -> DataFrame:
+    """Mart rows that change when one day's feed rows reach yesterday's warehouse."""
+    use_utc(spark)
+    root = new_run_dir(spark, "kept-warehouse")
+    yesterday = runs.apply_runs(spark, data_dir, root, 1, run - 1)
+    return runs.changed_mart_rows(yesterday, runs.apply_runs(spark, data_dir, root, run, run))
+
+
 # masking and keys over every raw row ----------------------------------------
 def mask_pii(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw customer row with its personal data masked."""

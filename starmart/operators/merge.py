@@ -1,8 +1,9 @@
 """Keyed merges (upserts) and extraction cursors.
 
-Parquet tables cannot be updated in place, so a merge produces the new table
-as a DataFrame: target rows whose key is not in the batch, plus the batch's
-winning row per key.  The batch's keys are usually few compared to the
+Parquet tables cannot be updated in place.  :func:`changed_rows` gives the rows
+that a merge adds or replaces, to be written beside the table; :func:`upsert`
+gives the whole new table: target rows whose key is not in the batch, plus the
+batch's winning row per key.  The batch's keys are usually few compared to the
 target; adaptive execution then broadcasts them, and the target is scanned
 and filtered where it lies.  Writing the result to a new location
 (see :mod:`starmart.sources.tables`) makes the replacement atomic.
@@ -64,6 +65,34 @@ def upsert(
     return untouched.unionByName(winners, allowMissingColumns=True)
 
 
+def changed_rows(
+    target: DataFrame,
+    batch: DataFrame,
+    key: str = "id",
+    order: str = "load_seq",
+    latest_wins: bool = True,
+) -> DataFrame:
+    """The whole rows that merging ``batch`` adds to ``target`` or replaces there.
+
+    Rules are those of :func:`upsert`; with ``latest_wins``, rows that the
+    target already holds in the same or a later ``order`` are left out.
+    """
+    incoming = latest_by_key(batch, key, order)
+    lacking = [c for c in target.columns if c not in batch.columns]
+    if not (latest_wins or lacking):
+        return incoming
+    compared = [F.col(order).alias("_stored_order")] if latest_wins else []
+    same = F.col(key).eqNullSafe(F.col("_stored_key"))
+    # Few target rows compete with the batch; the others are filtered where they lie.
+    stored = target.select(F.col(key).alias("_stored_key"), *compared, *lacking).join(
+        batch.select(key).distinct(), same, "left_semi"
+    )
+    joined = incoming.join(stored, same, "left")
+    if latest_wins:
+        joined = joined.where(F.col("_stored_order").isNull() | (F.col(order) > F.col("_stored_order")))
+    return joined.drop("_stored_key", "_stored_order")
+
+
 def incremental_filter(df: DataFrame, cursor: Column | str, watermark: Column | dt.datetime | None) -> DataFrame:
     """Rows changed strictly after the watermark; every row when there is none.
 

@@ -51,6 +51,10 @@ def empty_history(batch: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame
     return spark.createDataFrame([], shape.schema)
 
 
+def _attributes(batch: DataFrame, key: str, updated_at: str, run: str | None, attrs: Sequence[str] | None) -> list[str]:
+    return [c for c in batch.columns if c not in (key, updated_at, run)] if attrs is None else list(attrs)
+
+
 def scd2_merge(
     history: DataFrame | None,
     batch: DataFrame,
@@ -59,19 +63,51 @@ def scd2_merge(
     run: str | None = None,
     attrs: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Apply a batch of snapshot rows to a type-2 history.
+    """Apply a batch of snapshot rows to a type-2 history; the whole new history.
 
     ``batch`` holds at most one row per key and run; ``run`` orders runs (omit
     it for a single-run batch).  ``updated_at`` must be a timestamp column.
     ``attrs`` are the attribute columns to keep (default: every batch column
     but the key, run and ``updated_at``).
     """
-    if attrs is None:
-        attrs = [c for c in batch.columns if c not in (key, updated_at, run)]
-    attrs = list(attrs)
+    versions = _versions(history, batch, key, updated_at, run, attrs).drop("_prior")
+    if history is None:
+        return versions
+    # Closed versions and the open versions of other keys pass through without a shuffle.
+    batch_keys = batch.select(F.col(key).alias("_batch_key")).distinct()
+    is_open = F.col(VALID_TO).isNull()
+    untouched = history.where(~is_open).unionByName(
+        history.where(is_open).join(batch_keys, F.col(key).eqNullSafe(F.col("_batch_key")), "left_anti")
+    )
+    return untouched.select(*versions.columns).unionByName(versions)
+
+
+def scd2_changes(
+    history: DataFrame | None,
+    batch: DataFrame,
+    key: str,
+    updated_at: str = "updated_at",
+    run: str | None = None,
+    attrs: Sequence[str] | None = None,
+) -> DataFrame:
+    """Only the versions that :func:`scd2_merge` opens or closes; they replace those of equal ``dbt_scd_id``."""
+    versions = _versions(history, batch, key, updated_at, run, attrs)
+    return versions.where((F.col("_prior") == 0) | F.col(VALID_TO).isNotNull()).drop("_prior")
+
+
+def _versions(
+    history: DataFrame | None,
+    batch: DataFrame,
+    key: str,
+    updated_at: str,
+    run: str | None,
+    attrs: Sequence[str] | None,
+) -> DataFrame:
+    """Versions of the batch's keys from the open one on; ``_prior`` is 1 for those the history had."""
+    attrs = _attributes(batch, key, updated_at, run, attrs)
     order = F.col(run) if run is not None else F.lit(0)
 
-    events = batch.select(
+    sequence = events = batch.select(
         key,
         *attrs,
         F.col(updated_at).cast("timestamp").alias("_u"),
@@ -79,20 +115,11 @@ def scd2_merge(
         F.lit(0).alias("_prior"),
         F.lit(None).cast("string").alias(SCD_ID),
     )
-    if history is None:
-        unchanged = None
-        sequence = events
-    else:
-        # Only open versions of keys in the batch can change.  Closed versions
-        # and the open versions of other keys pass through without a shuffle,
-        # so a daily merge costs in proportion to the batch, not the history.
+    if history is not None:
+        # Only open versions of keys in the batch can change.
         batch_keys = batch.select(F.col(key).alias("_batch_key")).distinct()
-        in_batch = F.col(key).eqNullSafe(F.col("_batch_key"))
         current = history.where(F.col(VALID_TO).isNull())
-        unchanged = history.where(F.col(VALID_TO).isNotNull()).unionByName(
-            current.join(batch_keys, in_batch, "left_anti")
-        ).select(key, *attrs, *HISTORY_COLUMNS)
-        prior = current.join(batch_keys, in_batch, "left_semi").select(
+        prior = current.join(batch_keys, F.col(key).eqNullSafe(F.col("_batch_key")), "left_semi").select(
             key,
             *attrs,
             F.col(VALID_FROM).alias("_u"),
@@ -118,14 +145,12 @@ def scd2_merge(
         .where(F.col("_opens"))
         .withColumn(VALID_TO, F.lead("_u").over(in_order))
     )
-    versions = versions.select(
+    return versions.select(
         key,
         *attrs,
         F.coalesce(F.col(SCD_ID), scd_id(F.col(key), F.col("_u"))).alias(SCD_ID),
         F.col("_u").alias(UPDATED_AT),
         F.col("_u").alias(VALID_FROM),
         VALID_TO,
+        "_prior",
     )
-    if unchanged is None:
-        return versions
-    return unchanged.unionByName(versions)

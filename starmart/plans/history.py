@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.latest import current_row_changes
-from starmart.operators.scd2 import SCD_ID, UPDATED_AT, VALID_FROM, VALID_TO, scd2_merge
+from starmart.operators.scd2 import SCD_ID, UPDATED_AT, VALID_FROM, VALID_TO, scd2_changes, scd2_merge
 from starmart.plans.staging import STG_CUSTOMERS_SQL, STG_PRODUCTS_SQL, stg_customers, stg_products
 
 RUN = "load_run"
@@ -49,16 +49,31 @@ def load_history(
     """Apply successive loads of daily runs to a published history table.
 
     The staged current-row changes of the whole feed are derived once and
-    published; each load then reads the history as last published, merges
-    the changes of its runs (only open versions take part) and publishes a
-    new version.  The history is carried from load to load and never rebuilt
-    from raw rows.  ``store`` is a :class:`starmart.plans.ingestion.LakeStore`.
+    published; each load then adds the versions that its runs open or close.
+    The history is carried from load to load, never rewritten or rebuilt from
+    raw rows.  ``store`` is a :class:`starmart.plans.ingestion.LakeStore`.
     """
     changes = store.write(f"{name}_changes", stager(current_row_changes(raw), keep=[RUN]))
     for first, last in loads:
         batch = changes.where((F.col(RUN) >= F.lit(first)) & (F.col(RUN) <= F.lit(last)))
-        store.write(name, scd2_merge(store.read(name), batch, key, "updated_at", run=RUN))
-    return store.read(name)
+        store.add(name, scd2_changes(store.read(name, SCD_ID), batch, key, "updated_at", run=RUN), SCD_ID)
+    return store.read(name, SCD_ID)
+
+
+def extend_history(store, name: str, before: DataFrame | None, batch: DataFrame, stager, key: str) -> DataFrame:
+    """Apply the raw rows of new runs to a kept history.
+
+    ``before`` is the lake table that the runs came upon: a run's snapshot only
+    changes where a row is newer than the one the lake held.
+    """
+    rows = batch.withColumn("_held", F.lit(False))
+    if before is not None:
+        ids = batch.select(F.col("id").alias("_batch_id")).distinct()
+        held = before.join(ids, F.col("id") == F.col("_batch_id"), "left_semi")
+        rows = rows.unionByName(held.select(*batch.columns, F.lit(True).alias("_held")))
+    rows = current_row_changes(rows).where(~F.col("_held")).drop("_held")
+    changes = scd2_changes(store.read(name, SCD_ID), stager(rows, keep=[RUN]), key, "updated_at", run=RUN)
+    return store.add(name, changes, SCD_ID)
 
 
 def yearly_loads(last_run: int, runs_per_load: int = 365) -> list[tuple[int, int]]:

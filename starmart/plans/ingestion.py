@@ -1,8 +1,8 @@
 """Ingestion: apply extraction batches to the lake, then save cursors.
 
-The lake holds one keyed, all-text table per entity.  Each load merges a
-batch into an entity's table (:func:`starmart.operators.merge.upsert`) and
-publishes the result as a new version; only after every lake table of the
+The lake holds one keyed, all-text table per entity.  Each load writes only the
+rows that its batch adds or replaces (:func:`starmart.operators.merge.changed_rows`)
+beside the table, and readers put them in place; only after every lake table of the
 load is published are the cursors saved, also as a new version of the state
 table.  A stop between the two therefore leaves the lake ahead of its
 cursors, and re-applying the batch is harmless because the latest arrival
@@ -23,10 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from starmart.operators.merge import advance_watermarks, max_cursor, upsert
+from starmart.operators.latest import latest_by_key
+from starmart.operators.merge import advance_watermarks, changed_rows, max_cursor, upsert
 from starmart.sources.feeds import ENTITIES, INCREMENTAL_ENTITIES
 from starmart.plans.staging import sql_current
-from starmart.sources.tables import latest_version, publish
+from starmart.sources.tables import CHANGE_NUMBER, latest_version, publish, table_parts
+
+# After so many loads a table is written anew, so that readers have few changes to put in place.
+MAX_CHANGES = 30
 
 STATE_SCHEMA = StructType([
     StructField("entity_name", StringType()),
@@ -45,9 +49,25 @@ class LakeStore:
     def _dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def read(self, entity: str) -> DataFrame | None:
-        version = latest_version(self.spark, self._dir(entity))
-        return self.spark.read.parquet(version) if version else None
+    def read(self, entity: str, key: str = "id") -> DataFrame | None:
+        """The table with the changes of all loads in place; None if there is none."""
+        version, changes = table_parts(self.spark, self._dir(entity))
+        if version is None:
+            return None
+        table = self.spark.read.parquet(version)
+        if not changes:
+            return table
+        added = self.spark.read.option("mergeSchema", "true").parquet(*changes)
+        return upsert(table, added, key, CHANGE_NUMBER, latest_wins=False).drop(CHANGE_NUMBER)
+
+    def add(self, entity: str, rows: DataFrame, key: str = "id") -> DataFrame:
+        """Add rows, or replace those of the same key, writing nothing else."""
+        version, changes = table_parts(self.spark, self._dir(entity))
+        if version is None:
+            return self.write(entity, rows)
+        publish(rows, self._dir(entity), changes=True)
+        table = self.read(entity, key)
+        return self.write(entity, table) if len(changes) >= MAX_CHANGES else table
 
     def write(self, entity: str, df: DataFrame) -> DataFrame:
         return self.spark.read.parquet(publish(df, self._dir(entity)))
@@ -77,9 +97,11 @@ class LakeStore:
 
 def apply_batch(store: LakeStore, entity: str, batch: DataFrame, latest_wins: bool = True,
                 order: str = "load_seq") -> DataFrame:
-    """Merge one entity's batch into its lake table and publish the new version."""
-    merged = upsert(store.read(entity), batch, "id", order, latest_wins=latest_wins)
-    return store.write(entity, merged)
+    """Merge one entity's batch into its lake table, writing only the rows that change."""
+    table = store.read(entity)
+    if table is None:
+        return store.write(entity, latest_by_key(batch, "id", order))
+    return store.add(entity, changed_rows(table, batch, "id", order, latest_wins))
 
 
 def entity_maxima(batches: dict[str, DataFrame]) -> DataFrame | None:

@@ -263,6 +263,83 @@ def category_revenue_as_of(linked: DataFrame) -> DataFrame:
 
 
 
+def discount_payoff(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Units, revenue and margin per category and discount rate.
+
+    Category and cost are those of the product version valid at the sale.
+    Margins count only lines with a quantity, revenue and cost.
+    """
+    sold = point_in_time_join(
+        lines, dim_product, "product_id", "product_id", "sale_ts", ["category", "cost"], fact_id="order_item_id"
+    )
+    costed = F.col("quantity").isNotNull() & F.col("net_revenue").isNotNull() & F.col("cost").isNotNull()
+    costed_revenue = F.sum(F.when(costed, F.col("net_revenue")))
+    grouped = sold.groupBy("category", "discount_pct").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("net_revenue").cast(SUM).alias("revenue"),
+        F.count(F.when(costed, 1)).alias("costed_lines"),
+        F.sum(F.when(costed, F.col("quantity") * F.col("cost"))).cast("decimal(33,2)").alias("cost"),
+        costed_revenue.cast(SUM).alias("_costed_revenue"),
+    )
+    margin = (F.col("_costed_revenue") - F.col("cost")).cast("decimal(34,2)")
+    return grouped.select(
+        "category", "discount_pct", "lines", "units",
+        (F.col("units").cast("double") / F.col("lines")).alias("units_per_line"),
+        "revenue", "costed_lines", "cost", margin.alias("margin"),
+        F.when(F.col("_costed_revenue") != 0, margin.cast("double") / F.col("_costed_revenue").cast("double"))
+        .alias("margin_rate"),
+    )
+
+
+def customer_retention(lines: DataFrame) -> DataFrame:
+    """How many customers of each month of first purchase buy again in later months, and for how much."""
+    monthly = (
+        lines.where(F.col("customer_id").isNotNull() & F.col("sale_ts").isNotNull())
+        .groupBy("customer_id", F.trunc(utc_date("sale_ts"), "month").alias("month"))
+        .agg(F.sum("net_revenue").alias("revenue"))
+    )
+    # A customer has one row a month here, so no customer is large.
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    active = (
+        monthly.withColumn("cohort_month", first)
+        .groupBy("cohort_month", since.cast("int").alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").cast(SUM).alias("revenue"))
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "active_customers", "cohort_size",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "revenue",
+    )
+
+
+def products_bought_together(baskets: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than by chance.
+
+    ``baskets`` has each (order_id, product_id) once, without NULLs, and is
+    read several times.  Pairs are made order by order, so their number grows
+    with the lines of an order, not with a product's orders.
+    """
+    orders = baskets.select("order_id").distinct().count()
+    holding = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    other = baskets.select(F.col("order_id").alias("_order"), F.col("product_id").alias("product_b"))
+    pairs = (
+        baskets.withColumnRenamed("product_id", "product_a")
+        .join(other, (F.col("order_id") == F.col("_order")) & (F.col("product_a") < F.col("product_b")))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    for side in ("a", "b"):
+        counts = holding.select(F.col("product_id").alias(f"product_{side}"), F.col("n").alias(f"orders_{side}"))
+        pairs = pairs.join(counts, f"product_{side}")
+    chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return pairs.select(
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+        (F.col("orders_together") * F.lit(float(orders)) / chance).alias("lift"),
+    )
+
+
 def payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Per order: its total beside what was paid and refunded, and the balance left.
 
@@ -496,3 +573,51 @@ FROM (SELECT load_run, load_seq,
 GROUP BY load_run"""
     for e in ENTITIES
 )
+
+DISCOUNT_PAYOFF_SQL = f"""
+WITH s AS (
+  SELECT l.*, dp.category, dp.cost AS unit_cost,
+         l.quantity IS NOT NULL AND l.net_revenue IS NOT NULL AND dp.cost IS NOT NULL AS costed
+  FROM ({SALE_LINES_SQL}) l
+  LEFT JOIN ({DIM_PRODUCT_SQL}) dp ON dp.product_id = l.product_id
+       AND l.sale_ts >= dp.valid_from AND (dp.valid_to IS NULL OR l.sale_ts < dp.valid_to)
+), g AS (
+  SELECT category, discount_pct, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+         CAST(sum(net_revenue) AS DECIMAL(22,2)) AS revenue, count(*) FILTER (WHERE costed) AS costed_lines,
+         CAST(sum(quantity * unit_cost) FILTER (WHERE costed) AS DECIMAL(33,2)) AS cost,
+         CAST(sum(net_revenue) FILTER (WHERE costed) AS DECIMAL(22,2)) AS costed_revenue
+  FROM s GROUP BY ALL
+)
+SELECT category, discount_pct, lines, units, CAST(units AS DOUBLE) / lines AS units_per_line, revenue, costed_lines,
+       cost, costed_revenue - cost AS margin,
+       CAST(costed_revenue - cost AS DOUBLE) / nullif(CAST(costed_revenue AS DOUBLE), 0) AS margin_rate
+FROM g
+"""
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH s AS (
+  SELECT customer_id, CAST(date_trunc('month', sale_ts) AS DATE) AS month, net_revenue
+  FROM ({SALE_LINES_SQL}) WHERE customer_id IS NOT NULL AND sale_ts IS NOT NULL
+), c AS (SELECT customer_id, min(month) AS cohort_month FROM s GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+       count(DISTINCT customer_id) AS active_customers, cohort_size,
+       count(DISTINCT customer_id) / cohort_size AS retention,
+       CAST(sum(net_revenue) AS DECIMAL(22,2)) AS revenue
+FROM s JOIN c USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, months_since, cohort_size
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH b AS (
+  SELECT DISTINCT order_id, product_id FROM ({STG_ORDER_ITEMS_SQL})
+  WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+), n AS (SELECT product_id, count(*) AS orders FROM b GROUP BY product_id),
+pairs AS (
+  SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together
+  FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY ALL
+)
+SELECT product_a, product_b, orders_together, na.orders AS orders_a, nb.orders AS orders_b,
+       CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM b) / (CAST(na.orders AS DOUBLE) * nb.orders) AS lift
+FROM pairs JOIN n na ON na.product_id = product_a JOIN n nb ON nb.product_id = product_b
+"""

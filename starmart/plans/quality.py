@@ -9,8 +9,10 @@ per rule with its failure count.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import (
@@ -297,6 +299,13 @@ _READERS = {
 }
 
 
+def is_convertible(conversions: list[tuple[str, str]]) -> Column:
+    """Whether staging can convert every value of a raw row."""
+    return reduce(
+        and_, (F.col(c).isNull() | _READERS[kind](F.col(c)).isNotNull() for c, kind in conversions)
+    )
+
+
 def invalid_raw_values(
     current: DataFrame,
     table_name: str,

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from starmart.functions import try_instant
 from starmart.operators.merge import filter_by_cursor_state, upsert
 from starmart.plans import quality
-from starmart.plans.history import load_history, yearly_loads
-from starmart.plans.ingestion import LakeStore, save_cursors
+from starmart.plans.history import extend_history, load_history, yearly_loads
+from starmart.plans.ingestion import LakeStore, ingest_runs, save_cursors
 from starmart.plans.staging import stg_customers, stg_products
 from starmart.plans.warehouse import Warehouse
 from starmart.sources import pages as page_source
@@ -24,6 +24,23 @@ from starmart.sources.feeds import ENTITIES, ENTITY_COLUMNS, read_feed
 from starmart.sources.tables import publish, read_published
 
 
+HISTORIES = (("customers", stg_customers, "customer_id"), ("products", stg_products, "product_id"))
+
+# Surrogate key of every mart that is built from the feeds.
+MART_KEYS = {
+    "dim_customer": "customer_sk",
+    "dim_product": "product_sk",
+    "dim_store": "store_sk",
+    "dim_employee": "employee_sk",
+    "dim_payment_method": "payment_method_sk",
+    "fct_sales": "sales_sk",
+    "fct_payments": "payment_sk",
+    "fct_inventory_daily": "inventory_sk",
+    "fct_order_lifecycle": "lifecycle_sk",
+    "flagged_payments": "flagged_payment_sk",
+}
+
+
 def build_marts(wh: Warehouse, root: str) -> DataFrame:
     """Publish dimensions, then facts and quarantine, as replaced tables under ``root``.
 
@@ -102,14 +119,14 @@ def daily_run(spark: SparkSession, data_dir: str, root: str, run_at: dt.datetime
             rows, f"erp_{entity}", quality.CONVERSIONS[entity], row_keys=("id", "load_seq")
         )
         bad = invalid if bad is None else bad.unionByName(invalid)
-        cleaned[entity] = rows.join(invalid.select("id", "load_seq"), ["id", "load_seq"], "left_anti")
+        cleaned[entity] = rows.where(quality.is_convertible(quality.CONVERSIONS[entity]))
     publish(bad, f"{root}/raw_quarantine")
 
     # Histories are kept as tables and extended load by load; the page runs
     # arrive as the newest runs of the last load.
     kept = LakeStore(spark, f"{root}/history")
     histories = {}
-    for entity, stager, key in (("customers", stg_customers, "customer_id"), ("products", stg_products, "product_id")):
+    for entity, stager, key in HISTORIES:
         last = cleaned[entity].agg(F.max("load_run")).first()[0] or 0
         histories[entity] = load_history(kept, entity, cleaned[entity], stager, key, yearly_loads(last))
 
@@ -118,3 +135,52 @@ def daily_run(spark: SparkSession, data_dir: str, root: str, run_at: dt.datetime
     report = quality.run_checks(marts_from(spark, f"{root}/marts"))
     location = publish(report, f"{root}/check_report")
     return spark.read.parquet(location)
+
+
+def apply_runs(
+    spark: SparkSession, data_dir: str, root: str, first: int, last: int, run_at: dt.datetime | None = None
+) -> dict[str, DataFrame]:
+    """Bring the warehouse kept under ``root`` up to date with the feed rows of some runs.
+
+    Only rows of runs ``first`` to ``last`` are read from the feeds.  The lake
+    takes them up, then its cursors advance, the kept histories are extended,
+    and the marts are built from both and published.  Returns the marts.
+    Applying runs again changes nothing.
+    """
+    feeds = {entity: read_feed(spark, data_dir, entity) for entity in ENTITIES}
+    lake, kept = LakeStore(spark, f"{root}/lake"), LakeStore(spark, f"{root}/history")
+    before = {entity: lake.read(entity) for entity, _, _ in HISTORIES}
+    ingest_runs(lake, feeds, [(first, last)], run_at)
+    histories = {}
+    for entity, stager, key in HISTORIES:
+        batch = feeds[entity].where(F.col("load_run").between(first, last))
+        histories[entity] = extend_history(kept, entity, before[entity], batch, stager, key)
+    tables = {entity: lake.read(entity) for entity in ENTITIES}
+    wh = Warehouse(spark, data_dir, run_at=run_at, raw_tables=tables, histories=histories, one_row_per_id=True)
+    build_marts(wh, f"{root}/marts")
+    return marts_from(spark, f"{root}/marts")
+
+
+def changed_mart_rows(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Rows that differ between two builds of the marts: ``table_name, row_key, change``.
+
+    ``change`` is 'added', 'removed' or 'changed'.  NULLs are equal, and the
+    time at which a payment was flagged doesn't count.
+    """
+    found = None
+    for name, key in MART_KEYS.items():
+        compared = [c for c in after[name].columns if c not in (key, "flagged_at")]
+        old = before[name].select(F.col(key).alias("_old_key"), F.struct(*compared).alias("_old"))
+        new = after[name].select(F.col(key).alias("_new_key"), F.struct(*compared).alias("_new"))
+        change = (
+            F.when(F.col("_old_key").isNull(), "added")
+            .when(F.col("_new_key").isNull(), "removed")
+            .when(~F.col("_old").eqNullSafe(F.col("_new")), "changed")
+        )
+        rows = (
+            old.join(new, F.col("_old_key") == F.col("_new_key"), "full_outer")
+            .select(F.lit(name).alias("table_name"), F.coalesce("_new_key", "_old_key").alias("row_key"), change.alias("change"))
+            .where(F.col("change").isNotNull())
+        )
+        found = rows if found is None else found.unionByName(rows)
+    return found

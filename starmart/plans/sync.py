@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import try_instant
 from starmart.functions.conversions import ISO_INSTANT_PATTERN
-from starmart.operators.merge import upsert
-from starmart.plans.ingestion import LakeStore
+from starmart.plans.ingestion import LakeStore, apply_batch
 from starmart.plans.staging import sql_current
 from starmart.sources.feeds import ENTITIES, INCREMENTAL_ENTITIES
 
@@ -24,7 +23,7 @@ def changed_since(lake: DataFrame, warehouse: DataFrame | None, cursor: str = "u
     """Lake rows whose cursor is at or after the warehouse's greatest cursor value.
 
     The warehouse maximum is a single value; it is read with a one-row
-    aggregate and compared as a literal, so the filter is pushed to the scan.
+    aggregate and compared as a literal.
     """
     if warehouse is None:
         return lake
@@ -40,16 +39,14 @@ def sync_incremental(store: LakeStore, entity: str, lake: DataFrame, warehouse_b
         store.write(entity, warehouse_before)
     current = store.read(entity)
     batch = changed_since(lake, current)
-    merged = upsert(current, batch, "id", "load_seq", latest_wins=False)
-    return store.write(entity, merged)
+    return apply_batch(store, entity, batch, latest_wins=False)
 
 
 def sync_full(store: LakeStore, entity: str, source: DataFrame, warehouse_before: DataFrame | None = None) -> DataFrame:
     """Merge the whole source into the warehouse copy; ids that left the source stay."""
     if warehouse_before is not None:
         store.write(entity, warehouse_before)
-    merged = upsert(store.read(entity), source, "id", "load_seq", latest_wins=False)
-    return store.write(entity, merged)
+    return apply_batch(store, entity, source, latest_wins=False)
 
 
 def sync_all(lake: LakeStore, warehouse: LakeStore) -> None:
@@ -64,6 +61,35 @@ def sync_all(lake: LakeStore, warehouse: LakeStore) -> None:
             sync_full(warehouse, entity, source)
 
 
+def outdated_copies(lake: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """Ids whose lake row the warehouse lacks or holds in another version, whatever their update times."""
+    held = warehouse.select(F.col("id").alias("_id"), F.col("load_seq").alias("warehouse_load_seq"))
+    return (
+        lake.select("id", F.col("load_seq").alias("lake_load_seq"))
+        .join(held, F.col("id") == F.col("_id"), "left")
+        .where(~F.col("lake_load_seq").eqNullSafe(F.col("warehouse_load_seq")))
+        .select(
+            "id",
+            F.when(F.col("_id").isNull(), "missing").otherwise("outdated").alias("problem"),
+            "lake_load_seq",
+            "warehouse_load_seq",
+        )
+    )
+
+
+def repair(lake: LakeStore, warehouse: LakeStore, entities=ENTITIES) -> DataFrame:
+    """Copy every row that the warehouse lacks or holds in another version; the rows found, by entity."""
+    found = None
+    for entity in entities:
+        rows = outdated_copies(lake.read(entity), warehouse.read(entity)).select(F.lit(entity).alias("entity"), "*")
+        found = rows if found is None else found.unionByName(rows)
+    found = warehouse.write("_repaired", found)
+    for entity in entities:
+        ids = found.where(F.col("entity") == entity).select("id")
+        apply_batch(warehouse, entity, lake.read(entity).join(ids, "id", "left_semi"), latest_wins=False)
+    return found
+
+
 # DuckDB statements of the warehouse copies, used in tests.
 _SQL_INSTANT = (
     "CASE WHEN regexp_full_match({c}, '" + ISO_INSTANT_PATTERN[1:-1] + "') "
@@ -98,3 +124,11 @@ SYNC_INCREMENTAL_PAYMENTS_SQL = f"SELECT id, load_seq FROM ({_sql_incremental('p
 SYNC_LAKE_TO_WAREHOUSE_SQL = "\nUNION ALL\n".join(
     _sql_incremental(e, 1000) if e in INCREMENTAL_ENTITIES else _sql_full(e, 1000) for e in ENTITIES
 )
+REPAIR_WAREHOUSE_COPY_SQL = f"""
+WITH wh AS ({SYNC_LAKE_TO_WAREHOUSE_SQL}),
+lake AS ({" UNION ALL ".join(f"SELECT '{e}' AS entity, id, load_seq FROM {sql_current('erp_' + e)}" for e in ENTITIES)})
+SELECT l.entity, l.id, CASE WHEN w.id IS NULL THEN 'missing' ELSE 'outdated' END AS problem,
+       l.load_seq AS lake_load_seq, w.load_seq AS warehouse_load_seq
+FROM lake l LEFT JOIN wh w ON w.entity = l.entity AND w.id = l.id
+WHERE w.load_seq IS DISTINCT FROM l.load_seq
+"""

@@ -29,6 +29,7 @@ class Warehouse:
     ``raw_tables`` replaces the raw rows of some entities (for instance a
     lake that already holds newer rows landed from the API); ``histories``
     supplies kept customer or product histories instead of replaying them.
+    ``one_row_per_id`` says that the raw tables hold current rows only.
     """
 
     def __init__(
@@ -39,12 +40,14 @@ class Warehouse:
         cut_lineage: bool = True,
         raw_tables: dict[str, DataFrame] | None = None,
         histories: dict[str, DataFrame] | None = None,
+        one_row_per_id: bool = False,
     ):
         self.spark = use_utc(spark)
         self.data_dir = data_dir
         self.raw_tables = raw_tables or {}
         self.histories = histories or {}
         self.run_at = run_at
+        self.one_row_per_id = one_row_per_id
         self.cut_lineage = cut_lineage
         self._memo: dict[str, DataFrame] = {}
 
@@ -60,6 +63,8 @@ class Warehouse:
         return self._get(f"raw:{entity}", lambda: read_feed(self.spark, self.data_dir, entity))
 
     def current(self, entity: str) -> DataFrame:
+        if self.one_row_per_id:
+            return self.raw(entity)
         return self._get(f"current:{entity}", lambda: current_rows(self.raw(entity)))
 
     def staged(self, entity: str) -> DataFrame:

@@ -75,6 +75,10 @@ CASES = {
     "materialize_dim_store": dimensions.DIM_STORE_SQL,
     "payment_reconciliation": insights.PAYMENT_RECONCILIATION_SQL,
     "feed_freshness": insights.FEED_FRESHNESS_SQL,
+    "discount_payoff": insights.DISCOUNT_PAYOFF_SQL,
+    "customer_retention": insights.CUSTOMER_RETENTION_SQL,
+    "products_bought_together": insights.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "repair_warehouse_copy": sync.REPAIR_WAREHOUSE_COPY_SQL,
 }
 
 

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from starmart import jobs
 from starmart.operators.latest import current_rows
+from starmart.plans import runs
+from starmart.plans.ingestion import LakeStore, apply_batch
+from starmart.plans.warehouse import Warehouse
 from starmart.sources.feeds import ENTITIES, read_feed
+from starmart.sources.tables import table_parts
 
 
 def _rows(df, cols):
@@ -177,3 +181,37 @@ def test_rewind_sets_cursors_back(spark, small_dir, tmp_path):
     cursor = store.read_state().where("entity_name = 'orders'").first().last_updated_at
     expected = feeds["orders"].where("load_run < 900").agg(F.max(try_instant("updated_at"))).first()[0]
     assert cursor == expected
+
+
+def test_a_load_writes_only_what_it_changes_and_a_repeat_changes_nothing(spark, tmp_path):
+    store = LakeStore(spark, str(tmp_path))
+    schema = "id string, city string, load_seq long"
+    apply_batch(store, "stores", spark.createDataFrame([("a", "x", 1), ("b", "y", 2), ("c", "z", 3)], schema))
+    before = {f: f.stat().st_mtime_ns for f in (tmp_path / "stores").rglob("*.parquet")}
+    batch = spark.createDataFrame([("b", None, 5), ("a", "old", 0), ("d", "w", 6)], schema)
+    for _ in range(2):
+        table = apply_batch(store, "stores", batch)
+        assert sorted(table.collect()) == [("a", "x", 1), ("b", None, 5), ("c", "z", 3), ("d", "w", 6)]
+    assert all(f.stat().st_mtime_ns == changed for f, changed in before.items())
+    _, (first, second) = table_parts(spark, str(tmp_path / "stores"))
+    assert spark.read.parquet(first).count() == 2 and spark.read.parquet(second).count() == 0
+
+
+def test_one_day_on_yesterdays_warehouse_equals_a_full_rebuild(spark, small_dir, tmp_path):
+    yesterday = runs.apply_runs(spark, small_dir, str(tmp_path / "kept"), 1, 1095)
+    today = runs.apply_runs(spark, small_dir, str(tmp_path / "kept"), 1096, 1096)
+    runs.build_marts(Warehouse(spark, small_dir), str(tmp_path / "rebuilt"))
+    rebuilt = runs.marts_from(spark, str(tmp_path / "rebuilt"))
+    assert runs.changed_mart_rows(today, rebuilt).count() == 0
+    assert runs.changed_mart_rows(yesterday, today).count() > 0
+    again = runs.apply_runs(spark, small_dir, str(tmp_path / "kept"), 1096, 1096)
+    assert runs.changed_mart_rows(today, again).count() == 0
+
+
+def test_page_columns_merge_and_bad_values_are_held_back(spark, small_dir):
+    merged = jobs.merge_partial_batch(spark, small_dir)
+    assert merged.groupBy("entity", "id", "column_name").count().where("count > 1").count() == 0
+    invalid = jobs.raw_quarantine(spark, small_dir)
+    lake = merged.select(F.concat(F.lit("erp_"), "entity").alias("table_name"), "column_name", "id", "value")
+    paged = invalid.where(F.col("table_name").isin(*[f"erp_{e}" for e in jobs.PAGED_ENTITIES]))
+    assert paged.select(*paged.columns).exceptAll(lake.toDF(*paged.columns)).count() == 0
