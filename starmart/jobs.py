@@ -533,7 +533,7 @@ def _last_run(feeds_: dict[str, DataFrame]) -> int:
 
 
 def ingest_feed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lake keys after replaying every feed batch, with cursors saved after each load."""
+    """Lake keys after replaying every feed batch, with the cursors of every run saved."""
     feeds_ = _feeds(spark, data_dir)
     store = ingestion.LakeStore(spark, new_run_dir(spark, "lake"))
     store.seed_state(_cursor_state(spark, data_dir).limit(0))
@@ -558,7 +558,7 @@ def ingest_replay_from_run(spark: SparkSession, data_dir: str, from_run: int = 9
     last = _last_run(feeds_)
     store = ingestion.LakeStore(spark, new_run_dir(spark, "lake"))
     ingestion.ingest_runs(store, feeds_, [(1, last)])
-    ingestion.rewind(store, feeds_, from_run)
+    ingestion.rewind(store, from_run)
     ingestion.resume_runs(store, feeds_, last)
     return ingestion.lake_keys(store).select("entity", "id", "load_seq")
 

@@ -11,15 +11,17 @@ wins and copies count once.
 Batches may span many daily runs.  Because the merge keeps the latest
 arrival per key whatever order batches come in, applying runs ``a..b`` as one
 batch gives the same lake as applying them one at a time, so a backfill of a
-thousand runs is one distributed job per entity rather than a thousand.
+thousand runs is one distributed job per entity rather than a thousand.  The
+cursors of every run in the batch are saved all the same, so that a backfill
+can start again from any of them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
@@ -32,6 +34,9 @@ from starmart.sources.tables import CHANGE_NUMBER, latest_version, publish, tabl
 # After so many loads a table is written anew, so that readers have few changes to put in place.
 MAX_CHANGES = 30
 
+# Table of the cursors that each daily run reached.
+RUN_CURSORS = "_run_cursors"
+
 STATE_SCHEMA = StructType([
     StructField("entity_name", StringType()),
     StructField("last_updated_at", TimestampType()),
@@ -49,7 +54,7 @@ class LakeStore:
     def _dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def read(self, entity: str, key: str = "id") -> DataFrame | None:
+    def read(self, entity: str, key: str | Sequence[str] = "id") -> DataFrame | None:
         """The table with the changes of all loads in place; None if there is none."""
         version, changes = table_parts(self.spark, self._dir(entity))
         if version is None:
@@ -60,7 +65,7 @@ class LakeStore:
         added = self.spark.read.option("mergeSchema", "true").parquet(*changes)
         return upsert(table, added, key, CHANGE_NUMBER, latest_wins=False).drop(CHANGE_NUMBER)
 
-    def add(self, entity: str, rows: DataFrame, key: str = "id") -> DataFrame:
+    def add(self, entity: str, rows: DataFrame, key: str | Sequence[str] = "id") -> DataFrame:
         """Add rows, or replace those of the same key, writing nothing else."""
         version, changes = table_parts(self.spark, self._dir(entity))
         if version is None:
@@ -128,6 +133,39 @@ def save_cursors(store: LakeStore, batches: dict[str, DataFrame], run_at: dt.dat
     return store.write_state(advance_watermarks(state, maxima, run_at))
 
 
+def save_run_cursors(
+    store: LakeStore, batches: dict[str, DataFrame], first: int, last: int, run_at: dt.datetime | None
+) -> DataFrame:
+    """Save the cursors that each run from ``first`` to ``last`` reached, then advance the current ones.
+
+    A run without a parsable ``updated_at`` moves no cursor and gets no row.
+    """
+    reached = None
+    for entity in INCREMENTAL_ENTITIES:
+        if entity in batches:
+            maxima = max_cursor(batches[entity], group=["load_run"]).where(F.col("max_updated_at").isNotNull())
+            maxima = maxima.select(F.lit(entity).alias("entity_name"), "load_run", "max_updated_at")
+            reached = maxima if reached is None else reached.unionByName(maxima)
+    state = store.read_state()
+    if reached is None:
+        return state
+    # One row per entity and run.
+    so_far = F.max("max_updated_at").over(Window.partitionBy("entity_name").orderBy("load_run"))
+    saved = store.add(
+        RUN_CURSORS,
+        reached.join(F.broadcast(state), "entity_name", "left").select(
+            "entity_name", "load_run", F.greatest(so_far, "last_updated_at").alias("last_updated_at")
+        ),
+        ["entity_name", "load_run"],
+    )
+    return store.write_state(advance_watermarks(state, _latest_of_runs(saved, first, last), run_at))
+
+
+def _latest_of_runs(run_cursors: DataFrame, first: int, last: int) -> DataFrame:
+    chosen = run_cursors.where(F.col("load_run").between(first, last))
+    return chosen.groupBy("entity_name").agg(F.max("last_updated_at").alias("max_updated_at"))
+
+
 def ingest_runs(
     store: LakeStore,
     feeds: dict[str, DataFrame],
@@ -150,23 +188,21 @@ def ingest_runs(
             apply_batch(store, entity, batch)
         if stop_before_cursor_of is not None and last == stop_before_cursor_of:
             return
-        save_cursors(store, batches, run_at)
+        save_run_cursors(store, batches, first, last, run_at)
         store.mark_completed(last)
 
 
-def rewind(store: LakeStore, feeds: dict[str, DataFrame], before_run: int,
-           run_at: dt.datetime | None = None) -> None:
+def rewind(store: LakeStore, before_run: int, run_at: dt.datetime | None = None) -> None:
     """Set cursors and the completed-run mark back to just before ``before_run``.
 
     A backfill is a rewind followed by :func:`resume_runs`: the cursors are
-    recomputed from the rows of earlier runs, and the lake keeps its rows
-    (re-applied runs cannot lower a key's latest arrival).
+    those saved for the earlier runs, and the lake keeps its rows (re-applied
+    runs cannot lower a key's latest arrival).
     """
-    earlier = {e: f.where(F.col("load_run") < before_run) for e, f in feeds.items()}
-    maxima = entity_maxima(earlier)
-    empty = store.spark.createDataFrame([], STATE_SCHEMA)
-    if maxima is not None:
-        store.write_state(advance_watermarks(empty, maxima, run_at))
+    saved = store.read(RUN_CURSORS, ["entity_name", "load_run"])
+    if saved is not None:
+        empty = store.spark.createDataFrame([], STATE_SCHEMA)
+        store.write_state(advance_watermarks(empty, _latest_of_runs(saved, 1, before_run - 1), run_at))
     store.mark_completed(before_run - 1)
 
 

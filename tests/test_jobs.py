@@ -176,7 +176,9 @@ def test_rewind_sets_cursors_back(spark, small_dir, tmp_path):
     feeds = {"orders": read_feed(spark, small_dir, "orders")}
     store = ingestion.LakeStore(spark, str(tmp_path / "lake"))
     ingestion.ingest_runs(store, feeds, [(1, 1096)])
-    ingestion.rewind(store, feeds, 900)
+    saved = store.read(ingestion.RUN_CURSORS, ["entity_name", "load_run"])
+    assert saved.count() == feeds["orders"].select("load_run").distinct().count()
+    ingestion.rewind(store, 900)
     assert store.last_completed_run() == 899
     cursor = store.read_state().where("entity_name = 'orders'").first().last_updated_at
     expected = feeds["orders"].where("load_run < 900").agg(F.max(try_instant("updated_at"))).first()[0]
