@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from starmart.functions import try_instant
 from starmart.operators.merge import filter_by_cursor_state, upsert
 from starmart.plans import quality
-from starmart.plans.history import extend_history, load_history, yearly_loads
-from starmart.plans.ingestion import LakeStore, ingest_runs, save_cursors
+from starmart.plans.history import extend_history
+from starmart.plans.ingestion import LakeStore, ingest_runs
 from starmart.plans.staging import stg_customers, stg_products
 from starmart.plans.warehouse import Warehouse
 from starmart.sources import pages as page_source
-from starmart.sources.feeds import ENTITIES, ENTITY_COLUMNS, read_feed
+from starmart.sources.feeds import ENTITIES, ENTITY_COLUMNS, read_feed, read_table
 from starmart.sources.tables import publish, read_published
 
 
@@ -84,57 +84,49 @@ def page_rows(records: DataFrame, state: DataFrame, entities: list[str]) -> dict
 def daily_run(spark: SparkSession, data_dir: str, root: str, run_at: dt.datetime | None = None) -> DataFrame:
     """End-to-end daily run; returns the data-quality report of the published marts.
 
-    1. Land the API pages: records newer than the saved cursors join the raw
-       feeds as the latest arrivals of their run; the landing tables are
-       published, then the cursors advance.
-    2. Quarantine raw rows with values staging cannot convert (published as
-       ``raw_quarantine``), so one bad value does not stop the run.
-    3. Stage, extend the kept histories run by run, build and publish the
-       marts in order.
+    The warehouse kept under ``root`` takes up only the runs that it has not
+    completed yet; on an empty ``root`` these are all runs.
+
+    1. Land the new rows: API page records newer than the saved cursors join
+       the raw feeds as the latest arrivals.
+    2. Quarantine raw values that staging cannot convert (added to
+       ``quarantine/raw_quarantine``), so one bad value does not stop the run.
+    3. Extend the kept histories and the lake, advance the cursors, then build
+       and publish the marts in order.
     4. Evaluate every data-quality rule and publish the report.
     """
-    landing = LakeStore(spark, f"{root}/landing")
-    state = spark.read.parquet(f"{data_dir.rstrip('/')}/cursor_state.parquet")
-    landing.seed_state(state)
-    pages = spark.read.parquet(f"{data_dir.rstrip('/')}/api_pages.parquet")
+    lake, landing = LakeStore(spark, f"{root}/lake"), LakeStore(spark, f"{root}/landing")
+    done = lake.last_completed_run()
+    if done == 0:
+        lake.seed_state(read_table(spark, data_dir, "cursor_state"))
+    is_new = F.col("load_run") > done
+    pages = read_table(spark, data_dir, "api_pages").where(is_new)
     # The distinct entity names of the pages: a handful of values.
     paged = [r["entity"] for r in pages.select("entity").distinct().collect() if r["entity"] in ENTITY_COLUMNS]
-    landed = page_rows(page_source.read_pages(pages), state, paged)
+    from_pages = page_rows(page_source.read_pages(pages), lake.read_state(), paged)
 
-    raw_tables = {}
+    bad, batches, last = None, {}, done
     for entity in ENTITIES:
-        rows = read_feed(spark, data_dir, entity)
-        if entity in landed:
+        rows = read_feed(spark, data_dir, entity).where(is_new)
+        if entity in from_pages:
             # Page rows arrive after every feed row; there is one per id, so a
             # single arrival position for all of them orders them correctly.
-            after = rows.agg(F.max("load_seq")).first()[0] or 0
-            rows = rows.unionByName(landed[entity].withColumn("load_seq", F.lit(after + 1).cast("bigint")))
-        raw_tables[entity] = landing.write(entity, rows)
-    save_cursors(landing, landed, run_at)
-
-    bad = None
-    cleaned = {}
-    for entity, rows in raw_tables.items():
-        invalid = quality.invalid_raw_values(
-            rows, f"erp_{entity}", quality.CONVERSIONS[entity], row_keys=("id", "load_seq")
-        )
+            after = max(_greatest(table, "load_seq") for table in (rows, lake.read(entity)))
+            rows = rows.unionByName(from_pages[entity].withColumn("load_seq", F.lit(after + 1).cast("bigint")))
+        rows = landing.write(entity, rows)
+        last = max(last, _greatest(rows, "load_run"))
+        conversions = quality.CONVERSIONS[entity]
+        invalid = quality.invalid_raw_values(rows, f"erp_{entity}", conversions, row_keys=("id", "load_seq"))
         bad = invalid if bad is None else bad.unionByName(invalid)
-        cleaned[entity] = rows.where(quality.is_convertible(quality.CONVERSIONS[entity]))
-    publish(bad, f"{root}/raw_quarantine")
-
-    # Histories are kept as tables and extended load by load; the page runs
-    # arrive as the newest runs of the last load.
-    kept = LakeStore(spark, f"{root}/history")
-    histories = {}
-    for entity, stager, key in HISTORIES:
-        last = cleaned[entity].agg(F.max("load_run")).first()[0] or 0
-        histories[entity] = load_history(kept, entity, cleaned[entity], stager, key, yearly_loads(last))
-
-    wh = Warehouse(spark, data_dir, run_at=run_at, raw_tables=cleaned, histories=histories)
-    build_marts(wh, f"{root}/marts")
-    report = quality.run_checks(marts_from(spark, f"{root}/marts"))
-    location = publish(report, f"{root}/check_report")
-    return spark.read.parquet(location)
+        batches[entity] = rows.where(quality.is_convertible(conversions))
+    LakeStore(spark, f"{root}/quarantine").add("raw_quarantine", bad, ["table_name", "column_name", "id", "load_seq"])
+
+    report = quality.run_checks(_apply(spark, data_dir, root, batches, done + 1, last, run_at))
+    return spark.read.parquet(publish(report, f"{root}/check_report"))
+
+
+def _greatest(table: DataFrame | None, column: str) -> int:
+    return (table.agg(F.max(column)).first()[0] or 0) if table is not None else 0
 
 
 def apply_runs(
@@ -142,19 +134,35 @@ def apply_runs(
 ) -> dict[str, DataFrame]:
     """Bring the warehouse kept under ``root`` up to date with the feed rows of some runs.
 
-    Only rows of runs ``first`` to ``last`` are read from the feeds.  The lake
-    takes them up, then its cursors advance, the kept histories are extended,
-    and the marts are built from both and published.  Returns the marts.
-    Applying runs again changes nothing.
+    Only rows of runs ``first`` to ``last`` are read from the feeds.  Returns
+    the marts.  Applying runs again changes nothing.
+    """
+    is_chosen = F.col("load_run").between(first, last)
+    batches = {entity: read_feed(spark, data_dir, entity).where(is_chosen) for entity in ENTITIES}
+    return _apply(spark, data_dir, root, batches, first, last, run_at)
+
+
+def _apply(
+    spark: SparkSession,
+    data_dir: str,
+    root: str,
+    batches: dict[str, DataFrame],
+    first: int,
+    last: int,
+    run_at: dt.datetime | None,
+) -> dict[str, DataFrame]:
+    """Apply the raw rows of some runs to the kept histories and lake, then publish the marts.
+
+    Histories come first, because they are extended from the lake as it was:
+    after a stop anywhere the same rows can be applied again.  The lake is
+    published before its cursors.
     """
-    feeds = {entity: read_feed(spark, data_dir, entity) for entity in ENTITIES}
     lake, kept = LakeStore(spark, f"{root}/lake"), LakeStore(spark, f"{root}/history")
-    before = {entity: lake.read(entity) for entity, _, _ in HISTORIES}
-    ingest_runs(lake, feeds, [(first, last)], run_at)
-    histories = {}
-    for entity, stager, key in HISTORIES:
-        batch = feeds[entity].where(F.col("load_run").between(first, last))
-        histories[entity] = extend_history(kept, entity, before[entity], batch, stager, key)
+    histories = {
+        entity: extend_history(kept, entity, lake.read(entity), batches[entity], stager, key)
+        for entity, stager, key in HISTORIES
+    }
+    ingest_runs(lake, batches, [(first, last)], run_at)
     tables = {entity: lake.read(entity) for entity in ENTITIES}
     wh = Warehouse(spark, data_dir, run_at=run_at, raw_tables=tables, histories=histories, one_row_per_id=True)
     build_marts(wh, f"{root}/marts")

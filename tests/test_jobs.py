@@ -135,6 +135,26 @@ def test_daily_run_lands_pages_and_checks_marts(spark, small_dir, tmp_path):
     assert page_ids & known
 
 
+def test_a_second_daily_run_takes_up_only_new_runs_and_equals_a_rebuild(spark, small_dir, tmp_path):
+    for day, last in (("yesterday", 1000), ("today", 1096)):
+        for e in ENTITIES:
+            read_feed(spark, small_dir, e).where(F.col("load_run") <= last).write.parquet(str(tmp_path / day / f"erp_{e}.parquet"))
+        pages = spark.read.parquet(f"{small_dir}/api_pages.parquet")
+        pages.where("false").write.parquet(str(tmp_path / day / "api_pages.parquet"))
+        spark.read.parquet(f"{small_dir}/cursor_state.parquet").write.parquet(str(tmp_path / day / "cursor_state.parquet"))
+    kept = str(tmp_path / "kept")
+    runs.daily_run(spark, str(tmp_path / "yesterday"), kept)
+    cursors = {r.entity_name: r.last_updated_at for r in LakeStore(spark, f"{kept}/lake").read_state().collect()}
+    runs.daily_run(spark, str(tmp_path / "today"), kept)
+    landed = LakeStore(spark, f"{kept}/landing").read("order_items")
+    assert landed.agg(F.min("load_run")).first()[0] > 1000
+    advanced = {r.entity_name: r.last_updated_at for r in LakeStore(spark, f"{kept}/lake").read_state().collect()}
+    assert all(advanced[e] >= cursor for e, cursor in cursors.items())
+    runs.build_marts(Warehouse(spark, small_dir), str(tmp_path / "rebuilt"))
+    rebuilt = runs.marts_from(spark, str(tmp_path / "rebuilt"))
+    assert runs.changed_mart_rows(runs.marts_from(spark, f"{kept}/marts"), rebuilt).count() == 0
+
+
 def test_run_checks_fail_on_corrupted_marts(spark, small_dir):
     from starmart.plans import quality
     from starmart.plans.warehouse import Warehouse
