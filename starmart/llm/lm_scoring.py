@@ -3,12 +3,13 @@
 The filter holds, for every n-gram, one entry per step of its quantised
 count: an n-gram seen often enough for step k has the entries 1 to k.  Asking
 for step 1, 2, ... until one is missing gives the count back, rounded down to
-a power of the quantisation base.  The filter takes a few bits per entry, has
-a bounded size, and is broadcast to all workers.
+a power of the quantisation base.
 
-N-grams are counted over the whole training part.  Kept are those that make up
-at least one in :data:`MAX_GRAMS` of its words, so their number has a bound at
-any corpus size; at moderate sizes that is every word and every repeated pair.
+N-grams are counted over the whole training part, and every word and every
+repeated pair is kept.  The filter takes a few bits per entry and grows with
+the training part.  It is broadcast in slices of at most :data:`SLICE_BYTES`:
+the texts are read once per slice, and the counts found in each are put
+together, so scores don't depend on the number of slices.
 
 A word's probability mixes the pair's count with the word's own probability in
 proportion to how often the word before it was seen.  Unknown words share the
@@ -25,12 +26,14 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.storage import stored
 
-MAX_GRAMS = 100_000_000
+# Largest part of the filter that is broadcast at a time.
+SLICE_BYTES = 256 << 20
 # Ratio of neighbouring quantised counts.
 COUNT_STEP = 1.5
 # Weight, in words seen, of a word's own probability against its pairs.
@@ -103,27 +106,33 @@ def _places(keys: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
     return value & np.uint64(0xFFFFFFFF), (value >> np.uint64(32)) | np.uint64(1)
 
 
-def _steps(counts, least: int):
-    """The quantised count of ``counts``: 1 for the smallest kept, one more for each power of the base."""
-    return np.floor(np.log(counts / least) / np.log(COUNT_STEP) + 1e-9).astype(np.int64) + 1
+def _steps(counts):
+    """The quantised count of ``counts``: 1 for a count of 1, one more for each power of the base."""
+    return np.floor(np.log(counts) / np.log(COUNT_STEP) + 1e-9).astype(np.int64) + 1
 
 
 @dataclass
 class LanguageModel:
-    """A Bloom filter of quantised counts, with the totals needed for probabilities."""
+    """A slice of the Bloom filter of quantised counts, with the totals needed for probabilities."""
 
-    segments: np.ndarray  # one row of bits, packed in bytes, per segment
-    least: int  # smallest count kept
-    total: float  # sum of the quantised counts of all words kept
-    unknown: float  # probability of all words not kept
+    segments: np.ndarray  # one row of bits, packed in bytes, per segment of the slice
+    first: int  # number of the slice's first segment
+    n_segments: int  # segments of the whole filter
+    total: float  # sum of the quantised counts of all words
+    unknown: float  # probability of all words not seen
+
+    @property
+    def last(self) -> bool:
+        """Whether no slice follows."""
+        return self.first + len(self.segments) >= self.n_segments
 
     def steps(self, keys: np.ndarray) -> np.ndarray:
-        """Quantised count of each key, 0 if it isn't kept."""
+        """Quantised count of each key, 0 if it wasn't seen or belongs to another slice."""
         found = np.zeros(len(keys), np.int64)
         if not len(self.segments):
             return found
-        segment = (_mixed(keys) % np.uint64(len(self.segments))).astype(np.int64)
-        alive, step = np.arange(len(keys)), 0
+        segment = (_mixed(keys) % np.uint64(self.n_segments)).astype(np.int64) - self.first
+        alive, step = np.flatnonzero((segment >= 0) & (segment < len(self.segments))), 0
         while len(alive):
             step += 1
             start, stride = _places(keys[alive], step)
@@ -134,22 +143,22 @@ class LanguageModel:
             found[alive] = step
         return found
 
-    def count(self, steps: np.ndarray) -> np.ndarray:
-        """The count a quantised count stands for."""
-        return np.where(steps > 0, self.least * COUNT_STEP ** (steps - 1.0), 0.0)
-
-    def log_probabilities(self, tokens: Tokens) -> np.ndarray:
-        """log10 of each token's probability after the one before it."""
-        steps = self.steps(tokens.keys)
-        alone = np.where(steps > 0, (1 - self.unknown) * self.count(steps) / max(self.total, 1.0), self.unknown)
+    def token_steps(self, tokens: Tokens) -> np.ndarray:
+        """For every token, the quantised counts of it and of its pair with the one before it."""
         pairs, index = np.unique(tokens.pairs(), return_inverse=True)
-        together = self.count(self.steps(pairs))[index]
+        return np.stack((self.steps(tokens.keys)[tokens.index], self.steps(pairs)[index]), axis=1).astype(np.uint8)
+
+    def log_probabilities(self, steps: np.ndarray) -> np.ndarray:
+        """log10 of each token's probability after the one before it, from the counts of all slices."""
+        counts = np.concatenate(([0.0], COUNT_STEP ** np.arange(256.0)))
+        alone = (1 - self.unknown) * counts / max(self.total, 1.0)
+        alone[0] = self.unknown
         # Rounded up, so that the pairs of a word never add up to more than it.
-        context = np.where(steps > 0, self.count(steps + 1), 0.0)
-        context = np.concatenate((context[-1:], context[tokens.index[:-1]]))
-        together = np.where(context > 0, np.minimum(together, context), 0.0)
-        own = alone[tokens.index]
-        return np.log10((together + BACKOFF_WEIGHT * own) / (context + BACKOFF_WEIGHT))
+        above = np.concatenate(([0.0], counts[2:]))
+        # The last token is an end, which is also what comes before the first one.
+        context = above[np.roll(steps[:, 0], 1)]
+        together = np.minimum(counts[steps[:, 1]], context)
+        return np.log10((together + BACKOFF_WEIGHT * alone[steps[:, 0]]) / (context + BACKOFF_WEIGHT))
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
@@ -172,21 +181,18 @@ def count_grams(texts: DataFrame) -> DataFrame:
     return stored(counted.where(~F.col("pair") | (F.col("n") > 1)), "gram-counts")
 
 
-def build_model(grams: DataFrame) -> LanguageModel:
-    """The model for the counts of :func:`count_grams`."""
+def build_model(grams: DataFrame, slice_bytes: int = SLICE_BYTES) -> Iterator[LanguageModel]:
+    """The model for the counts of :func:`count_grams`, one slice after the other."""
     words = grams.where(~F.col("pair"))
-    n_words = words.agg(F.sum("n")).first()[0] or 0
-    least = max(1, -(-n_words // MAX_GRAMS))
-    kept = grams.where(F.col("n") >= least)
-    steps = (F.floor(F.log(F.col("n") / least) / float(np.log(COUNT_STEP)) + 1e-9) + 1).cast("long")
-    entries = kept.agg(F.sum(steps)).first()[0] or 0
-    quantised = F.when(F.col("n") >= least, least * F.pow(F.lit(COUNT_STEP), steps - 1.0)).otherwise(0.0)
-    rare = F.when(F.col("n") < least, F.col("n")).otherwise(0) + F.when(F.col("n") == 1, 1).otherwise(0)
-    total, unseen = words.agg(F.sum(quantised), F.sum(rare)).first()
+    steps = (F.floor(F.log("n") / float(np.log(COUNT_STEP)) + 1e-9) + 1).cast("long")
+    entries = grams.agg(F.sum(steps)).first()[0] or 0
+    n_words, total, once = words.agg(
+        F.sum("n"), F.sum(F.pow(F.lit(COUNT_STEP), steps - 1.0)), F.count(F.when(F.col("n") == 1, 1))
+    ).first()
     n_segments = -(-entries * _BITS_PER_ENTRY // _SEGMENT_BITS)
 
     def fill(part: pd.DataFrame) -> pd.DataFrame:
-        keys, reached = part["key"].to_numpy(np.int64), _steps(part["n"].to_numpy(), least)
+        keys, reached = part["key"].to_numpy(np.int64), _steps(part["n"].to_numpy())
         bits = np.zeros(_SEGMENT_BITS, bool)
         for step in range(1, int(reached.max()) + 1):
             start, stride = _places(keys[reached >= step], step)
@@ -200,20 +206,60 @@ def build_model(grams: DataFrame) -> LanguageModel:
             segment = (_mixed(batch.column(0).to_numpy()) % np.uint64(n_segments)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(segment)], names=["key", "n", "segment"])
 
-    segments = np.zeros((n_segments, _SEGMENT_BITS // 8), np.uint8)
-    if n_segments:
-        filled = (
-            kept.select("key", "n")
-            .mapInArrow(place, "key long, n long, segment long")
-            .groupBy("segment")
-            .applyInPandas(fill, "segment long, bits binary")
-        )
-        for row in filled.toLocalIterator():
-            segments[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    return LanguageModel(segments, least, total or 0.0, ((unseen or 0) + 1) / (n_words + 2))
+    unknown = (once + 1) / ((n_words or 0) + 2)
+    if not n_segments:
+        yield LanguageModel(np.zeros((0, _SEGMENT_BITS // 8), np.uint8), 0, 0, 0.0, unknown)
+        return
+    filled = stored(
+        grams.select("key", "n")
+        .mapInArrow(place, "key long, n long, segment long")
+        .groupBy("segment")
+        .applyInPandas(fill, "segment long, bits binary"),
+        "count-filter",
+    )
+    per_slice = max(1, slice_bytes * 8 // _SEGMENT_BITS)
+    for first in range(0, n_segments, per_slice):
+        segments = np.zeros((min(per_slice, n_segments - first), _SEGMENT_BITS // 8), np.uint8)
+        for row in filled.where(F.col("segment").between(first, first + len(segments) - 1)).toLocalIterator():
+            segments[row["segment"] - first] = np.frombuffer(row["bits"], np.uint8)
+        yield LanguageModel(segments, first, n_segments, total, unknown)
+
 
+def _probe(texts: DataFrame, shared: Broadcast) -> DataFrame:
+    """``row`` and ``steps``, the counts that one slice of the model has for the tokens of every text."""
 
-def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, part in _chunks(batch.column(1)):
+                tokens = tokenise(part)
+                ends = np.concatenate(([0], np.cumsum(tokens.lengths)))
+                steps = shared.value.token_steps(tokens)
+                found = [steps[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+                rows = batch.column(0).slice(start, len(part))
+                yield pa.RecordBatch.from_arrays([rows, pa.array(found, pa.binary())], names=["row", "steps"])
+
+    return texts.select("row", "text").mapInArrow(run, "row long, steps binary")
+
+
+def _with_earlier_slices(texts: DataFrame, models: Iterator[LanguageModel]) -> tuple[DataFrame, LanguageModel]:
+    """``texts`` with ``found``, the counts of all slices but the last, and the last slice."""
+    context, model, found = texts.sparkSession.sparkContext, next(models), None
+    if model.last:
+        return texts.withColumn("found", F.array().cast("array<binary>")), model
+    texts = stored(texts.withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
+    while not model.last:
+        shared = context.broadcast(model)
+        probed = stored(_probe(texts, shared), "found-counts")
+        shared.destroy()
+        found = probed if found is None else found.union(probed)
+        model = next(models)
+    found = found.groupBy(F.col("row").alias("_row")).agg(F.collect_list("steps").alias("found"))
+    return texts.join(found, F.col("row") == F.col("_row")).drop("row", "_row"), model
+
+
+def score_texts(
+    docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text", slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Score every row of ``docs`` with a model of the rows for which ``training`` holds.
 
     Returns ``doc_id``; ``n_tokens`` (words and one end); ``n_known``, those
@@ -231,8 +277,9 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     words = grams.where(~F.col("pair")).select("key", "n")
     n_words, n_types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     frequent = words.where(F.col("n") * FREQUENT_WORDS >= n_words).toPandas().sort_values("key")
+    own, last = _with_earlier_slices(own, build_model(grams, slice_bytes))
     shared = docs.sparkSession.sparkContext.broadcast(
-        (build_model(grams), frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64))
+        (last, frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64))
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,13 +295,17 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
                 others = tokens.keys[tokens.index[~here]]
                 ends = np.concatenate(([0], np.cumsum(np.add.reduceat(~here, starts, dtype=np.int64))))
                 rows = batch.slice(start, len(part))
+                steps = model.token_steps(tokens)
+                earlier = rows.column(3).to_pylist()
+                for found in zip(*earlier):
+                    steps += np.frombuffer(b"".join(found), np.uint8).reshape(-1, 2)
                 columns = [
                     rows.column(0),
                     rows.column(2),
                     pa.array(tokens.lengths),
                     pa.array(np.add.reduceat(here, starts, dtype=np.int64)),
                     pa.array(np.add.reduceat(base[tokens.index], starts)),
-                    pa.array(np.add.reduceat(model.log_probabilities(tokens), starts)),
+                    pa.array(np.add.reduceat(model.log_probabilities(steps), starts)),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(others)),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
@@ -266,7 +317,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         "others array<long>"
     )
     scored = stored(
-        own.select("doc_id", "text", "training").mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()),
+        own.select("doc_id", "text", "training", "found").mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()),
         "text-scores",
     )
     rest = (

@@ -150,14 +150,36 @@ def test_quantised_counts_come_back(spark):
     share_package(spark)
     counts = {n * 7919: n % 50 + 1 for n in range(5000)}
     grams = spark.createDataFrame([(k, False, n) for k, n in counts.items()], "key long, pair boolean, n long")
-    model = lm_scoring.build_model(grams)
+    [model] = lm_scoring.build_model(grams)
     steps = model.steps(np.array(list(counts), np.int64))
-    expected = lm_scoring._steps(np.array(list(counts.values())), 1)
+    expected = lm_scoring._steps(np.array(list(counts.values())))
     # The filter never loses an entry, and rarely makes one up.
     assert (steps >= expected).all() and (steps == expected).mean() > 0.97
     assert (model.steps(np.arange(1, 5001) * 7919 + 1) > 0).mean() < 0.03
 
 
+def test_every_count_is_kept_at_any_size(spark):
+    share_package(spark)
+    # One very common word, as in a large corpus, must not push out rare words and pairs.
+    counts = {n * 7919: n % 3 + 1 for n in range(1, 300_000)} | {7: 10**12}
+    grams = spark.createDataFrame([(k, k % 2 == 0, n) for k, n in counts.items()], "key long, pair boolean, n long")
+    slices = list(lm_scoring.build_model(grams, slice_bytes=1 << 18))
+    found = np.array([model.steps(np.array(list(counts), np.int64)) for model in slices])
+    assert len(slices) > 1 and [model.last for model in slices] == [False] * (len(slices) - 1) + [True]
+    assert ((found > 0).sum(axis=0) == 1).all()
+
+
+def test_scores_do_not_depend_on_slices(spark):
+    rng = random.Random(8)
+    texts = [(n, " ".join(f"w{int(rng.paretovariate(0.3)) % 10**9}" for _ in range(n % 400))) for n in range(1500)]
+    frame = share_package(spark).createDataFrame(texts + [(5000, None)], "doc_id long, text string")
+    whole, sliced = (
+        {r["doc_id"]: r for r in lm_scoring.score_texts(frame, frame["doc_id"] % 10 != 0, slice_bytes=size).collect()}
+        for size in (lm_scoring.SLICE_BYTES, 1)
+    )
+    assert len(whole) == len(texts) + 1 and whole == sliced
+
+
 def test_vectors(spark):
     share_package(spark)
     rng = np.random.default_rng(2)
