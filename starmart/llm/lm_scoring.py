@@ -6,8 +6,8 @@ for step 1, 2, ... until one is missing gives the count back, rounded down to
 a power of the quantisation base.
 
 N-grams are counted over the whole training part, and every word and every
-repeated pair is kept.  The filter takes a few bits per entry and grows with
-the training part.  It is broadcast in slices of at most :data:`SLICE_BYTES`:
+pair is kept.  The filter takes a few bits per entry and grows with the
+training part.  It is broadcast in slices of at most :data:`SLICE_BYTES`:
 the texts are read once per slice, and the counts found in each are put
 together, so scores don't depend on the number of slices.
 
@@ -162,7 +162,7 @@ class LanguageModel:
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
-    """Stored counts ``key, pair, n`` of all words, and of pairs of neighbours seen more than once."""
+    """Stored counts ``key, pair, n`` of all words and of all pairs of neighbours."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,7 +178,7 @@ def count_grams(texts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["key", "pair", "n"])
 
     counted = texts.mapInArrow(run, "key long, pair boolean, n long").groupBy("key", "pair").agg(F.sum("n").alias("n"))
-    return stored(counted.where(~F.col("pair") | (F.col("n") > 1)), "gram-counts")
+    return stored(counted, "gram-counts")
 
 
 def build_model(grams: DataFrame, slice_bytes: int = SLICE_BYTES) -> Iterator[LanguageModel]:

@@ -180,6 +180,13 @@ def test_scores_do_not_depend_on_slices(spark):
     assert len(whole) == len(texts) + 1 and whole == sliced
 
 
+def test_a_pair_seen_once_counts(spark):
+    texts = [(1, "red fox"), (2, "blue whale"), (10, "red fox"), (20, "red whale")]
+    frame = share_package(spark).createDataFrame(texts, "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in lm_scoring.score_texts(frame, frame["doc_id"] < 10).collect()}
+    assert score[10] > score[20] + 0.05
+
+
 def test_vectors(spark):
     share_package(spark)
     rng = np.random.default_rng(2)
