@@ -1,4 +1,4 @@
-"""Removing a site's boilerplate: lines that a large share of its pages repeat.
+"""Removing a site's boilerplate: lines that many of its pages repeat.
 
 For every site, the pages that hold a line are divided by the site's pages;
 lines above a given ratio are dropped from all of the site's pages.  Pages
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from starmart.llm.storage import stored
 from starmart.llm.words import WHITE_SPACE
 
-MAX_RATIO = 0.05
+# A site may mix languages and sections, each with its own headers and footers,
+# so one of these is often on no more than a few percent of the pages.
+MAX_RATIO = 0.01
 MIN_PAGES = 5
 
 

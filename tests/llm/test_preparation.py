@@ -111,6 +111,16 @@ def test_boilerplate_lines(spark, docs, empty):
     assert line_dedup.drop_boilerplate_lines(empty, "source").count() == 0
 
 
+def test_headers_of_a_part_of_a_site_are_boilerplate(spark):
+    # A tenth of the site's sections have a header each on 2% of all pages; "Yes." is an ordinary line.
+    pages = [(n, f"Section {n % 50}\nstory {n}" if n % 50 < 5 else f"story {n}", "a") for n in range(1000)]
+    pages += [(2000 + n, f"Yes.\ntale {n}", "a") for n in range(7)]
+    pages += [(3000 + n, f"Yes.\ntale {n}" if n < 4 else f"tale {n}", "small") for n in range(40)]
+    frame = spark.createDataFrame(pages, "id long, text string, site string")
+    cleaned = {r["id"]: r["text"] for r in line_dedup.drop_boilerplate_lines(frame, "site").collect()}
+    assert cleaned == {n: f"story {n}" if n < 1000 else text for n, text, _ in pages}
+
+
 def test_mix_reaches_its_targets(spark, docs, empty):
     texts = [(n, "w " * (n % 90), "abc"[n % 7 % 3]) for n in range(3000)] + [(5000, None, None)]
     frame = spark.createDataFrame(texts, "doc_id long, text string, source string")
