@@ -34,7 +34,7 @@ MAX_REPEATED_PERCENT = 20
 # Share of a group's vectors that the estimate rests on.
 BULK = 0.75
 # Probability, under a normal distribution, that a regular text is rejected.
-FALSE_ALARM = 1e-6
+FALSE_ALARM = 1e-3
 # Smallest standard deviation per statistic: most texts have no symbols or
 # repeats at all, and a statistic that never varies must not make a first
 # symbol an outlier.
@@ -248,8 +248,9 @@ def judge_texts(
 
     Returns ``doc_id``, the counts of :func:`text_counts`, ``base_failed``
     (too few words, or too many in repeated passages), ``distance`` (squared
-    distance from the peers, scaled so that its median is that of a chi-square
-    distribution; NULL for failed texts) and ``kept``.  NULL languages and
+    distance from the peers; a group whose median is above that of a chi-square
+    distribution is scaled down to it, others are not scaled; NULL for failed
+    texts) and ``kept``.  NULL languages and
     sources are groups of their own.  Repeated rows are judged alike, and an
     empty table gives an empty result.
     """

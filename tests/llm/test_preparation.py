@@ -288,6 +288,21 @@ def test_quality_counts_and_outliers(spark, docs, rows, empty):
     assert quality_rules.judge_texts(empty).count() == 0
 
 
+def test_menus_are_outliers(spark):
+    rng = random.Random(4)
+
+    def text(n, mark):
+        return " ".join(f"{rng.choice('abcdef') * rng.randint(1, 9)}{n}{mark}" for _ in range(rng.randint(60, 200)))
+
+    # About a tenth of the characters of a menu separate its entries.
+    texts = [(n, text(n, "|" if n >= 1600 else ""), "en", "s") for n in range(1000, 1620)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, lang string, source string")
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.judge_texts(frame).where("not base_failed").collect()}
+    usual = [kept[n] for n in kept if n < 1600]
+    assert sum(usual) > 0.98 * len(usual) > 500
+    assert {kept[n] for n in kept if n >= 1600} == {False}
+
+
 def test_archives_round_trip(spark):
     share_package(spark)
     html = ["<p>é\r\n\r\nx</p>", None, "", "same", "same", "x" * 300_000, "same"]
