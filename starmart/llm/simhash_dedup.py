@@ -199,7 +199,13 @@ def near_duplicate_groups(
 
 
 def keep_first_of_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest id."""
-    groups = near_duplicate_groups(docs, doc_id, text, **options)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col(doc_id) == F.col("_dropped"), "left_anti")
+    """``docs`` with one row of each group of near duplicates, the one with the smallest id.
+
+    Rows without an id come last, and of rows with the same id any one is kept.
+    """
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    # Unlike ids, these keys are never NULL or repeated; the smallest one names its group.
+    key = F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), F.col("_row").alias("row"))
+    groups = near_duplicate_groups(numbered.withColumn("_key", key), "_key", text, **options)
+    dropped = groups.where(F.col("doc_id.row") != F.col("component_id.row")).select(F.col("doc_id.row").alias("_dropped"))
+    return numbered.join(dropped, F.col("_row") == F.col("_dropped"), "left_anti").select(docs.columns)

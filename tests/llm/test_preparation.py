@@ -233,10 +233,18 @@ def test_near_duplicate_documents(docs, rows, empty):
     roots = _roots(ids, links)
     assert len(found) == len(rows)
     assert all(r["fingerprint"] == f"{prints[r['doc_id']]:016x}" and r["component_id"] == roots[r["doc_id"]] for r in found)
-    assert {r["doc_id"] for r in simhash_dedup.keep_first_of_groups(docs).collect()} == set(roots.values())
+    kept = simhash_dedup.keep_first_of_groups(docs)
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == sorted(set(roots.values()))
     assert simhash_dedup.near_duplicate_groups(empty).count() == 0
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    texts = [(1, "a b c"), (1, "a b c"), (2, "a b c"), (None, "a b c"), (None, "x y z"), (None, "x y z")]
+    frame = share_package(spark).createDataFrame(texts, "doc_id long, text string")
+    kept = simhash_dedup.keep_first_of_groups(frame).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, "a b c"), (None, "x y z")]
+
+
 def test_close_fingerprints_meet_in_a_shard(spark):
     share_package(spark)
     rng = random.Random(9)
