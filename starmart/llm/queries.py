@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import (
+    centroid_clustering,
     embedding_dedup,
     line_dedup,
     lm_scoring,
+    personal_data,
     quality_classifier,
     quality_rules,
     sentencepiece_codec,
@@ -123,3 +125,25 @@ def encoded_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every usable vector, with how tight the clusters are."""
+    clustered = centroid_clustering.cluster_vectors(_table(spark, data_dir, "embeddings"))
+    return clustered.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        centroid_clustering.centroid_digest(F.col("centroid")).alias("centroid_sha256"),
+    )
+
+
+def find_document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the plain patterns' spans, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    found = found.withColumn("_plain", F.filter("spans", lambda span: ~span["added"]))
+    counts = {f"n_{kind}": F.size(F.filter("_plain", lambda span: span["kind"] == F.lit(kind))) for kind in ("email", "ip", "card", "phone")}
+    return found.select(
+        "doc_id",
+        *[n.cast("long").alias(name) for name, n in counts.items()],
+        F.sha2(personal_data.span_list(F.col("_plain")), 256).alias("base_sha256"),
+        personal_data.span_list(F.col("spans")).alias("spans"),
+    )
