@@ -24,7 +24,7 @@ from starmart.functions import (
 from starmart.functions.conversions import ISO_INSTANT_PATTERN
 from starmart.operators import checks, merge, scd2
 from starmart.operators.latest import current_rows, latest_by_key
-from starmart.plans import history, ingestion, insights, quality, reports, runs, staging, sync
+from starmart.plans import history, ingestion, insights, quality, refresh, reports, runs, staging, sync
 from starmart.plans.history import CUSTOMER_SNAPSHOT_COLUMNS, PRODUCT_SNAPSHOT_COLUMNS
 from starmart.plans.staging import sql_current
 from starmart.plans.warehouse import Warehouse
@@ -437,39 +437,40 @@ def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.apply_batch(store, "order_items", items)
 
 
-def _page_rows(records: DataFrame, entity: str) -> DataFrame:
-    rows = pages.records_as_rows(records.where(F.col("entity") == entity), ENTITY_COLUMNS[entity] + ["created_at", "updated_at"])
-    return rows.withColumn("_arrival", F.struct(*pages.ORDER)).withColumn("source", F.lit("page"))
+def _raw_columns(entity: str) -> list[str]:
+    return [*ENTITY_COLUMNS[entity], "created_at", "updated_at"]
 
 
-def _ingest_pages(spark: SparkSession, data_dir: str):
-    """Lake seeded with the feeds' current rows, then kept page records applied."""
-    state = _cursor_state(spark, data_dir)
-    records = pages.read_pages(_pages(spark, data_dir))
-    kept = merge.filter_by_cursor_state(
-        records, state, "entity", try_instant(F.try_element_at(F.col("record"), F.lit("updated_at")))
-    )
+def _land_pages(spark: SparkSession, data_dir: str) -> ingestion.LakeStore:
+    """A lake of the feeds' current rows, into which the columns that page records carry are merged.
+
+    Each row tells its ``source``.  The cursors are saved after the lake.
+    """
+    state, records = _cursor_state(spark, data_dir), pages.read_pages(_pages(spark, data_dir))
+    updated_at = try_instant(F.try_element_at(F.col("record"), F.lit("updated_at")))
+    kept = merge.filter_by_cursor_state(records, state, "entity", updated_at)
     store = ingestion.LakeStore(spark, new_run_dir(spark, "lake"))
     store.seed_state(state)
-    # The few entity names present in the pages; the lake of each is listed even
-    # when none of its records pass the cursor.
-    entities = [r["entity"] for r in _pages(spark, data_dir).select("entity").distinct().collect()]
-    page_batches = {}
-    for e in entities:
-        if e not in ENTITY_COLUMNS:
-            continue
-        store.write(e, current_rows(read_feed(spark, data_dir, e)).withColumn("source", F.lit("feed")))
-        batch = _page_rows(kept, e)
-        page_batches[e] = batch
-        ingestion.apply_batch(store, e, batch, latest_wins=False, order="_arrival")
-    cursors = ingestion.save_cursors(store, page_batches, None)
-    return store, list(page_batches), cursors
+    carried = pages.carried_columns(records, {c for entity in PAGED_ENTITIES for c in _raw_columns(entity)})
+    landed = {}
+    for entity in PAGED_ENTITIES:
+        current = current_rows(read_feed(spark, data_dir, entity)).withColumn("source", F.lit("feed"))
+        store.write(entity, current)
+        columns = [c for c in carried.get(entity, []) if c in current.columns]
+        landed[entity] = pages.latest_records(kept, entity, columns).drop("load_run").withColumn("source", F.lit("page"))
+        ingestion.apply_batch(store, entity, landed[entity], latest_wins=False, order="id")
+    ingestion.save_cursors(store, {e: rows for e, rows in landed.items() if "updated_at" in rows.columns}, None)
+    return store
 
 
 def ingest_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lake rows per entity after landing API page records over the feeds."""
-    store, entities, _ = _ingest_pages(spark, data_dir)
-    parts = [store.read(e).select(F.lit(e).alias("entity"), "id", "source", "updated_at") for e in entities]
+    store = _land_pages(spark, data_dir)
+    # The few entities present in the pages, also those without a record newer than the cursor.
+    named = {row["entity"] for row in _pages(spark, data_dir).select("entity").distinct().collect()}
+    parts = [
+        store.read(e).select(F.lit(e).alias("entity"), "id", "source", "updated_at") for e in PAGED_ENTITIES if e in named
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -478,36 +479,14 @@ def ingest_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cursor state after landing the API pages into the lake."""
-    _, _, cursors = _ingest_pages(spark, data_dir)
-    return cursors
-
-
-def _lake_with_pages(spark: SparkSession, data_dir: str) -> ingestion.LakeStore:
-    """Lake of the feeds' current rows, with the columns that page records carry merged in."""
-    records = pages.read_pages(_pages(spark, data_dir))
-    kept = merge.filter_by_cursor_state(
-        records, _cursor_state(spark, data_dir), "entity",
-        try_instant(F.try_element_at(F.col("record"), F.lit("updated_at"))),
-    )
-    store = ingestion.LakeStore(spark, new_run_dir(spark, "lake"))
-    # One row per entity.
-    carried = {r["entity"]: r["columns"] for r in pages.first_record_columns(records).collect()}
-    for entity in PAGED_ENTITIES:
-        current = current_rows(read_feed(spark, data_dir, entity))
-        store.write(entity, current)
-        columns = [c for c in carried.get(entity, []) if c in current.columns and c != "id"]
-        rows = pages.records_as_rows(kept.where(F.col("entity") == entity), ["id", *columns])
-        rows = rows.where(F.col("id").isNotNull()).withColumn("_arrival", F.struct(*pages.ORDER))
-        batch = latest_by_key(rows, "id", "_arrival").select("id", *columns)
-        ingestion.apply_batch(store, entity, batch, latest_wins=False, order="id")
-    return store
+    return _land_pages(spark, data_dir).read_state()
 
 
 def merge_partial_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lake value, by column, after merging page records that carry only some columns."""
-    store, out = _lake_with_pages(spark, data_dir), None
+    store, out = _land_pages(spark, data_dir), None
     for entity in PAGED_ENTITIES:
-        table = store.read(entity)
+        table = store.read(entity).where(F.col("id").isNotNull()).drop("source")
         columns = [c for c in table.columns if c not in ("id", "load_run", "load_seq")]
         values = table.unpivot("id", columns, "column_name", "value").select(F.lit(entity).alias("entity"), "*")
         out = values if out is None else out.unionByName(values)
@@ -517,10 +496,10 @@ def merge_partial_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lake values that staging cannot convert; the other rows are staged."""
     use_utc(spark)
-    store, root = _lake_with_pages(spark, data_dir), new_run_dir(spark, "quarantine")
+    store, root = _land_pages(spark, data_dir), new_run_dir(spark, "quarantine")
     out = None
     for entity, conversions in quality.CONVERSIONS.items():
-        rows = store.read(entity) if entity in PAGED_ENTITIES else current_rows(read_feed(spark, data_dir, entity))
+        rows = store.read(entity).where(F.col("id").isNotNull()) if entity in PAGED_ENTITIES else current_rows(read_feed(spark, data_dir, entity))
         held_back = quality.invalid_raw_values(rows, f"erp_{entity}", conversions)
         out = held_back if out is None else out.unionByName(held_back)
         materialize(staging.STAGERS[entity](rows.where(quality.is_convertible(conversions))), f"stg_{entity}", root=root)
@@ -677,8 +656,19 @@ def incremental_daily_run(spark: SparkSession, data_dir: str, run: int = 1096) -
     """Mart rows that change when one day's feed rows reach yesterday's warehouse."""
     use_utc(spark)
     root = new_run_dir(spark, "kept-warehouse")
-    yesterday = runs.apply_runs(spark, data_dir, root, 1, run - 1)
-    return runs.changed_mart_rows(yesterday, runs.apply_runs(spark, data_dir, root, run, run))
+    runs.apply_runs(spark, data_dir, root, 1, run - 1)
+    runs.apply_runs(spark, data_dir, root, run, run)
+    return runs.refreshed_mart_rows(spark, root)
+
+
+def refresh_reports(spark: SparkSession, data_dir: str, run: int = 1096) -> DataFrame:
+    """Report figures that move when one day's feed rows reach yesterday's warehouse."""
+    use_utc(spark)
+    root = new_run_dir(spark, "kept-warehouse")
+    runs.apply_runs(spark, data_dir, root, 1, run - 1)
+    yesterday = runs.published_reports(spark, root)
+    runs.apply_runs(spark, data_dir, root, run, run)
+    return refresh.report_changes(yesterday, runs.published_reports(spark, root))
 
 
 # masking and keys over every raw row ----------------------------------------

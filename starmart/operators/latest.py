@@ -46,6 +46,9 @@ def current_row_changes(raw: DataFrame, key: str = "id") -> DataFrame:
     of the new current row.  Replaying these rows run by run is equivalent to
     replaying every run, because unchanged runs repeat the previous row.
 
+    Rows of two runs share a ``load_seq`` only where a row landed from the API
+    took the number that the next feed row then got; the later run counts.
+
     The per-(id, run) reduction comes first, so a single id carries at most
     one row per run into the window that follows.
     """
@@ -56,6 +59,6 @@ def current_row_changes(raw: DataFrame, key: str = "id") -> DataFrame:
     seen = F.max("load_seq").over(by_run)
     return (
         per_run.withColumn("_seen", seen)
-        .where(F.col("_seen").isNull() | (F.col("load_seq") > F.col("_seen")))
+        .where(F.col("_seen").isNull() | (F.col("load_seq") >= F.col("_seen")))
         .drop("_seen")
     )

@@ -75,13 +75,15 @@ def changed_rows(
     """The whole rows that merging ``batch`` adds to ``target`` or replaces there.
 
     Rules are those of :func:`upsert`; with ``latest_wins``, rows that the
-    target already holds in the same or a later ``order`` are left out.
+    target already holds in the same or a later ``order`` are left out.  Of
+    equal ones in different runs, the row of the later run counts.
     """
     incoming = latest_by_key(batch, key, order)
     lacking = [c for c in target.columns if c not in batch.columns]
     if not (latest_wins or lacking):
         return incoming
-    compared = [F.col(order).alias("_stored_order")] if latest_wins else []
+    position = F.struct(order, *[c for c in ("load_run",) if c in target.columns and c in batch.columns])
+    compared = [position.alias("_stored_order")] if latest_wins else []
     same = F.col(key).eqNullSafe(F.col("_stored_key"))
     # Few target rows compete with the batch; the others are filtered where they lie.
     stored = target.select(F.col(key).alias("_stored_key"), *compared, *lacking).join(
@@ -89,7 +91,7 @@ def changed_rows(
     )
     joined = incoming.join(stored, same, "left")
     if latest_wins:
-        joined = joined.where(F.col("_stored_order").isNull() | (F.col(order) > F.col("_stored_order")))
+        joined = joined.where(F.col("_stored_order").isNull() | (position > F.col("_stored_order")))
     return joined.drop("_stored_key", "_stored_order")
 
 

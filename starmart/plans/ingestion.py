@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from starmart.operators.latest import latest_by_key
 from starmart.operators.merge import advance_watermarks, changed_rows, max_cursor, upsert
 from starmart.sources.feeds import ENTITIES, INCREMENTAL_ENTITIES
 from starmart.plans.staging import sql_current
+from starmart.session import together
 from starmart.sources.tables import CHANGE_NUMBER, latest_version, publish, table_parts
 
 # After so many loads a table is written anew, so that readers have few changes to put in place.
@@ -184,8 +186,7 @@ def ingest_runs(
             e: f.where((F.col("load_run") >= first) & (F.col("load_run") <= last))
             for e, f in feeds.items()
         }
-        for entity, batch in batches.items():
-            apply_batch(store, entity, batch)
+        together(*[partial(apply_batch, store, entity, batch) for entity, batch in batches.items()])
         if stop_before_cursor_of is not None and last == stop_before_cursor_of:
             return
         save_run_cursors(store, batches, first, last, run_at)

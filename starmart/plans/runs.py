@@ -8,17 +8,20 @@ and the quarantine come next, then the data-quality report.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import try_instant
-from starmart.operators.merge import filter_by_cursor_state, upsert
-from starmart.plans import quality
+from starmart.operators.latest import latest_by_key
+from starmart.operators.merge import filter_by_cursor_state
+from starmart.plans import quality, refresh
 from starmart.plans.history import extend_history
 from starmart.plans.ingestion import LakeStore, ingest_runs
 from starmart.plans.staging import stg_customers, stg_products
 from starmart.plans.warehouse import Warehouse
+from starmart.session import together
 from starmart.sources import pages as page_source
 from starmart.sources.feeds import ENTITIES, ENTITY_COLUMNS, read_feed, read_table
 from starmart.sources.tables import publish, read_published
@@ -26,21 +29,6 @@ from starmart.sources.tables import publish, read_published
 
 HISTORIES = (("customers", stg_customers, "customer_id"), ("products", stg_products, "product_id"))
 
-# Surrogate key of every mart that is built from the feeds.
-MART_KEYS = {
-    "dim_customer": "customer_sk",
-    "dim_product": "product_sk",
-    "dim_store": "store_sk",
-    "dim_employee": "employee_sk",
-    "dim_payment_method": "payment_method_sk",
-    "fct_sales": "sales_sk",
-    "fct_payments": "payment_sk",
-    "fct_inventory_daily": "inventory_sk",
-    "fct_order_lifecycle": "lifecycle_sk",
-    "flagged_payments": "flagged_payment_sk",
-}
-
-
 def build_marts(wh: Warehouse, root: str) -> DataFrame:
     """Publish dimensions, then facts and quarantine, as replaced tables under ``root``.
 
@@ -53,32 +41,33 @@ def build_marts(wh: Warehouse, root: str) -> DataFrame:
         table = spark.read.parquet(location)
         wh._memo[f"dim:{name[len('dim_'):]}"] = table
         published.append((name, location, table.count()))
-    for name in Warehouse.FACTS:
-        location = publish(getattr(wh, name)(), f"{root}/{name}")
+    # Built before they are published together, as they share staged tables.
+    built = {name: getattr(wh, name)() for name in Warehouse.FACTS}
+    locations = together(*[partial(publish, table, f"{root}/{name}") for name, table in built.items()])
+    for name, location in zip(built, locations):
         published.append((name, location, spark.read.parquet(location).count()))
     return spark.createDataFrame(published, "table_name string, location string, row_count bigint")
 
 
 def marts_from(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {n: read_published(spark, f"{root}/{n}") for n in Warehouse.DIMENSIONS + Warehouse.FACTS}
+    return {name: refresh.read_mart(spark, root, name) for name in Warehouse.DIMENSIONS + Warehouse.FACTS}
 
 
-def page_rows(records: DataFrame, state: DataFrame, entities: list[str]) -> dict[str, DataFrame]:
-    """Page records newer than the saved cursors, as raw rows: one per id, latest arrival.
+def page_rows(records: DataFrame, state: DataFrame, entity: str, known: DataFrame) -> DataFrame:
+    """Page records of an entity newer than its saved cursor, as whole raw rows: one per id, latest arrival.
 
-    Entities without a saved cursor keep every record.  Rows carry the
-    ``load_run`` of their page.
+    An entity without a saved cursor keeps every record.  Columns that pages
+    don't carry are those of ``known``, the current raw rows, or NULL for a new
+    id.  Rows carry the ``load_run`` of their page.
     """
-    kept = filter_by_cursor_state(
-        records, state, "entity", try_instant(F.try_element_at(F.col("record"), F.lit("updated_at")))
-    )
-    out = {}
-    for entity in entities:
-        cols = ENTITY_COLUMNS[entity] + ["created_at", "updated_at"]
-        rows = page_source.records_as_rows(kept.where(F.col("entity") == entity), cols)
-        rows = rows.withColumn("_arrival", F.struct(*page_source.ORDER))
-        out[entity] = upsert(None, rows, "id", "_arrival").select(*cols, "load_run")
-    return out
+    updated_at = try_instant(F.try_element_at(F.col("record"), F.lit("updated_at")))
+    kept = filter_by_cursor_state(records, state, "entity", updated_at)
+    columns = [*ENTITY_COLUMNS[entity], "created_at", "updated_at"]
+    rows = page_source.latest_records(kept, entity, page_source.carried_columns(records, columns).get(entity, []))
+    rows = rows.where(F.col("id").isNotNull())
+    lacking = [c for c in columns if c not in rows.columns]
+    stored = refresh.only(known, "id", rows.select("id")).select(F.col("id").alias("_id"), *lacking)
+    return rows.join(stored, F.col("id") == F.col("_id"), "left").select(*columns, "load_run")
 
 
 def daily_run(spark: SparkSession, data_dir: str, root: str, run_at: dt.datetime | None = None) -> DataFrame:
@@ -103,16 +92,19 @@ def daily_run(spark: SparkSession, data_dir: str, root: str, run_at: dt.datetime
     pages = read_table(spark, data_dir, "api_pages").where(is_new)
     # The distinct entity names of the pages: a handful of values.
     paged = [r["entity"] for r in pages.select("entity").distinct().collect() if r["entity"] in ENTITY_COLUMNS]
-    from_pages = page_rows(page_source.read_pages(pages), lake.read_state(), paged)
+    records = page_source.read_pages(pages)
 
     bad, batches, last = None, {}, done
     for entity in ENTITIES:
         rows = read_feed(spark, data_dir, entity).where(is_new)
-        if entity in from_pages:
+        if entity in paged:
             # Page rows arrive after every feed row; there is one per id, so a
             # single arrival position for all of them orders them correctly.
-            after = max(_greatest(table, "load_seq") for table in (rows, lake.read(entity)))
-            rows = rows.unionByName(from_pages[entity].withColumn("load_seq", F.lit(after + 1).cast("bigint")))
+            held = lake.read(entity)
+            after = max(_greatest(table, "load_seq") for table in (rows, held))
+            known = latest_by_key(rows if held is None else rows.unionByName(held.select(*rows.columns)))
+            landed = page_rows(records, lake.read_state(), entity, known)
+            rows = rows.unionByName(landed.withColumn("load_seq", F.lit(after + 1).cast("bigint")))
         rows = landing.write(entity, rows)
         last = max(last, _greatest(rows, "load_run"))
         conversions = quality.CONVERSIONS[entity]
@@ -155,18 +147,47 @@ def _apply(
 
     Histories come first, because they are extended from the lake as it was:
     after a stop anywhere the same rows can be applied again.  The lake is
-    published before its cursors.
+    published before its cursors.  The first load builds the marts and report
+    totals; later ones refresh the rows that they touch.  After a load that
+    stopped halfway the next one builds them anew.
     """
     lake, kept = LakeStore(spark, f"{root}/lake"), LakeStore(spark, f"{root}/history")
     histories = {
         entity: extend_history(kept, entity, lake.read(entity), batches[entity], stager, key)
         for entity, stager, key in HISTORIES
     }
+    before, totals = {entity: lake.read(entity) for entity in ENTITIES}, LakeStore(spark, f"{root}/totals")
+    is_whole = totals.last_completed_run() > 0
+    totals.mark_completed(0)
     ingest_runs(lake, batches, [(first, last)], run_at)
     tables = {entity: lake.read(entity) for entity in ENTITIES}
     wh = Warehouse(spark, data_dir, run_at=run_at, raw_tables=tables, histories=histories, one_row_per_id=True)
-    build_marts(wh, f"{root}/marts")
-    return marts_from(spark, f"{root}/marts")
+    if is_whole:
+        changes = refresh.MartRefresh(wh, f"{root}/marts", f"{root}/changes", before, batches).run()
+        refresh.refresh_totals(totals, changes)
+    else:
+        build_marts(wh, f"{root}/marts")
+        refresh.build_totals(totals, marts_from(spark, f"{root}/marts"))
+    marts = marts_from(spark, f"{root}/marts")
+    reports = refresh.reports_from_totals(totals, marts)
+    together(*[partial(publish, report, f"{root}/reports/{name}") for name, report in reports.items()])
+    totals.mark_completed(last)
+    return marts
+
+
+def published_reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The reports that the last load published."""
+    return {name: read_published(spark, f"{root}/reports/{name}") for name in refresh.REPORT_GROUPS}
+
+
+def refreshed_mart_rows(spark: SparkSession, root: str) -> DataFrame:
+    """What the last load changed in the marts kept under ``root``: ``table_name, row_key, change``."""
+    log, found = LakeStore(spark, f"{root}/changes"), None
+    for name, key in refresh.MART_KEYS.items():
+        changes = log.read(name, key).where(F.col("change").isNotNull())
+        rows = changes.select(F.lit(name).alias("table_name"), "row_key", "change")
+        found = rows if found is None else found.unionByName(rows)
+    return found
 
 
 def changed_mart_rows(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
@@ -176,7 +197,7 @@ def changed_mart_rows(before: dict[str, DataFrame], after: dict[str, DataFrame])
     time at which a payment was flagged doesn't count.
     """
     found = None
-    for name, key in MART_KEYS.items():
+    for name, key in refresh.MART_KEYS.items():
         compared = [c for c in after[name].columns if c not in (key, "flagged_at")]
         old = before[name].select(F.col(key).alias("_old_key"), F.struct(*compared).alias("_old"))
         new = after[name].select(F.col(key).alias("_new_key"), F.struct(*compared).alias("_new"))

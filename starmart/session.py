@@ -11,6 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -92,3 +94,9 @@ def warehouse_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A folder no other run uses, under the warehouse root."""
     return f"{warehouse_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def together(*steps: Callable[[], object]) -> list:
+    """Run steps that don't depend on each other at the same time, so that small jobs share the cluster."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        return [step.result() for step in [pool.submit(step) for step in steps]]

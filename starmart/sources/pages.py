@@ -13,6 +13,8 @@ chain of any length is never gathered into one task.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -25,6 +27,7 @@ from pyspark.sql.types import (
 )
 
 from starmart.operators.joins import lookup
+from starmart.operators.latest import latest_by_key
 
 ENVELOPE = StructType([
     StructField("data", ArrayType(MapType(StringType(), StringType()))),
@@ -38,8 +41,11 @@ ORDER = ["fetch_id", "page_no", "record_pos"]
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Pages with their decoded envelope and whether the body is valid JSON."""
     body = F.col("body")
-    # Text after the object would go unnoticed; as an array element it doesn't.
-    whole = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    # Text after the object would go unnoticed.  As the only element of an array
+    # and as the only value of an object it doesn't, whatever brackets it holds.
+    whole = (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1) & F.json_object_keys(
+        F.concat(F.lit('{"body":'), body, F.lit("}"))
+    ).isNotNull()
     return pages.select(
         "entity", "load_run", "fetch_id", "page_no", "fetched_at",
         (F.json_object_keys(body).isNotNull() & F.coalesce(whole, F.lit(False))).alias("valid"),
@@ -129,6 +135,21 @@ def records_as_rows(records: DataFrame, column_names: list[str]) -> DataFrame:
     )
 
 
+def carried_columns(records: DataFrame, names: Collection[str]) -> dict[str, list[str]]:
+    """Per entity, those of ``names`` that its page records carry (``id`` left out): one short list each."""
+    carried = first_record_columns(records).collect()
+    return {row["entity"]: [c for c in row["columns"] if c in names and c != "id"] for row in carried}
+
+
+def latest_records(records: DataFrame, entity: str, columns: list[str]) -> DataFrame:
+    """Per id, the last record of ``entity`` in arrival order as a raw row with only the given fields.
+
+    Merged into a keyed table, such rows leave its other columns as they were.
+    """
+    rows = records_as_rows(records.where(F.col("entity") == entity), ["id", *columns])
+    return latest_by_key(rows.withColumn("_arrival", F.struct(*ORDER)), "id", "_arrival").select("id", *columns, "load_run")
+
+
 # DuckDB statements of the same page reading, used to test the code above.
 PAGE_RECORDS_SQL = """
 WITH parsed AS (

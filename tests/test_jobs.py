@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart import jobs
 from starmart.operators.latest import current_rows
-from starmart.plans import runs
+from starmart.plans import refresh, reports, runs
 from starmart.plans.ingestion import LakeStore, apply_batch
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.feeds import ENTITIES, read_feed
@@ -133,6 +133,20 @@ def test_daily_run_lands_pages_and_checks_marts(spark, small_dir, tmp_path):
                 .where("entity = 'customers'").collect()}
     known = {r.customer_id for r in marts["dim_customer"].select("customer_id").collect()}
     assert page_ids & known
+    # Pages carry few columns; an order that one updates keeps the others.
+    feed = current_rows(read_feed(spark, small_dir, "orders")).select("id", "store_id", "employee_id", "ordered_at")
+    kept = ["id", "store_id", "employee_id", "ordered_at"]
+    landed = LakeStore(spark, f"{root}/lake").read("orders")
+    assert landed.where("load_run > 1096").count() > 0
+    assert landed.join(feed.select("id"), "id", "left_semi").select(*kept).exceptAll(feed).count() == 0
+
+
+def test_a_feed_row_after_a_page_row_wins(spark, tmp_path):
+    store = LakeStore(spark, str(tmp_path))
+    schema = "id string, city string, load_run int, load_seq long"
+    apply_batch(store, "customers", spark.createDataFrame([("a", "from a page", 1097, 8)], schema))
+    table = apply_batch(store, "customers", spark.createDataFrame([("a", "from the feed", 1098, 8)], schema))
+    assert table.first().city == "from the feed"
 
 
 def test_a_second_daily_run_takes_up_only_new_runs_and_equals_a_rebuild(spark, small_dir, tmp_path):
@@ -237,3 +251,27 @@ def test_page_columns_merge_and_bad_values_are_held_back(spark, small_dir):
     lake = merged.select(F.concat(F.lit("erp_"), "entity").alias("table_name"), "column_name", "id", "value")
     paged = invalid.where(F.col("table_name").isin(*[f"erp_{e}" for e in jobs.PAGED_ENTITIES]))
     assert paged.select(*paged.columns).exceptAll(lake.toDF(*paged.columns)).count() == 0
+
+
+def test_reports_kept_by_change_equal_those_of_a_full_build(spark, small_dir, tmp_path):
+    kept = str(tmp_path / "kept")
+    runs.apply_runs(spark, small_dir, kept, 1, 1060)
+    before = runs.published_reports(spark, kept)
+    marts = runs.apply_runs(spark, small_dir, kept, 1061, 1096)
+    after = runs.published_reports(spark, kept)
+    wh = Warehouse(spark, small_dir)
+    rebuilt = {
+        "revenue_by_store": reports.revenue_by_store(wh.fct_sales(), wh.dim_store()),
+        "customer_segments": reports.customer_segments(wh.fct_sales(), wh.dim_customer()),
+        "payment_method_split": reports.payment_method_split(wh.fct_payments(), wh.dim_payment_method()),
+        "flagged_summary": reports.flagged_summary(wh.flagged_payments()),
+        "top_products": reports.top_products(wh.fct_sales(), wh.dim_product()),
+    }
+    assert refresh.report_changes(rebuilt, after).count() == 0
+    assert refresh.report_changes(before, after).count() > 0
+    # What the load wrote to the marts is what it changed, and no more.
+    changed = {(r.table_name, r.row_key) for r in runs.refreshed_mart_rows(spark, kept).collect()}
+    for name, key in refresh.MART_KEYS.items():
+        _, (written,) = table_parts(spark, f"{kept}/marts/{name}")
+        assert {(name, r[key]) for r in spark.read.parquet(written).collect()} == {c for c in changed if c[0] == name}
+    assert marts["fct_sales"].count() == read_feed(spark, small_dir, "order_items").select("id").distinct().count()
