@@ -24,7 +24,7 @@ from starmart.functions import (
 from starmart.functions.conversions import ISO_INSTANT_PATTERN
 from starmart.operators import checks, merge, scd2
 from starmart.operators.latest import current_rows, latest_by_key
-from starmart.plans import history, ingestion, insights, quality, refresh, reports, runs, staging, sync
+from starmart.plans import history, ingestion, insights, quality, refresh, reports, runs, staging, sync, trends
 from starmart.plans.history import CUSTOMER_SNAPSHOT_COLUMNS, PRODUCT_SNAPSHOT_COLUMNS
 from starmart.plans.staging import sql_current
 from starmart.plans.warehouse import Warehouse
@@ -358,6 +358,48 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def flagged_payment_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, whether the share of flagged payments has started to rise, and since when."""
+    return trends.flagged_payment_alarm(_wh(spark, data_dir).staged("payments"))
+
+
+def store_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, whether weekly revenue grows, shrinks or stays flat."""
+    wh = _wh(spark, data_dir)
+    return trends.store_sales_trend(wh.fct_sales(keys=("store",)), wh.dim_store())
+
+
+def distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers, orders and products per store and period, from stored daily sets."""
+    use_utc(spark)
+    root = new_run_dir(spark, "buyers")
+    lines = materialize(_lines(_wh(spark, data_dir)), "lines", root=root)
+    numbers = trends.numbered_values(lines, ("customer_id", "order_id", "product_id"))
+    daily = trends.daily_buyer_sets(lines, materialize(numbers, "numbers", root=root))
+    return trends.distinct_buyers(materialize(daily, "daily_sets", root=root))
+
+
+def outdated_lake_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids whose last arrival is older than a row that it replaced."""
+    found = None
+    for entity, feed in _feeds(use_utc(spark), data_dir).items():
+        rows = trends.outdated_rows(feed, entity)
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
+def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue around every price change of a product."""
+    wh = _wh(spark, data_dir)
+    return trends.price_change_effect(_lines(wh), wh.product_history())
+
+
+def holiday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per store and public holiday beside the usual one of that weekday."""
+    wh = _wh(spark, data_dir)
+    return trends.holiday_sales(wh.fct_sales(keys=("store",)), wh.dim_store())
+
+
 def category_revenue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly net revenue by the category valid at each sale."""
     wh = _wh(spark, data_dir)

@@ -7,7 +7,7 @@ import pytest
 from starmart import jobs
 from starmart.sources import pages
 from starmart.streaming import feeds as streams
-from starmart.plans import dimensions, facts, history, ingestion, insights, quality, reports, staging, sync
+from starmart.plans import dimensions, facts, history, ingestion, insights, quality, reports, staging, sync, trends
 from tests.conftest import normalized, sql_rows
 
 CASES = {
@@ -78,6 +78,12 @@ CASES = {
     "discount_payoff": insights.DISCOUNT_PAYOFF_SQL,
     "customer_retention": insights.CUSTOMER_RETENTION_SQL,
     "products_bought_together": insights.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "flagged_payment_alarm": trends.FLAGGED_PAYMENT_ALARM_SQL,
+    "store_sales_trend": trends.STORE_SALES_TREND_SQL,
+    "distinct_buyers": trends.DISTINCT_BUYERS_SQL,
+    "outdated_lake_rows": trends.OUTDATED_LAKE_ROWS_SQL,
+    "price_change_effect": trends.PRICE_CHANGE_EFFECT_SQL,
+    "holiday_sales": trends.HOLIDAY_SALES_SQL,
     "repair_warehouse_copy": sync.REPAIR_WAREHOUSE_COPY_SQL,
 }
 
