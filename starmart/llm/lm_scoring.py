@@ -25,7 +25,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,12 +41,18 @@ BACKOFF_WEIGHT = 50.0
 # tasks themselves when exact counts are asked for; the others are joined.
 FREQUENT_WORDS = 4_000_000
 
-_BITS_PER_ENTRY = 10
+_BITS_PER_ENTRY = 12
 _PROBES = 5
-_SEGMENT_BITS = 1 << 20
+_SEGMENT_WORDS = 1 << 14
+_SEGMENT_BITS = 64 * _SEGMENT_WORDS
 _CHUNK_BYTES = 4 << 20
 # The end of a text, which is also what comes before its first word.
 _END = np.int64(-1)
+# What a byte adds to the hash of a word: nothing for white space, the same for both cases of a letter.
+_POSITION_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_BYTE_VALUES = np.random.default_rng(20).integers(1, 2**64, 256, np.uint64)
+_BYTE_VALUES[[9, 10, 11, 12, 13, 32]] = 0
+_BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -78,32 +83,54 @@ class Tokens:
     def pairs(self) -> np.ndarray:
         """For every token, the hash of it and the one before it."""
         mixed = _mixed(self.keys)
-        before = np.concatenate((mixed[-1:], mixed[self.index[:-1]]))
+        # The last token is an end, which is also what comes before the first one.
+        before = mixed[np.roll(self.index, 1)]
         return _mixed(before * np.uint64(3) + mixed[self.index]).view(np.int64)
 
 
-def tokenise(texts: pa.Array) -> Tokens:
-    """Words between ASCII white space, A-Z lower-cased, then an end for every text."""
-    words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    flat = words.values.slice(words.offsets[0].as_py(), words.offsets[-1].as_py() - words.offsets[0].as_py())
-    offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
-    real = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
-    lengths = np.diff(np.concatenate(([0], np.cumsum(real)))[offsets]) + 1
-    coded = flat.filter(pa.array(real)).dictionary_encode()
-    digest = xxhash.xxh64_intdigest
-    keys = np.array([digest(word) for word in coded.dictionary.to_pylist()], np.uint64).view(np.int64)
-    index = np.full(lengths.sum(), len(keys))
-    ends = np.cumsum(lengths) - 1
-    inner = np.ones(len(index), bool)
-    inner[ends] = False
-    index[inner] = coded.indices.to_numpy()
-    return Tokens(np.append(keys, _END), index, lengths)
+def tokenise(texts: pa.StringArray) -> Tokens:
+    """Words between ASCII white space, A-Z lower-cased, then an end for every text.
+
+    A word's hash is the sum of its bytes' random numbers, each times a power
+    for its position; white space adds nothing.
+    """
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data = texts.buffers()[2]
+    size = int(offsets[-1] - offsets[0])
+    body = np.frombuffer(data, np.uint8, size, int(offsets[0])) if size else np.zeros(0, np.uint8)
+    offsets = offsets - offsets[0]
+    in_word = np.append(_BYTE_VALUES[body] != 0, False)
+    # A word begins after white space and where a text begins.
+    begins = in_word.copy()
+    begins[1:] &= ~in_word[:-1]
+    begins[offsets] = in_word[offsets]
+    starts = np.flatnonzero(begins)
+    lengths = np.diff(np.concatenate(([0], np.cumsum(begins)))[offsets]) + 1
+    hashes = np.full(lengths.sum(), _END)
+    if len(starts):
+        sizes = np.diff(np.append(starts, size))
+        place = np.arange(starts[0], size) - np.repeat(starts, sizes)
+        powers = np.cumprod(np.full(sizes.max(), _POSITION_FACTOR))
+        summed = np.add.reduceat(_BYTE_VALUES[body[starts[0] :]] * powers[place], starts - starts[0])
+        inner = np.ones(len(hashes), bool)
+        inner[np.cumsum(lengths) - 1] = False
+        hashes[inner] = _mixed(summed).view(np.int64)
+    index, keys = pd.factorize(hashes)
+    return Tokens(keys, index, lengths)
+
+
+def _segments(keys: np.ndarray, n_segments: int) -> np.ndarray:
+    """The segment of the filter that holds each key."""
+    return ((_mixed(keys) >> np.uint64(32)) * np.uint64(n_segments) >> np.uint64(32)).astype(np.int64)
 
 
 def _places(keys: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and stride of the probes for a step, within a segment."""
+    """For a step of each key, the word within the segment and the bits in it, so that a probe reads one word."""
     value = _mixed(keys.view(np.uint64) + np.uint64((step * 0x9E3779B97F4A7C15) % 2**64))
-    return value & np.uint64(0xFFFFFFFF), (value >> np.uint64(32)) | np.uint64(1)
+    bits = np.zeros(len(keys), np.uint64)
+    for probe in range(_PROBES):
+        bits |= np.uint64(1) << (value >> np.uint64(6 * probe) & np.uint64(63))
+    return (value >> np.uint64(32) & np.uint64(_SEGMENT_WORDS - 1)).astype(np.int64), bits
 
 
 def _steps(counts):
@@ -115,7 +142,7 @@ def _steps(counts):
 class LanguageModel:
     """A slice of the Bloom filter of quantised counts, with the totals needed for probabilities."""
 
-    segments: np.ndarray  # one row of bits, packed in bytes, per segment of the slice
+    segments: np.ndarray  # one row of 64-bit words per segment of the slice
     first: int  # number of the slice's first segment
     n_segments: int  # segments of the whole filter
     total: float  # sum of the quantised counts of all words
@@ -128,25 +155,24 @@ class LanguageModel:
 
     def steps(self, keys: np.ndarray) -> np.ndarray:
         """Quantised count of each key, 0 if it wasn't seen or belongs to another slice."""
-        found = np.zeros(len(keys), np.int64)
+        found = np.zeros(len(keys), np.uint8)
         if not len(self.segments):
             return found
-        segment = (_mixed(keys) % np.uint64(self.n_segments)).astype(np.int64) - self.first
-        alive, step = np.flatnonzero((segment >= 0) & (segment < len(self.segments))), 0
+        segment = _segments(keys, self.n_segments) - self.first
+        alive = np.flatnonzero((segment >= 0) & (segment < len(self.segments)))
+        keys, start = keys[alive], segment[alive] * _SEGMENT_WORDS
+        words, step = self.segments.reshape(-1), 0
         while len(alive):
             step += 1
-            start, stride = _places(keys[alive], step)
-            for probe in range(_PROBES):
-                bit = ((start + np.uint64(probe) * stride) % np.uint64(_SEGMENT_BITS)).astype(np.int64)
-                hit = (self.segments[segment[alive], bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
-                alive, start, stride = alive[hit], start[hit], stride[hit]
+            word, bits = _places(keys, step)
+            hit = words[start + word] & bits == bits
+            alive, keys, start = alive[hit], keys[hit], start[hit]
             found[alive] = step
         return found
 
     def token_steps(self, tokens: Tokens) -> np.ndarray:
         """For every token, the quantised counts of it and of its pair with the one before it."""
-        pairs, index = np.unique(tokens.pairs(), return_inverse=True)
-        return np.stack((self.steps(tokens.keys)[tokens.index], self.steps(pairs)[index]), axis=1).astype(np.uint8)
+        return np.stack((self.steps(tokens.keys)[tokens.index], self.steps(tokens.pairs())), axis=1)
 
     def log_probabilities(self, steps: np.ndarray) -> np.ndarray:
         """log10 of each token's probability after the one before it, from the counts of all slices."""
@@ -193,22 +219,19 @@ def build_model(grams: DataFrame, slice_bytes: int = SLICE_BYTES) -> Iterator[La
 
     def fill(part: pd.DataFrame) -> pd.DataFrame:
         keys, reached = part["key"].to_numpy(np.int64), _steps(part["n"].to_numpy())
-        bits = np.zeros(_SEGMENT_BITS, bool)
+        words = np.zeros(_SEGMENT_WORDS, np.uint64)
         for step in range(1, int(reached.max()) + 1):
-            start, stride = _places(keys[reached >= step], step)
-            for probe in range(_PROBES):
-                bits[((start + np.uint64(probe) * stride) % np.uint64(_SEGMENT_BITS)).astype(np.int64)] = True
-        packed = np.packbits(bits, bitorder="little").tobytes()
-        return pd.DataFrame({"segment": part["segment"].iloc[:1], "bits": [packed]})
+            np.bitwise_or.at(words, *_places(keys[reached >= step], step))
+        return pd.DataFrame({"segment": part["segment"].iloc[:1], "bits": [words.tobytes()]})
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            segment = (_mixed(batch.column(0).to_numpy()) % np.uint64(n_segments)).astype(np.int64)
+            segment = _segments(batch.column(0).to_numpy(), n_segments)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(segment)], names=["key", "n", "segment"])
 
     unknown = (once + 1) / ((n_words or 0) + 2)
     if not n_segments:
-        yield LanguageModel(np.zeros((0, _SEGMENT_BITS // 8), np.uint8), 0, 0, 0.0, unknown)
+        yield LanguageModel(np.zeros((0, _SEGMENT_WORDS), np.uint64), 0, 0, 0.0, unknown)
         return
     filled = stored(
         grams.select("key", "n")
@@ -219,9 +242,9 @@ def build_model(grams: DataFrame, slice_bytes: int = SLICE_BYTES) -> Iterator[La
     )
     per_slice = max(1, slice_bytes * 8 // _SEGMENT_BITS)
     for first in range(0, n_segments, per_slice):
-        segments = np.zeros((min(per_slice, n_segments - first), _SEGMENT_BITS // 8), np.uint8)
+        segments = np.zeros((min(per_slice, n_segments - first), _SEGMENT_WORDS), np.uint64)
         for row in filled.where(F.col("segment").between(first, first + len(segments) - 1)).toLocalIterator():
-            segments[row["segment"] - first] = np.frombuffer(row["bits"], np.uint8)
+            segments[row["segment"] - first] = np.frombuffer(row["bits"], np.uint64)
         yield LanguageModel(segments, first, n_segments, total, unknown)
 
 
