@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -40,6 +41,8 @@ MAX_FILE_BYTES = 1 << 30
 # Ranges closer than the gap are read together, up to the size of one read.
 MAX_GAP_BYTES = 64 << 10
 MAX_READ_BYTES = 8 << 20
+# Bytes of records that one task reads.
+MAX_TASK_BYTES = 32 << 20
 
 _ID = "<urn:page:{}>"
 
@@ -107,6 +110,11 @@ def _arrow_schema(ddl: str) -> pa.Schema:
     return pa.schema([(name, kinds[kind]) for name, kind in (field.split() for field in ddl.split(", "))])
 
 
+def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``folder`` and the path in it; Spark's names for S3 are understood."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -121,6 +129,7 @@ def write_archives(
     a NULL URL is left out.  Repeated rows are written as often as they come;
     copies that carry the smallest page id of their payload all hold it.
     """
+    _file_system(folder)  # a folder that can't be opened fails here, before any work
     rows = pages.select(
         F.col(page_id).cast("long").alias("page_id"),
         F.col(url).alias("url"),
@@ -139,7 +148,7 @@ def write_archives(
     schema = _arrow_schema(INDEX_SCHEMA)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(folder)
+        system, root = _file_system(folder)
         system.create_dir(root, recursive=True)
         out, name, at = None, "", 0
         for batch in batches:
@@ -182,7 +191,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         return pa.RecordBatch.from_pylist(records, schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(folder)
+        system, root = _file_system(folder)
         current, ranges = None, []
         for batch in batches:
             for name, at, length in zip(*(column.to_pylist() for column in batch.columns)):
@@ -198,8 +207,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
             yield fetch(system, root, current, ranges)
 
     wanted = index.select("file", "offset", "length")
+    # The index is small; the tasks are counted by the records behind it.
+    n_tasks = -(-(wanted.agg(F.sum("length")).first()[0] or 1) // MAX_TASK_BYTES)
     return (
-        wanted.repartitionByRange("file", "offset")
+        wanted.repartitionByRange(n_tasks, "file", "offset")
         .sortWithinPartitions("file", "offset")
         .mapInArrow(read, RECORD_SCHEMA)
     )
