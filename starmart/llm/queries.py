@@ -68,7 +68,9 @@ def clean_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of one and a half times all documents takes."""
     drawn = source_mixing.draw(_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, MIX_SHARE, MAX_REPEATS)
-    return drawn.select(
+    # Repeated rows are drawn together; each of them is a row of the result.
+    each = drawn.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows")))).drop("row")
+    return each.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
     )
 
