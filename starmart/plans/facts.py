@@ -4,9 +4,8 @@ Every dimension join is a left join that keeps unmatched facts with a NULL
 key, and facts link to the *current* version of customers and products.  Date
 keys are computed from the fact's own UTC time, not looked up.
 
-Joins to the store dimension (a fixed, small set) broadcast; the others
-broadcast only after their size is checked and otherwise sort-merge, with
-NULL keys spread so orphan rows do not pile into one partition.
+Adaptive execution chooses how each join runs by the sizes it finds; NULL keys
+are spread so orphan rows do not pile into one partition.
 """
 
 from __future__ import annotations

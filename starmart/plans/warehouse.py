@@ -4,8 +4,7 @@
 lazily: each layer is a DataFrame built on request and remembered, so a
 report that needs the sales fact plans staging and dimensions once.
 
-Dimensions are shared by several facts and their size is checked before a
-broadcast, so :meth:`Warehouse.dimension` cuts their lineage with
+Dimensions are shared by several facts, so :meth:`Warehouse.dimension` cuts their lineage with
 ``checkpoint()`` (written to the shared checkpoint folder) the first time a
 fact needs them, the way a warehouse builds dimension tables before facts.
 """
