@@ -33,6 +33,7 @@ from starmart.sources import feeds, pages
 from starmart.sources.feeds import ENTITIES, ENTITY_COLUMNS, INCREMENTAL_ENTITIES, read_feed, read_table
 from starmart.sources.tables import materialize
 from starmart.streaming import feeds as streams
+from starmart.streaming import pages as page_streams
 
 # Entities whose records the API's pages carry.
 PAGED_ENTITIES = ("customers", "products", "orders", "payments")
@@ -673,6 +674,15 @@ def streaming_customer_snapshots(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def streaming_page_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """API pages loaded as a stream into a lake of the feeds' current rows; how each chain ended."""
+    store, checkpoint = _stream_store(spark, "stream-pages")
+    store.seed_state(_cursor_state(spark, data_dir))
+    for entity in PAGED_ENTITIES:
+        store.write(entity, current_rows(read_feed(spark, data_dir, entity)))
+    return page_streams.load_pages(page_streams.page_stream(spark, data_dir), store, list(PAGED_ENTITIES), checkpoint)
+
+
 def streaming_flagged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment quarantine maintained by a stream over the payment feed."""
     use_utc(spark)

@@ -78,6 +78,37 @@ def chain_pages(pages: DataFrame) -> DataFrame:
     return joined.where(kept).drop("_last_kept", "_first_bad", "valid")
 
 
+def chain_report(pages: DataFrame) -> DataFrame:
+    """One row per chain: its pages and records, and what ended it first.
+
+    ``ended_by`` is 'bad_page' for a body that isn't valid JSON, 'complete'
+    where the API has no more, 'no_cursor' where it promises more without
+    saying how to go on, and 'open' while the last page promises another.
+    """
+    cursor = F.coalesce("env.next_cursor", F.lit(""))
+    event = (
+        F.when(~F.col("valid"), "bad_page")
+        .when(~F.coalesce("env.has_more", F.lit(False)), "complete")
+        .when(cursor == "", "no_cursor")
+    )
+    parsed = parse_pages(pages).select(
+        "fetch_id", "entity", "load_run", "page_no", event.alias("event"), F.coalesce(F.size("env.data"), F.lit(0)).alias("n")
+    )
+    ends = parsed.where(F.col("event").isNotNull()).groupBy(F.col("fetch_id").alias("_fid")).agg(
+        F.min(F.struct("page_no", "event")).alias("_end")
+    )
+    joined = lookup(parsed, ends, "fetch_id", "_fid", ["_end"])
+    is_kept = F.col("_end").isNull() | (F.col("page_no") < F.col("_end.page_no")) | (
+        (F.col("page_no") == F.col("_end.page_no")) & (F.col("_end.event") != "bad_page")
+    )
+    return joined.groupBy("fetch_id").agg(
+        F.min("entity").alias("entity"), F.min("load_run").alias("load_run"), F.count(F.lit(1)).alias("pages_landed"),
+        F.count(F.when(is_kept, 1)).alias("pages_kept"),
+        F.coalesce(F.sum(F.when(is_kept, F.greatest("n", F.lit(0)))), F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce(F.min("_end.event"), F.lit("open")).alias("ended_by"),
+    )
+
+
 def read_pages(pages: DataFrame) -> DataFrame:
     """One row per record of a kept page, in arrival order, with the record as a map.
 
