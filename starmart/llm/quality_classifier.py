@@ -27,7 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
-# Rated texts that the model is fitted to, chosen by a hash of their id.
+from starmart.llm.storage import hash_sample
+
+# About as many rated texts serve to fit the model, chosen by a hash of their id.
 SAMPLE_ROWS = 20_000
 MIN_TEXTS = 8
 MIN_ASSOCIATION = 4.0
@@ -138,20 +140,25 @@ def fit_grades(found: list[np.ndarray], grades: np.ndarray, n_grades: int) -> Gr
 
 
 def train(rated: DataFrame, n_grades: int, doc_id: str = "doc_id", text: str = "text", grade: str = "grade") -> GradeModel:
-    """Fit to at most :data:`SAMPLE_ROWS` of the rated texts; rows without a grade are left out."""
+    """Fit to about :data:`SAMPLE_ROWS` of the rated texts.
+
+    Rows without a grade are left out.  Rows that repeat an id and its grade
+    count once, with the first of their texts in binary order, so an id rated
+    very often can't fill the sample.  NULL counts as an id.  Without any rated
+    text, every text gets the same grade.
+    """
     chosen = rated.where(F.col(grade).isNotNull()).select(
-        F.col(grade).cast("long").alias("grade"), F.col(text).alias("text"), F.xxhash64(doc_id).alias("order")
+        F.col(grade).cast("long").alias("grade"), F.col(text).alias("text"), F.xxhash64(doc_id, grade).alias("order")
     )
-    # Ids alone decide what is in the sample, so texts don't take part in the sort.
-    limit = chosen.select("order").orderBy("order").limit(SAMPLE_ROWS).agg(F.max("order")).first()[0]
+    n_rated = chosen.agg(F.count_distinct("order")).first()[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array((text_features(x.as_py()) for x in batch.column(1)), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), found], names=["grade", "features"])
+            found = pa.array((text_features(x.as_py()) for x in batch.column(2)), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], found], names=["order", "grade", "features"])
 
-    sample = chosen.where(F.col("order") <= limit).select("grade", "text") if limit is not None else chosen.limit(0)
-    rows = sample.select("grade", "text").mapInArrow(run, "grade long, features array<long>").toArrow()
+    sample = hash_sample(chosen, F.col("order"), SAMPLE_ROWS, n_rated).groupBy("order", "grade").agg(F.min("text"))
+    rows = sample.mapInArrow(run, "order long, grade long, features array<long>").toArrow().sort_by("order")
     grades = rows.column("grade").to_numpy().astype(np.int64)
     return fit_grades([x.values.to_numpy() for x in rows.column("features")], grades, n_grades)
 
@@ -162,7 +169,8 @@ def grade_texts(
     """``docs`` with ``expected_grade``, ``best_probability`` and ``kept``.
 
     ``best_probability`` is that of the highest grade, and ``kept`` says whether
-    it reaches ``min_probability``.  NULL texts are graded as empty ones.
+    it reaches ``min_probability``.  NULL texts are graded as empty ones, long
+    texts by all of their words; an empty table gives an empty result.
     Columns of these names are replaced; all rows and other columns stay.
     """
     added = ["expected_grade", "best_probability", "kept"]

@@ -14,6 +14,9 @@ aggregation: rows are counted and summed per group and distance bin, and the
 closest share is read off the running sums over the bins.  Everything is
 built-in expressions; a group that holds a third of all rows is reduced to its
 bins before any shuffle.
+
+Small groups borrow from larger ones: the sums that describe a group are
+blended with those of its language, by the number of texts behind each.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
-# Share of a group's vectors that the estimate rests on.
+# Share of a group's vectors that the estimate rests on; the rest may be of any kind.
 BULK = 0.75
 # Probability, under a normal distribution, that a regular text is rejected.
 FALSE_ALARM = 1e-3
@@ -39,9 +42,10 @@ FALSE_ALARM = 1e-3
 # repeats at all, and a statistic that never varies must not make a first
 # symbol an outlier.
 MIN_SPREAD = 0.5
-# Groups below this size are judged together with the other small ones of
-# their language, or with all small ones.
-MIN_GROUP = 200
+# Every group is described as if it held this many more texts, typical of its
+# language; every language likewise, with texts typical of all.  The smaller a
+# group, the more it is judged by its language.
+PRIOR_TEXTS = 200
 MAX_STEPS = 6
 _BINS_PER_E_FOLD = 20
 
@@ -189,22 +193,36 @@ def _closest_share(binned: DataFrame, share: float, sums: dict[str, Column]) ->
     return reached.withColumn("_first", F.row_number().over(group.orderBy("bin"))).where("_first = 1").drop("_first")
 
 
-def _next_estimates(binned: DataFrame, p: int, share: float, min_spread: float) -> DataFrame:
-    """Centre and covariance of the closest share of every group."""
+def _blended(bulk: DataFrame, names: list[str], prior_texts: float) -> DataFrame:
+    """``peers`` and the mean of every sum per text, blended with those of the language and of all texts."""
+    totals = [F.sum(c).alias(c) for c in ["n", *names]]
+    overall = bulk.agg(*totals).first()
+    typical = {c: overall[c] / overall["n"] if overall["n"] else 0.0 for c in names}
+    by_lang = bulk.groupBy(F.col("peers.lang").alias("_lang")).agg(*totals).select(
+        "_lang",
+        *[((F.col(c) + prior_texts * typical[c]) / (F.col("n") + prior_texts)).alias(f"_{c}") for c in names],
+    )
+    return bulk.join(by_lang, F.col("peers.lang").eqNullSafe(F.col("_lang"))).select(
+        "peers", *[((F.col(c) + prior_texts * F.col(f"_{c}")) / (F.col("n") + prior_texts)).alias(c) for c in names]
+    )
+
+
+def _next_estimates(binned: DataFrame, p: int, share: float, min_spread: float, prior_texts: float) -> DataFrame:
+    """Centre and covariance of the closest share of every group, blended with its language's."""
     x = [F.get("x", F.lit(i)) for i in range(p)]
     sums = {f"s_{i}": F.sum(x[i]) for i in range(p)}
     sums |= {f"s_{i}_{j}": F.sum(x[i] * x[j]) for i in range(p) for j in range(i + 1)}
-    bulk = _closest_share(binned, share, sums)
-    mean = [F.col(f"s_{i}") / F.col("n") for i in range(p)]
+    bulk = stored(_closest_share(binned, share, sums), "text-bulk")
+    mean = [F.col(f"s_{i}") for i in range(p)]
     return _with_factor(
-        bulk.select(
+        _blended(bulk, list(sums), prior_texts).select(
             "peers",
             F.array(*mean).alias("centre"),
             *[
                 (
-                    F.greatest(F.col(f"s_{i}_{i}") / F.col("n") - mean[i] * mean[i], F.lit(0.0)) + min_spread**2
+                    F.greatest(F.col(f"s_{i}_{i}") - mean[i] * mean[i], F.lit(0.0)) + min_spread**2
                     if i == j
-                    else F.col(f"s_{i}_{j}") / F.col("n") - mean[i] * mean[j]
+                    else F.col(f"s_{i}_{j}") - mean[i] * mean[j]
                 ).alias(f"v_{i}_{j}")
                 for i in range(p)
                 for j in range(i + 1)
@@ -214,25 +232,6 @@ def _next_estimates(binned: DataFrame, p: int, share: float, min_spread: float)
     )
 
 
-def _peers(texts: DataFrame, lang: str, source: str, min_group: int) -> DataFrame:
-    """The name of the group that judges each pair of language and source."""
-    sizes = texts.groupBy(F.col(lang).alias("_lang"), F.col(source).alias("_source")).agg(F.count(F.lit(1)).alias("_n"))
-    small = F.col("_n") < min_group
-    in_lang = F.sum(F.when(small, F.col("_n"))).over(Window.partitionBy("_lang"))
-    level = F.when(~small, 2).when(in_lang >= min_group, 1).otherwise(0)
-    return sizes.withColumn("_level", level).select(
-        "_lang",
-        "_source",
-        F.to_json(
-            F.struct(
-                "_level",
-                F.when(F.col("_level") >= 1, F.col("_lang")).alias("lang"),
-                F.when(F.col("_level") == 2, F.col("_source")).alias("source"),
-            )
-        ).alias("peers"),
-    )
-
-
 def judge_texts(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -242,21 +241,23 @@ def judge_texts(
     bulk: float = BULK,
     false_alarm: float = FALSE_ALARM,
     min_spread: float = MIN_SPREAD,
-    min_group: int = MIN_GROUP,
+    prior_texts: float = PRIOR_TEXTS,
 ) -> DataFrame:
     """Counts and verdict for every row of ``docs``.
 
     Returns ``doc_id``, the counts of :func:`text_counts`, ``base_failed``
     (too few words, or too many in repeated passages), ``distance`` (squared
     distance from the peers; a group whose median is above that of a chi-square
-    distribution is scaled down to it, others are not scaled; NULL for failed
-    texts) and ``kept``.  NULL languages and
-    sources are groups of their own.  Repeated rows are judged alike, and an
-    empty table gives an empty result.
+    distribution is scaled down towards it, others are not scaled; NULL for failed
+    texts) and ``kept``.  NULL languages and sources are groups of their own,
+    and the smaller a group, the more its language decides (``prior_texts``).
+    Texts of any length are counted whole.  Repeated rows are judged alike, and
+    an empty table gives an empty result.
     """
     counted = text_counts(
         docs.select(
-            F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.col(source).alias("source"),
+            F.col(doc_id).alias("doc_id"),
+            F.struct(F.col(lang).alias("lang"), F.col(source).alias("source")).alias("peers"),
             F.col(text).alias("text"),
         )
     ).drop("text")
@@ -268,26 +269,26 @@ def judge_texts(
 
     statistics = _statistics()
     p = len(statistics)
-    peers = stored(_peers(passed, "lang", "source", min_group), "text-peers")
-    same_peers = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    vectors = passed.join(peers, same_peers).select("peers", F.array(*statistics).alias("x"))
+    vectors = passed.select("peers", F.array(*statistics).alias("x"))
 
     estimates = stored(_first_estimates(vectors, p, min_spread), "text-estimates")
     previous = None
     for _ in range(MAX_STEPS):
-        estimates = stored(_next_estimates(_binned(vectors, estimates, p), p, bulk, min_spread), "text-estimates")
+        binned = _binned(vectors, estimates, p)
+        estimates = stored(_next_estimates(binned, p, bulk, min_spread, prior_texts), "text-estimates")
         volume = estimates.agg(F.sum("log_det")).first()[0]
         if volume is None or previous is not None and abs(previous - volume) < 0.01 * max(1.0, abs(volume)):
             break
         previous = volume
 
     half = _closest_share(_binned(vectors, estimates, p), 0.5, {})
-    scale = half.select("peers", (F.exp((F.col("bin") + 0.5) / _BINS_PER_E_FOLD) / _chi_square(p, 0.5)).alias("scale"))
-    final = stored(peers.join(estimates.join(scale, "peers"), "peers").drop("log_det"), "text-peer-estimates")
-    judged = texts.join(final, same_peers, "left").withColumn("x", F.array(*statistics))
-    return judged.withColumn(
-        "distance", F.when(~F.col("base_failed"), _distance(p) / F.greatest("scale", F.lit(1.0)))
-    ).select(
+    median = F.exp((F.col("bin") + 0.5) / _BINS_PER_E_FOLD) / _chi_square(p, 0.5)
+    # The median distance of a few texts says little, so it hardly scales theirs.
+    weight = F.col("n_all") / (F.col("n_all") + prior_texts)
+    scale = half.select("peers", F.pow(F.greatest(median, F.lit(1.0)), weight).alias("scale"))
+    final = stored(estimates.join(scale, "peers").drop("log_det"), "text-peer-estimates")
+    judged = texts.join(final, "peers", "left").withColumn("x", F.array(*statistics))
+    return judged.withColumn("distance", F.when(~F.col("base_failed"), _distance(p) / F.col("scale"))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.col("distance") <= _chi_square(p, 1 - false_alarm))).alias("kept"),
         "distance",

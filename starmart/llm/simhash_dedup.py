@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -31,14 +32,17 @@ from pyspark.sql import functions as F
 
 from starmart.llm.blocks import Groups, in_units, units
 from starmart.llm.components import connected_components
-from starmart.llm.storage import stored
+from starmart.llm.storage import hash_sample, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
-# Fingerprints that the tree is built from, and the size aimed at for its shards.
+# About as many fingerprints serve to build the tree, and the size aimed at for its shards.
 SAMPLE_ROWS = 100_000
-SHARD_ROWS = 500
+SHARD_ROWS = 2_000
+# A boundary must save at least a tenth of the comparisons.
+WORTHWHILE = 0.9
+_VANTAGE_POINTS = 8
 _CHUNK = 100_000
 
 
@@ -98,26 +102,28 @@ class Split:
 
 
 def build_tree(sample: np.ndarray, shard_share: float, max_bits: int, seed: int = 11) -> Split | Shard:
-    """A vantage-point tree whose leaves hold up to ``shard_share`` of the sample each."""
-    random, shards = np.random.default_rng(seed), iter(range(2 * len(sample) + 2))
+    """A vantage-point tree whose leaves hold up to ``shard_share`` of the sample each.
+
+    Of some vantage points and all radii, the boundary that leaves the fewest
+    pairs to compare is taken.  Fingerprints copied across it count on both sides.
+    """
+    random, shards = np.random.default_rng(seed), count()
 
     def grow(points: np.ndarray) -> Split | Shard:
         if len(points) <= max(2, shard_share * len(sample)):
             return Shard(next(shards))
-        best = None
-        for point in random.choice(points, 5):
+        options = []
+        for point in random.choice(points, _VANTAGE_POINTS):
             reached = np.cumsum(np.bincount(np.bitwise_count(points ^ point), minlength=65)) / len(points)
-            for radius in np.flatnonzero((reached >= 0.25) & (reached <= 0.75)):
-                below = reached[radius - max_bits] if radius >= max_bits else 0.0
-                cost = (reached[radius] - below) + 0.2 * abs(reached[radius] - 0.5)
-                if best is None or cost < best[0]:
-                    best = (cost, point, int(radius))
-        if best is None:
-            # So alike that no boundary halves them; the shard is compared in blocks.
+            inside, outside = reached, 1 - np.concatenate((np.zeros(max_bits), reached))[:65]
+            pairs = inside**2 + outside**2
+            options.append((pairs.min(), point, int(pairs.argmin())))
+        pairs, point, radius = min(options)
+        if pairs > WORTHWHILE:
+            # So alike that boundaries hardly part them; the shard is compared in blocks.
             return Shard(next(shards))
-        _, point, radius = best
-        inner = np.bitwise_count(points ^ point) <= radius
-        return Split(point, radius, grow(points[inner]), grow(points[~inner]))
+        distance = np.bitwise_count(points ^ point).astype(np.int16)
+        return Split(point, radius, grow(points[distance <= radius]), grow(points[distance > radius - max_bits]))
 
     return grow(sample)
 
@@ -144,7 +150,7 @@ def close_links(prints: DataFrame, column: str, max_bits: int = MAX_BITS) -> Dat
     returned, and no others are.
     """
     total = prints.count()
-    sample = prints.orderBy(F.xxhash64(column)).limit(SAMPLE_ROWS).toPandas()[column].to_numpy(np.int64)
+    sample = np.sort(hash_sample(prints, F.xxhash64(column), SAMPLE_ROWS, total).toPandas()[column].to_numpy(np.int64))
     tree = build_tree(sample.view(np.uint64), SHARD_ROWS / max(1, total), max_bits)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +187,8 @@ def near_duplicate_groups(
 
     ``component_id`` is the smallest id that can be reached over fingerprints
     at most ``max_bits`` bits apart.  NULL and blank texts have fingerprint 0
-    and link like any other.  Repeated rows are returned as often as they came;
+    and link like any other; long texts are read whole, and an empty table
+    gives an empty result.  Repeated rows are returned as often as they came;
     rows without an id get the component of their fingerprint.
     """
     marked = stored(fingerprints(docs, doc_id, text, shingle_words), "fingerprints")

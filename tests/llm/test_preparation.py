@@ -100,6 +100,18 @@ def test_classifier_ranks_held_out_texts(spark, docs, empty):
     assert quality_classifier.grade_texts(empty, model).count() == 0
 
 
+def test_an_id_rated_very_often_counts_once(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "SAMPLE_ROWS", 200)
+    fitted = []
+    monkeypatch.setattr(quality_classifier, "fit_grades", lambda found, grades, n: fitted.append((len(found), grades.sum())))
+    rows = [(n, f"text {n}", n % 2) for n in range(1000)]
+    for repeats in (1, 3000):
+        frame = spark.createDataFrame(rows + [(7, "text 7", 1)] * repeats, "doc_id long, text string, grade int")
+        quality_classifier.train(frame, 2)
+    assert fitted[0] == fitted[1]
+    assert 150 < fitted[0][0] < 250
+
+
 def test_boilerplate_lines(spark, docs, empty):
     pages = [(n, f"Menu\nstory {n}\n\n Footer ", "a") for n in range(20)] + [(50 + n, "copied\npage", "a") for n in range(20)]
     pages += [(90, "Menu\nstory", "b"), (91, None, "a"), (92, "Menu", None)]
@@ -260,6 +272,14 @@ def test_close_fingerprints_meet_in_a_shard(spark):
     assert _roots(nodes, [(r["a"], r["b"]) for r in links]) == _roots(nodes, real)
 
 
+def test_shards_stay_small():
+    values = np.random.default_rng(3).integers(0, 2**63, 50_000).astype(np.uint64)
+    tree = simhash_dedup.build_tree(values[:20_000], 1_000 / len(values), 2)
+    sizes = [len(rows) for _, rows in simhash_dedup.shards_of(tree, values, 2)]
+    assert max(sizes) < 1_500
+    assert sum(sizes) < 6 * len(values)
+
+
 def test_placement_is_even_and_stable(docs, empty):
     before, after = (shard_placement.slot_owners([f"s{k}" for k in range(n)], 10_007) for n in (20, 21))
     shares = collections.Counter(before)
@@ -342,3 +362,19 @@ def test_encoding_equals_the_library(docs, rows, empty):
     for r in sentencepiece_codec.decode_ids(encoded, model).collect():
         assert r["ids"] == library.encode(r["text"] or "") and r["decoded"] == (r["text"] or "")
     assert sentencepiece_codec.encode_texts(empty, model).count() == 0
+
+
+def test_small_groups_are_judged_by_their_language(spark):
+    rng = random.Random(8)
+
+    def text(n, mark=""):
+        return " ".join(f"{rng.choice('abcdef') * rng.randint(1, 9)}{n}{mark}" for _ in range(rng.randint(60, 200)))
+
+    usual = [(n, text(n), "en", "large") for n in range(1000, 1600)]
+    # Sources with four texts each, one of them full of symbols: as many as the estimate withstands.
+    alone = [(n, text(n, "" if n % 4 else "#$%&"), "en", f"site {n // 4}") for n in range(2000, 2040)]
+    frame = spark.createDataFrame(usual + alone, "doc_id long, text string, lang string, source string")
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.judge_texts(frame).where("not base_failed").collect()}
+    judged = [n for n in kept if n >= 2000]
+    assert len(judged) > 35
+    assert all(kept[n] == (n % 4 > 0) for n in judged)
