@@ -2,8 +2,8 @@
 
 The rules are declared as data (:data:`RULES`): 22 not-null, 11 unique and 15
 relationship tests over the marts, plus two custom checks.  :func:`run_checks`
-evaluates all of them as one union of small aggregates and returns one row
-per rule with its failure count.
+evaluates all of them in one aggregation that reads each mart once, and returns
+one row per rule with its failure count.
 """
 
 from __future__ import annotations
@@ -24,8 +24,6 @@ from starmart.functions import (
     try_money,
 )
 from starmart.operators.checks import (
-    check_no_flagged_in_fact,
-    check_no_negative_revenue,
     check_not_null,
     check_relationship,
     check_unique,
@@ -124,97 +122,83 @@ def sales_relationships(sales: DataFrame, dims: Mapping[str, DataFrame]) -> Data
     return out
 
 
-def _report_row(rule_id: int, model: str, column: str, test: str, parent: str | None,
-                severity: str, failures: F.Column) -> list[F.Column]:
-    return [
-        F.lit(rule_id).alias("rule_id"),
-        F.lit(model).alias("model"),
-        F.lit(column).alias("column_name"),
-        F.lit(test).alias("test"),
-        F.lit(parent).cast("string").alias("parent"),
-        F.lit(severity).alias("severity"),
-        failures.cast("bigint").alias("failures"),
-    ]
+# Checks beyond the declared rules; the second one's values must not be in the other table.
+CUSTOM_CHECKS = [
+    ("fct_sales", "net_revenue", "no_negative_revenue", None, None),
+    ("fct_payments", "payment_id", "no_flagged_in_fact", "flagged_payments", "payment_id"),
+]
+# Checks whose failures are warnings.
+WARNINGS = ["no_negative_revenue"]
+
+
+def _tested_values(tables: Mapping[str, DataFrame], rules: list[tuple]) -> DataFrame:
+    """What each rule looks at: ``rule_id``, ``value``, and whether it stands in the parent table.
+
+    Every table is read once for all of its rules, and values that can't fail
+    are left out at once.
+    """
+    looks: dict[str, list[Column]] = {}
+    for rule_id, (model, column, test, parent, field) in enumerate(rules, start=1):
+        value = F.col(column)
+        tested = {"not_null": value.isNull(), "no_negative_revenue": value < 0}.get(test)
+        # Rules on single rows only count them; the others compare values.
+        shown = value.cast("string") if tested is None else F.lit(None).cast("string")
+        sides = [(model, value.isNotNull() if tested is None else tested, shown, False)]
+        if parent:
+            sides.append((parent, F.col(field).isNotNull(), F.col(field).cast("string"), True))
+        for table, counts, shown, in_parent in sides:
+            look = F.struct(F.lit(rule_id).alias("rule_id"), shown.alias("value"), F.lit(in_parent).alias("in_parent"))
+            looks.setdefault(table, []).append(F.when(counts, look))
+    parts = [tables[table].select(F.inline(F.array_compact(F.array(*found)))) for table, found in looks.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def run_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Evaluate every declared rule plus the two custom checks; one row per rule.
 
     ``tables`` maps mart names (as in :data:`RULES`) to DataFrames, ideally
-    published tables.  All not-null rules of a table are counted in one scan;
-    each unique rule is one aggregation and each relationship one anti join.
-    All unique rules share one aggregation over (rule, value) pairs.
+    published tables.  All rules share one aggregation by rule and value, so
+    each table is read once and a frequent key is counted before any shuffle.
+    Failures are rows, except for repeated values of unique rules and payments
+    that are also in quarantine: those count once.
     Columns: rule_id, model, column_name, test, parent, severity, failures,
     status.
     """
-    rows = []
-    numbered = list(enumerate(RULES, start=1))
-    for model in dict.fromkeys(m for m, *_ in RULES):
-        nulls = [(i, c) for i, (m, c, t, _, _) in numbered if m == model and t == "not_null"]
-        if nulls:
-            counts = tables[model].agg(*[
-                F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"_n{i}") for i, c in nulls
-            ])
-            stacked = F.explode(F.array(*[
-                F.struct(*_report_row(i, model, c, "not_null", None, "error", F.col(f"_n{i}")))
-                for i, c in nulls
-            ]))
-            rows.append(counts.select(stacked.alias("r")).select("r.*"))
-    # All unique rules in one aggregation: (rule, value) pairs of every table.
-    uniques = [(i, m, c) for i, (m, c, t, _, _) in numbered if t == "unique"]
-    values = None
-    for i, model, column in uniques:
-        part = tables[model].select(F.lit(i).alias("_rule"), F.col(column).cast("string").alias("_value"))
-        values = part if values is None else values.unionByName(part)
-    repeated = (
-        values.where(F.col("_value").isNotNull()).groupBy("_rule", "_value").count()
-        .where(F.col("count") > 1).groupBy("_rule").agg(F.count(F.lit(1)).alias("_failures"))
+    rules = [*RULES, *CUSTOM_CHECKS]
+    listed = next(iter(tables.values())).sparkSession.createDataFrame(
+        [
+            (i, model, column, test, f"{parent}.{field}" if test == "relationships" else None,
+             "warn" if test in WARNINGS else "error")
+            for i, (model, column, test, parent, field) in enumerate(rules, start=1)
+        ],
+        "rule_id int, model string, column_name string, test string, parent string, severity string",
     )
-    listed = values.sparkSession.createDataFrame(
-        [(i, m, c) for i, m, c in uniques], "_rule int, model string, column_name string"
+    values = _tested_values(tables, rules).groupBy("rule_id", "value").agg(
+        F.count_if(~F.col("in_parent")).alias("rows"), F.bool_or("in_parent").alias("has_parent")
+    )
+    # At most one row per rule, so both sides of the join are small.
+    counts = values.groupBy("rule_id").agg(
+        F.sum("rows").alias("all"),
+        F.count_if(F.col("rows") > 1).alias("repeated"),
+        F.sum(F.when(~F.col("has_parent"), F.col("rows"))).alias("orphans"),
+        F.count_if(F.col("has_parent") & (F.col("rows") > 0)).alias("shared"),
+    )
+    failures = (
+        F.when(F.col("test") == "unique", F.col("repeated"))
+        .when(F.col("test") == "relationships", F.col("orphans"))
+        .when(F.col("test") == "no_flagged_in_fact", F.col("shared"))
+        .otherwise(F.col("all"))
     )
-    # At most one row per unique rule, so the failures join back as a broadcast.
-    rows.append(listed.join(F.broadcast(repeated), "_rule", "left").select(
-        F.col("_rule").alias("rule_id"),
-        "model",
-        "column_name",
-        F.lit("unique").alias("test"),
-        F.lit(None).cast("string").alias("parent"),
-        F.lit("error").alias("severity"),
-        F.coalesce(F.col("_failures"), F.lit(0)).cast("bigint").alias("failures"),
-    ))
-    # Each parent's key set is shared by its rules.
-    parent_keys = {}
-    for i, (model, column, test, parent, field) in numbered:
-        if test != "relationships":
-            continue
-        if (parent, field) not in parent_keys:
-            keys = tables[parent].select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
-            parent_keys[(parent, field)] = keys
-        child = tables[model]
-        failing = child.where(F.col(column).isNotNull()).select(column).join(
-            parent_keys[(parent, field)], F.col(column) == F.col("_parent_key"), "left_anti"
-        )
-        rows.append(failing.agg(*_report_row(
-            i, model, column, test, f"{parent}.{field}", "error", F.count(F.lit(1))
-        )))
-    custom = [
-        ("fct_sales", "net_revenue", "no_negative_revenue", "warn",
-         check_no_negative_revenue(tables["fct_sales"])),
-        ("fct_payments", "payment_id", "no_flagged_in_fact", "error",
-         check_no_flagged_in_fact(tables["fct_payments"], tables["flagged_payments"])),
-    ]
-    for j, (model, column, test, severity, failing) in enumerate(custom, start=len(RULES) + 1):
-        rows.append(failing.agg(*_report_row(j, model, column, test, None, severity, F.count(F.lit(1)))))
-    report = rows[0]
-    for r in rows[1:]:
-        report = report.unionByName(r)
     status = (
         F.when(F.col("failures") == 0, F.lit("pass"))
         .when(F.col("severity") == "warn", F.lit("warn"))
         .otherwise(F.lit("fail"))
     )
-    return report.withColumn("status", status)
+    return (
+        listed.join(F.broadcast(counts), "rule_id", "left")
+        .select(*listed.columns, F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures"))
+        .withColumn("status", status)
+    )
 
 
 def check_history_integrity(history: DataFrame, key: str = "customer_id") -> DataFrame:

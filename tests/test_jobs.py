@@ -177,17 +177,23 @@ def test_run_checks_fail_on_corrupted_marts(spark, small_dir):
     marts = {name: getattr(wh, name)() for name in Warehouse.DIMENSIONS + Warehouse.FACTS}
     clean = {(r.model, r.column_name, r.test): r.failures for r in quality.run_checks(marts).collect()}
     # Corruptions made up for the test: a repeated sales line, a line pointing
-    # at a store that does not exist, and a store without its natural key.
+    # at a store that does not exist, a store without its natural key, and a
+    # valid payment that is in quarantine twice.
     sales = marts["fct_sales"]
     one = sales.limit(1)
     marts["fct_sales"] = sales.unionByName(one).unionByName(one.withColumn("store_sk", F.lit("no-such-store")))
     marts["dim_store"] = marts["dim_store"].unionByName(
         marts["dim_store"].limit(1).withColumn("store_id", F.lit(None).cast("string")).withColumn("store_sk", F.lit("extra"))
     )
+    valid = marts["fct_payments"].limit(1).select("payment_id")
+    marts["flagged_payments"] = marts["flagged_payments"].unionByName(valid.union(valid), allowMissingColumns=True)
     bad = {(r.model, r.column_name, r.test): r.failures for r in quality.run_checks(marts).collect()}
     assert bad[("fct_sales", "sales_sk", "unique")] == clean[("fct_sales", "sales_sk", "unique")] + 1
     assert bad[("fct_sales", "store_sk", "relationships")] == clean[("fct_sales", "store_sk", "relationships")] + 1
     assert bad[("dim_store", "store_id", "not_null")] == 1
+    assert bad[("flagged_payments", "flagged_payment_sk", "not_null")] == 2
+    assert (clean[("fct_payments", "payment_id", "no_flagged_in_fact")], bad[("fct_payments", "payment_id", "no_flagged_in_fact")]) == (0, 1)
+    assert len(bad) == len(quality.RULES) + 2
 
 
 def test_resume_starts_after_the_last_completed_run(spark, small_dir, tmp_path):
