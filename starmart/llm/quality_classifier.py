@@ -139,6 +139,18 @@ def fit_grades(found: list[np.ndarray], grades: np.ndarray, n_grades: int) -> Gr
     return model
 
 
+def rated_texts(docs: DataFrame, grades: DataFrame, doc_id: str = "doc_id", text: str = "text", grade: str = "grade") -> DataFrame:
+    """The texts that :func:`train` draws from ``docs``, with their grades.
+
+    The ids are drawn first, so other texts are never moved to meet a grade.
+    Ids and grades are rows of ``grades``.
+    """
+    listed = grades.where(F.col(grade).isNotNull()).select(F.col(doc_id).alias("_id"), grade).distinct()
+    present = listed.join(docs.select(doc_id), F.col("_id") == F.col(doc_id), "left_semi")
+    drawn = hash_sample(present, F.xxhash64("_id", grade), SAMPLE_ROWS, present.count())
+    return docs.select(doc_id, text).join(F.broadcast(drawn), F.col(doc_id) == F.col("_id")).drop("_id")
+
+
 def train(rated: DataFrame, n_grades: int, doc_id: str = "doc_id", text: str = "text", grade: str = "grade") -> GradeModel:
     """Fit to about :data:`SAMPLE_ROWS` of the rated texts.
 

@@ -46,10 +46,8 @@ def bpe_model() -> bytes:
 
 def grade_with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Grade ``docs`` with a model of those that have labels."""
-    grades = labels.select(
-        F.col("doc_id").alias("_id"), quality_classifier.grade_of_labels(F.col("quality"), F.col("toxic")).alias("grade")
-    )
-    rated = docs.select("doc_id", "text").join(grades, F.col("doc_id") == F.col("_id")).drop("_id")
+    grades = labels.select("doc_id", quality_classifier.grade_of_labels(F.col("quality"), F.col("toxic")).alias("grade"))
+    rated = quality_classifier.rated_texts(docs, grades)
     return quality_classifier.grade_texts(docs, quality_classifier.train(rated, n_grades=3))
 
 

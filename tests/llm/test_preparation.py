@@ -112,6 +112,22 @@ def test_an_id_rated_very_often_counts_once(spark, monkeypatch):
     assert 150 < fitted[0][0] < 250
 
 
+def test_only_drawn_texts_meet_their_grades(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "SAMPLE_ROWS", 200)
+    texts = spark.createDataFrame([(n, f"text {n}") for n in range(2000)], "doc_id long, text string")
+    grades = spark.createDataFrame([(n, n % 2) for n in range(1000, 5000)] + [(5, None)], "doc_id long, grade int")
+    drawn = quality_classifier.rated_texts(texts, grades)
+    found = [tuple(r) for r in drawn.collect()]
+    assert 150 < len(found) < 250
+    assert all(n >= 1000 and text == f"text {n}" and grade == n % 2 for n, text, grade in found)
+    # What training takes of all rated texts is what was drawn.
+    fitted = []
+    monkeypatch.setattr(quality_classifier, "fit_grades", lambda found, grades, n: fitted.append((len(found), grades.sum())))
+    for rated in (drawn, texts.join(grades, "doc_id")):
+        quality_classifier.train(rated, 2)
+    assert fitted[0] == fitted[1]
+
+
 def test_boilerplate_lines(spark, docs, empty):
     pages = [(n, f"Menu\nstory {n}\n\n Footer ", "a") for n in range(20)] + [(50 + n, "copied\npage", "a") for n in range(20)]
     pages += [(90, "Menu\nstory", "b"), (91, None, "a"), (92, "Menu", None)]
