@@ -36,16 +36,17 @@ def build_marts(wh: Warehouse, root: str) -> DataFrame:
     """
     spark = wh.spark
     published: list[tuple[str, str, int]] = []
-    for name in Warehouse.DIMENSIONS:
-        location = publish(getattr(wh, name)(), f"{root}/{name}")
-        table = spark.read.parquet(location)
-        wh._memo[f"dim:{name[len('dim_'):]}"] = table
-        published.append((name, location, table.count()))
-    # Built before they are published together, as they share staged tables.
-    built = {name: getattr(wh, name)() for name in Warehouse.FACTS}
-    locations = together(*[partial(publish, table, f"{root}/{name}") for name, table in built.items()])
-    for name, location in zip(built, locations):
-        published.append((name, location, spark.read.parquet(location).count()))
+    # Facts read the published dimensions, so no other copy of these is needed.
+    wh.cut_lineage = False
+    for names in (Warehouse.DIMENSIONS, Warehouse.FACTS):
+        # Built before they are published together, as they share staged tables.
+        built = {name: getattr(wh, name)() for name in names}
+        locations = together(*[partial(publish, table, f"{root}/{name}") for name, table in built.items()])
+        for name, location in zip(built, locations):
+            table = spark.read.parquet(location)
+            if name in Warehouse.DIMENSIONS:
+                wh._memo[f"dim:{name[len('dim_'):]}"] = table
+            published.append((name, location, table.count()))
     return spark.createDataFrame(published, "table_name string, location string, row_count bigint")
 
 
@@ -152,10 +153,10 @@ def _apply(
     stopped halfway the next one builds them anew.
     """
     lake, kept = LakeStore(spark, f"{root}/lake"), LakeStore(spark, f"{root}/history")
-    histories = {
-        entity: extend_history(kept, entity, lake.read(entity), batches[entity], stager, key)
-        for entity, stager, key in HISTORIES
-    }
+    extended = together(*[
+        partial(extend_history, kept, entity, lake.read(entity), batches[entity], stager, key) for entity, stager, key in HISTORIES
+    ])
+    histories = {entity: history for (entity, _, _), history in zip(HISTORIES, extended)}
     before, totals = {entity: lake.read(entity) for entity in ENTITIES}, LakeStore(spark, f"{root}/totals")
     is_whole = totals.last_completed_run() > 0
     totals.mark_completed(0)

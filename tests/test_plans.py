@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
+from starmart.functions import surrogate_key
 from starmart.operators.latest import current_rows
+from starmart.plans import runs
 from starmart.plans.warehouse import Warehouse
+from starmart.session import checkpoint_dir
 from starmart.sources.feeds import read_feed
+from starmart.sources.tables import publish
 
 
 def _plan(df) -> str:
@@ -41,3 +47,16 @@ def test_run_cutoff_reaches_the_scan(spark, small_dir):
 def test_key_filters_pass_the_latest_row_window(spark, small_dir):
     one = current_rows(read_feed(spark, small_dir, "orders")).where(F.col("id") == "O000000000001")
     assert "EqualTo(id,O000000000001)" in _plan(one)
+
+
+def test_published_keys_take_little_more_than_half_of_their_text(spark, tmp_path):
+    keys = spark.range(20_000).coalesce(1).select(surrogate_key("id").alias("key"))
+    folder = Path(publish(keys, str(tmp_path / "keys")))
+    assert sum(part.stat().st_size for part in folder.glob("*.parquet")) < 24 * 20_000
+
+
+def test_building_marts_writes_each_dimension_once(spark, small_dir, tmp_path):
+    lineage_cuts = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(lineage_cuts.glob("**/rdd-*"))
+    runs.build_marts(Warehouse(spark, small_dir), str(tmp_path / "marts"))
+    assert set(lineage_cuts.glob("**/rdd-*")) == before
