@@ -23,10 +23,12 @@ from starmart.plans.staging import stg_customers, stg_products
 from starmart.plans.warehouse import Warehouse
 from starmart.session import together
 from starmart.sources import pages as page_source
-from starmart.sources.feeds import ENTITIES, ENTITY_COLUMNS, read_feed, read_table
+from starmart.sources.feeds import AUDIT, ENTITIES, ENTITY_COLUMNS, read_feed, read_table
 from starmart.sources.tables import publish, read_published
 
 
+# Column of landed rows: whether staging can convert every value.
+CONVERTIBLE = "is_convertible"
 HISTORIES = (("customers", stg_customers, "customer_id"), ("products", stg_products, "product_id"))
 
 def build_marts(wh: Warehouse, root: str) -> DataFrame:
@@ -42,11 +44,10 @@ def build_marts(wh: Warehouse, root: str) -> DataFrame:
         # Built before they are published together, as they share staged tables.
         built = {name: getattr(wh, name)() for name in names}
         locations = together(*[partial(publish, table, f"{root}/{name}") for name, table in built.items()])
-        for name, location in zip(built, locations):
-            table = spark.read.parquet(location)
-            if name in Warehouse.DIMENSIONS:
-                wh._memo[f"dim:{name[len('dim_'):]}"] = table
-            published.append((name, location, table.count()))
+        tables = [spark.read.parquet(location) for location in locations]
+        published += zip(built, locations, together(*[table.count for table in tables]))
+        if names is Warehouse.DIMENSIONS:
+            wh._memo.update({f"dim:{name[len('dim_'):]}": table for name, table in zip(built, tables)})
     return spark.createDataFrame(published, "table_name string, location string, row_count bigint")
 
 
@@ -54,17 +55,17 @@ def marts_from(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: refresh.read_mart(spark, root, name) for name in Warehouse.DIMENSIONS + Warehouse.FACTS}
 
 
-def page_rows(records: DataFrame, state: DataFrame, entity: str, known: DataFrame) -> DataFrame:
+def page_rows(records: DataFrame, carried: list[str], state: DataFrame, entity: str, known: DataFrame) -> DataFrame:
     """Page records of an entity newer than its saved cursor, as whole raw rows: one per id, latest arrival.
 
-    An entity without a saved cursor keeps every record.  Columns that pages
-    don't carry are those of ``known``, the current raw rows, or NULL for a new
-    id.  Rows carry the ``load_run`` of their page.
+    An entity without a saved cursor keeps every record.  ``carried`` are the
+    columns that pages have; the others are those of ``known``, the current
+    raw rows, or NULL for a new id.  Rows carry the ``load_run`` of their page.
     """
     updated_at = try_instant(F.try_element_at(F.col("record"), F.lit("updated_at")))
     kept = filter_by_cursor_state(records, state, "entity", updated_at)
     columns = [*ENTITY_COLUMNS[entity], "created_at", "updated_at"]
-    rows = page_source.latest_records(kept, entity, page_source.carried_columns(records, columns).get(entity, []))
+    rows = page_source.latest_records(kept, entity, [c for c in carried if c in columns])
     rows = rows.where(F.col("id").isNotNull())
     lacking = [c for c in columns if c not in rows.columns]
     stored = refresh.only(known, "id", rows.select("id")).select(F.col("id").alias("_id"), *lacking)
@@ -81,6 +82,7 @@ def daily_run(spark: SparkSession, data_dir: str, root: str, run_at: dt.datetime
        the raw feeds as the latest arrivals.
     2. Quarantine raw values that staging cannot convert (added to
        ``quarantine/raw_quarantine``), so one bad value does not stop the run.
+       Landed rows say whether they convert, so their texts are tried once.
     3. Extend the kept histories and the lake, advance the cursors, then build
        and publish the marts in order.
     4. Evaluate every data-quality rule and publish the report.
@@ -95,8 +97,10 @@ def daily_run(spark: SparkSession, data_dir: str, root: str, run_at: dt.datetime
     paged = [r["entity"] for r in pages.select("entity").distinct().collect() if r["entity"] in ENTITY_COLUMNS]
     records = page_source.read_pages(pages)
 
-    bad, batches, last = None, {}, done
-    for entity in ENTITIES:
+    carried = page_source.carried_columns(records, {c for entity in paged for c in [*ENTITY_COLUMNS[entity], *AUDIT]}) if paged else {}
+
+    def land(entity: str) -> tuple[DataFrame, int]:
+        """An entity's new rows, stored with whether staging can convert them, and their last run."""
         rows = read_feed(spark, data_dir, entity).where(is_new)
         if entity in paged:
             # Page rows arrive after every feed row; there is one per id, so a
@@ -104,14 +108,18 @@ def daily_run(spark: SparkSession, data_dir: str, root: str, run_at: dt.datetime
             held = lake.read(entity)
             after = max(_greatest(table, "load_seq") for table in (rows, held))
             known = latest_by_key(rows if held is None else rows.unionByName(held.select(*rows.columns)))
-            landed = page_rows(records, lake.read_state(), entity, known)
+            landed = page_rows(records, carried.get(entity, []), lake.read_state(), entity, known)
             rows = rows.unionByName(landed.withColumn("load_seq", F.lit(after + 1).cast("bigint")))
-        rows = landing.write(entity, rows)
-        last = max(last, _greatest(rows, "load_run"))
-        conversions = quality.CONVERSIONS[entity]
-        invalid = quality.invalid_raw_values(rows, f"erp_{entity}", conversions, row_keys=("id", "load_seq"))
+        rows = landing.write(entity, rows.withColumn(CONVERTIBLE, quality.is_convertible(quality.CONVERSIONS[entity])))
+        return rows, _greatest(rows, "load_run")
+
+    bad, batches, last = None, {}, done
+    for entity, (rows, run) in zip(ENTITIES, together(*[partial(land, entity) for entity in ENTITIES])):
+        last = max(last, run)
+        failed = rows.where(~F.col(CONVERTIBLE))
+        invalid = quality.invalid_raw_values(failed, f"erp_{entity}", quality.CONVERSIONS[entity], row_keys=("id", "load_seq"))
         bad = invalid if bad is None else bad.unionByName(invalid)
-        batches[entity] = rows.where(quality.is_convertible(conversions))
+        batches[entity] = rows.where(CONVERTIBLE).drop(CONVERTIBLE)
     LakeStore(spark, f"{root}/quarantine").add("raw_quarantine", bad, ["table_name", "column_name", "id", "load_seq"])
 
     report = quality.run_checks(_apply(spark, data_dir, root, batches, done + 1, last, run_at))

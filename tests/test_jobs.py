@@ -133,6 +133,10 @@ def test_daily_run_lands_pages_and_checks_marts(spark, small_dir, tmp_path):
                 .where("entity = 'customers'").collect()}
     known = {r.customer_id for r in marts["dim_customer"].select("customer_id").collect()}
     assert page_ids & known
+    # Landed rows say whether they convert; those that don't are in quarantine.
+    held_back = {(r.table_name, r.id) for r in LakeStore(spark, f"{root}/quarantine").read("raw_quarantine").collect()}
+    failed = {(f"erp_{e}", r.id) for e in ENTITIES for r in LakeStore(spark, f"{root}/landing").read(e).where("NOT is_convertible").collect()}
+    assert failed == held_back
     # Pages carry few columns; an order that one updates keeps the others.
     feed = current_rows(read_feed(spark, small_dir, "orders")).select("id", "store_id", "employee_id", "ordered_at")
     kept = ["id", "store_id", "employee_id", "ordered_at"]

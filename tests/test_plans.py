@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from starmart.functions import surrogate_key
+from starmart.functions import surrogate_key, to_instant, to_money
 from starmart.operators.latest import current_rows
 from starmart.plans import runs
 from starmart.plans.warehouse import Warehouse
@@ -26,6 +26,11 @@ def test_latest_rows_reduce_before_the_shuffle_and_prune_columns(spark, small_di
     assert "ReadSchema: struct<id:string,line_total:string,load_seq:bigint>" in plan
 
 
+def test_strict_conversions_read_a_text_once(spark):
+    for convert in (to_instant, to_money):
+        assert str(convert("text")).count("rlike(") == 1
+
+
 def test_inventory_aggregates_before_joining_dimensions(spark, small_dir):
     wh = Warehouse(spark, small_dir)
     plan = _plan(wh.fct_inventory_daily())
