@@ -137,9 +137,16 @@ def apply_runs(
 
     Only rows of runs ``first`` to ``last`` are read from the feeds.  Returns
     the marts.  Applying runs again changes nothing.
+
+    What reaches a warehouse that already holds runs is landed first.  The feeds
+    are then read once, and every join with the kept tables knows how few rows
+    arrived, so it filters those tables where they lie instead of shuffling them.
     """
     is_chosen = F.col("load_run").between(first, last)
     batches = {entity: read_feed(spark, data_dir, entity).where(is_chosen) for entity in ENTITIES}
+    if LakeStore(spark, f"{root}/lake").last_completed_run() > 0:
+        landing = LakeStore(spark, f"{root}/landing")
+        batches = dict(zip(batches, together(*[partial(landing.write, entity, batch) for entity, batch in batches.items()])))
     return _apply(spark, data_dir, root, batches, first, last, run_at)
 
 

@@ -11,7 +11,7 @@ from starmart.operators.latest import current_rows
 from starmart.plans import refresh, reports, runs
 from starmart.plans.ingestion import LakeStore, apply_batch
 from starmart.plans.warehouse import Warehouse
-from starmart.sources.feeds import ENTITIES, read_feed
+from starmart.sources.feeds import ENTITIES, raw_schema, read_feed
 from starmart.sources.tables import table_parts
 
 
@@ -285,3 +285,35 @@ def test_reports_kept_by_change_equal_those_of_a_full_build(spark, small_dir, tm
         _, (written,) = table_parts(spark, f"{kept}/marts/{name}")
         assert {(name, r[key]) for r in spark.read.parquet(written).collect()} == {c for c in changed if c[0] == name}
     assert marts["fct_sales"].count() == read_feed(spark, small_dir, "order_items").select("id").distinct().count()
+
+
+def test_a_new_product_version_compares_only_that_products_lines(spark, tmp_path):
+    # Feed rows made up for the test: one order of two products, one of which changes on the second day.
+    shared = {"created_at": "2023-01-01T08:00:00Z", "updated_at": "2023-01-01T08:00:00Z", "load_run": 1, "load_seq": 1}
+    product = {"name": "Tea", "category": "Drinks", "cost_price": "1.00", "selling_price": "2.00", "is_deleted": "false"}
+    line = {"order_id": "O1", "quantity": "1", "unit_price": "2.00", "line_total": "2.00"}
+    rows = {
+        "customers": [{"id": "C1", "segment": "Retail", "is_deleted": "false"}],
+        "products": [
+            {"id": "P1", **product}, {"id": "P2", **product},
+            {"id": "P1", **product, "updated_at": "2023-01-02T08:00:00Z", "load_run": 2, "load_seq": 2},
+        ],
+        "orders": [{"id": "O1", "customer_id": "C1", "status": "paid", "ordered_at": "2023-01-01T08:00:00Z"}],
+        "order_items": [{"id": "L1", "product_id": "P1", **line}, {"id": "L2", "product_id": "P2", **line}],
+        "inventory_movements": [{"id": "M1", "product_id": "P1", "quantity": "5", "moved_at": "2023-01-01T08:00:00Z"}],
+    }
+    for entity in ENTITIES:
+        schema = raw_schema(entity)
+        feed = [tuple({**shared, **row}.get(c) for c in schema.names) for row in rows.get(entity, [])]
+        spark.createDataFrame(feed, schema).write.parquet(str(tmp_path / "feeds" / f"erp_{entity}.parquet"))
+    kept = str(tmp_path / "kept")
+    before = runs.apply_runs(spark, str(tmp_path / "feeds"), kept, 1, 1)["fct_sales"].collect()
+    marts = runs.apply_runs(spark, str(tmp_path / "feeds"), kept, 2, 2)
+    compared = LakeStore(spark, f"{kept}/changes").read("fct_sales", "sales_sk")
+    assert [(r.new.order_item_id, r.change) for r in compared.collect()] == [("L1", "changed")]
+    old, new = ({r.order_item_id: r.product_sk for r in table} for table in (before, marts["fct_sales"].collect()))
+    assert old["L1"] != new["L1"] and old["L2"] == new["L2"]
+    # The stock of the product, held at no known store, follows to the new key as well.
+    assert [r.product_sk for r in marts["fct_inventory_daily"].collect()] == [new["L1"]]
+    segments = runs.published_reports(spark, kept)["customer_segments"].collect()
+    assert [(r.segment, r.total_orders, r.total_revenue) for r in segments] == [("Retail", 1, 4)]
